@@ -38,7 +38,7 @@ def to_decimal_5_2(c: str | Column) -> Column:
 
 def iso_date(c: str | Column) -> Column:
     """The date written exactly YYYY-MM-DD, or null when the text is not such a valid date."""
-    return F.when(col(c).rlike(ISO_DATE_PATTERN), F.try_to_date(col(c), F.lit("yyyy-MM-dd")))
+    return F.when(col(c).rlike(ISO_DATE_PATTERN), F.try_to_date(col(c), "yyyy-MM-dd"))
 
 
 def not_iso_date(c: str | Column) -> Column:
