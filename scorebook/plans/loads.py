@@ -238,11 +238,9 @@ def refresh_report(store: MartStore, before: dict[str, int], after: dict[str, in
 def open_scratch_store(spark, folder: str) -> MartStore:
     """A new store under the session's shared scratch area, seeded from the mart tables in ``folder``."""
     from scorebook.session import scratch_root
-    from scorebook.sources.tables import read_mart
 
-    store = MartStore(spark, f"{scratch_root(spark)}/store-{new_run_id()}")
+    store = MartStore(spark, f"{scratch_root(spark)}/store-{new_run_id()}", base=folder)
     store.provision()
-    store.seed(read_mart(spark, folder).tables())
     return store
 
 

@@ -15,6 +15,11 @@ batches in the ledger. A run that stopped in between is finished by the next
 one from the plan (rows already appended are recognised by id), so no row is
 lost or written twice, and batches in the ledger are never applied again.
 
+A store can sit on a *base*: a folder holding an existing mart as
+``<base>/<table>.parquet`` (for example a nightly export). The base is read,
+never written; each table is the base rows plus the rows the store appended,
+so starting from an existing mart costs no copy.
+
 When a database name is given the tables are also registered in the session
 catalog, so they can be queried with SQL.
 """
@@ -58,10 +63,12 @@ def new_run_id() -> str:
 class MartStore:
     """Parquet-backed mart with its load ledger, rooted at ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None,
+                 base: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self.base = base.rstrip("/") if base else None
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
@@ -82,7 +89,8 @@ class MartStore:
         if self.database:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
             for name in MART_ORDER:
-                self.register(name, self.path(name))
+                if not self.base:
+                    self.register(name, self.path(name))
 
     def _create_if_absent(self, path: str, schema: T.StructType) -> None:
         if not self._exists(path):
@@ -94,9 +102,13 @@ class MartStore:
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")
         self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
 
+    def table_paths(self, name: str) -> list[str]:
+        own = [self.path(name)]
+        return [f"{self.base}/{name}.parquet", *own] if self.base else own
+
     def table(self, name: str) -> DataFrame:
         """Scan a mart table (a fresh file listing each call)."""
-        return self.spark.read.schema(MART_SPECS[name].schema).parquet(self.path(name))
+        return self.spark.read.schema(MART_SPECS[name].schema).parquet(*self.table_paths(name))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Insert rows into a mart table, columns taken by name in the table's order."""
