@@ -61,9 +61,14 @@ def replay_batches(rows: DataFrame, key: list[str], stored_keys: DataFrame, batc
     groups = groups.withColumn("_faulty", faulty)
     null_key = _any_null(key)
 
-    forced = {r[0] for r in groups.where(null_key & F.col("_faulty")).select(batch).distinct().collect()}
-    contested = groups.where(~null_key).join(
-        groups.where(~null_key & F.col("_faulty")).select(*key).distinct(), key, "left_semi").cache()
+    # Keep only the groups of keys with a faulty group (null keys form one such partition);
+    # one pass over the candidates, pinned in memory for the rounds below.
+    key_faulty = F.max(F.col("_faulty").cast("int")).over(Window.partitionBy(*key))
+    pinned = (groups.withColumn("_key_faulty", key_faulty).where(F.col("_key_faulty") == 1)
+              .withColumn("_null_key", null_key).cache())
+    forced = {r[0] for r in pinned.where(F.col("_null_key") & F.col("_faulty"))
+              .select(batch).distinct().collect()}
+    contested = pinned.where(~F.col("_null_key"))
 
     rejected = set(forced)
     rounds = 0
@@ -77,7 +82,7 @@ def replay_batches(rows: DataFrame, key: list[str], stored_keys: DataFrame, batc
         if now == rejected:
             break
         rejected = now
-    contested.unpersist()
+    pinned.unpersist()
 
     accepted = [b for b in batches if b not in rejected]
     in_accepted = F.col(batch).isin(accepted)

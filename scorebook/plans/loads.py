@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -129,13 +130,16 @@ def plan_load(store: MartStore, item: LoadInput, run_id: str) -> tuple[DataFrame
     target = store.table(item.table)
     stored_keys = target.select(item.stored_key) if item.stored_key is not None else target.select(*item.key)
     replay = replay_batches(rows, item.key, stored_keys, batches, item.repeat_is_bad)
+    # The annotated rows feed both the inserted rows and the batch outcomes; keep them
+    # (spilling to disk if needed) rather than joining the staged rows to the target twice.
+    annotated = replay.rows.persist(StorageLevel.MEMORY_AND_DISK)
 
-    inserted = replay.rows.where("_inserted").select(*item.values, "batch_id")
+    inserted = annotated.where("_inserted").select(*item.values, "batch_id")
     numbered = assign_dense_ids(inserted, spec.id_column, ["batch_id", *item.values],
                                 max_id(target, spec.id_column))
     plan_rows = numbered.select(spec.id_column, *item.values, "batch_id")
 
-    dispositions = (replay.rows.groupBy("batch_id")
+    dispositions = (annotated.groupBy("batch_id")
                     .agg(F.count_if(F.col("_status") == "known").alias("known_rows"),
                          F.count_if(F.col("_status") == "new").alias("new_rows"),
                          F.count_if("_inserted").alias("inserted_rows")))
@@ -154,6 +158,7 @@ def plan_load(store: MartStore, item: LoadInput, run_id: str) -> tuple[DataFrame
                          for c in ("unresolved_rows", "known_rows", "new_rows", "inserted_rows")],
                        F.lit(run_id).alias("run_id")))
     planned_rows, planned_batches = store.write_plan(item.table, run_id, plan_rows, outcome)
+    annotated.unpersist()
     return planned_rows, planned_batches, replay.rejected
 
 
@@ -283,3 +288,15 @@ def run_refresh_mart(spark, folder: str) -> DataFrame:
     from scorebook.sources.tables import read_staged
     store = open_scratch_store(spark, folder)
     return refresh_mart(store, read_staged(spark, folder))
+
+
+def batch_outcomes(store: MartStore, staged_results: DataFrame) -> DataFrame:
+    """Per staged result batch: accepted or rejected by the result load, and how its rows went."""
+    outcome = load_results(store, staged_results)
+    return outcome.batches.select("batch_id", "staged_rows", "unresolved_rows", "known_rows", "new_rows",
+                                  "accepted", "inserted_rows")
+
+
+def run_batch_outcomes(spark, folder: str) -> DataFrame:
+    from scorebook.sources.tables import read_table
+    return batch_outcomes(open_scratch_store(spark, folder), read_table(spark, folder, "staged_results"))

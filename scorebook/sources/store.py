@@ -29,7 +29,6 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,7 +50,6 @@ LEDGER_SCHEMA = T.StructType([
 PLAN_INDEX_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("run_id", T.StringType()),
-    T.StructField("planned_rows", T.LongType()),
 ])
 
 
@@ -74,11 +72,10 @@ class MartStore:
         return "/".join([self.root, *parts])
 
     def _exists(self, path: str) -> bool:
-        try:
-            self.spark.read.format("parquet").load(path).schema
-            return True
-        except AnalysisException:
-            return False
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(hadoop_path))
 
     def provision(self) -> None:
         """Create the four tables and the ledger where absent; existing rows are kept."""
@@ -141,11 +138,9 @@ class MartStore:
         """Persist a load's decided rows and batch outcomes; returns them read back."""
         rows.write.mode("errorifexists").parquet(self.plan_path(table, run_id, "rows"))
         batches.write.mode("errorifexists").parquet(self.plan_path(table, run_id, "batches"))
-        planned = self.read_plan(table, run_id)
-        count = planned[0].count()
-        self.spark.createDataFrame([(table, run_id, count)], PLAN_INDEX_SCHEMA) \
+        self.spark.createDataFrame([(table, run_id)], "table_name string, run_id string") \
             .write.mode("append").parquet(self.path("load_plan_index"))
-        return planned
+        return self.read_plan(table, run_id)
 
     def read_plan(self, table: str, run_id: str) -> tuple[DataFrame, DataFrame]:
         read = self.spark.read
