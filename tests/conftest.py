@@ -16,6 +16,7 @@ def data_folder(name: str) -> str:
 def spark():
     from pyspark.sql import SparkSession
     builder = SparkSession.builder.master("local[4]").config("spark.sql.shuffle.partitions", "4")
+    builder = builder.config("spark.driver.memory", "4g")
     builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="scorebook-test-ckpt-"))
     builder = builder.config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="scorebook-test-wh-"))
     builder.getOrCreate()
