@@ -34,3 +34,11 @@ def test_nightly_run_twice_changes_no_mart_row(spark, tiny):
     assert first == second
     assert store.row_counts() == counts
     assert {r.report_name for r in first} == set(publish.REPORTS)
+
+
+def test_published_counts_match_reference_sql(spark, tiny):
+    assert_same_rows(publish.run_publish_report_tables(spark, tiny), tiny, reference_sql("publish_report_tables"))
+
+
+def test_export_matches_reference_sql(spark, tiny):
+    assert_same_rows(publish.run_export_results_overview(spark, tiny), tiny, reference_sql("export_results_overview"))
