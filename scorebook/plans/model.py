@@ -81,6 +81,18 @@ def assessment_difficulty_calibration(mart: Mart, **options) -> DataFrame:
                     F.lit(fit.rounds).alias("rounds"), F.lit(fit.converged).alias("converged")))
 
 
+def learner_ability_estimates(mart: Mart, **options) -> DataFrame:
+    """Per learner with results: the Rasch ability fitted together with the assessment difficulties."""
+    fit = calibrate(mart.assessment_results, **options)
+    counts = (mart.assessment_results.groupBy("learner_id")
+              .agg(F.count(F.lit(1)).alias("result_count"), F.count_if("passed").alias("passed_count")))
+    codes = mart.learners.select("learner_id", "learner_code")
+    return (fit.abilities.join(counts, "learner_id").join(codes, "learner_id", "left")
+            .select("learner_id", "learner_code", "result_count", "passed_count",
+                    F.col("ability").cast("double"),
+                    F.lit(fit.rounds).alias("rounds"), F.lit(fit.converged).alias("converged")))
+
+
 def learner_history_features(mart: Mart) -> DataFrame:
     """One row per result with features computed only from results dated before it."""
     assessments = mart.assessments.select("assessment_id", "module_id", "assessment_date", "max_score", "pass_score")
@@ -148,5 +160,9 @@ def run_assessment_difficulty_calibration(spark: SparkSession, folder: str) -> D
     return assessment_difficulty_calibration(read_mart(spark, folder))
 
 
+def run_learner_ability_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    return learner_ability_estimates(read_mart(spark, folder))
+
+
 def run_predict_pass_outcome(spark: SparkSession, folder: str) -> DataFrame:
     return predict_pass_outcome(read_mart(spark, folder))

@@ -54,3 +54,11 @@ def test_prediction_beats_chance_on_held_out_results(spark, small):
     auc = BinaryClassificationEvaluator(rawPredictionCol="pass_probability", labelCol="label").evaluate(
         scored.withColumn("label", F.col("passed").cast("double")))
     assert auc > 0.6
+
+
+def test_abilities_follow_pass_counts(spark, tiny):
+    out = model.run_learner_ability_estimates(spark, tiny).collect()
+    assert len({r.learner_id for r in out}) == len(out)
+    best = max(out, key=lambda r: r.ability)
+    worst = min(out, key=lambda r: r.ability)
+    assert best.passed_count / best.result_count >= worst.passed_count / worst.result_count
