@@ -24,6 +24,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +37,12 @@ class Replay:
     accepted: list[int]
     rejected: list[int]
     rounds: int
+    pinned: DataFrame | None = None
+
+    def release(self) -> None:
+        """Drop the rows kept in memory for the replay, once the annotation is no longer needed."""
+        if self.pinned is not None:
+            self.pinned.unpersist()
 
 
 def _any_null(key: list[str]) -> Column:
@@ -50,8 +57,11 @@ def replay_batches(rows: DataFrame, key: list[str], stored_keys: DataFrame, batc
     key never equals a stored key, so it is always new.
     """
     marks = stored_keys.select(*key).where(~_any_null(key)).distinct().withColumn("_orig", F.lit(True))
+    # Resolved rows tagged with "stored before the run" feed both the rounds and the
+    # final annotation; keep them (spilling to disk if needed) instead of resolving twice.
     tagged = (rows.join(marks, key, "left")
-              .withColumn("_orig", F.coalesce(F.col("_orig"), F.lit(False))))
+              .withColumn("_orig", F.coalesce(F.col("_orig"), F.lit(False)))
+              .persist(StorageLevel.MEMORY_AND_DISK))
     candidates = tagged.where(~F.col("_orig"))
     groups = (candidates.groupBy(*key, batch)
               .agg(F.count(F.lit(1)).alias("_n"), F.max(F.col(bad).cast("int")).alias("_bad")))
@@ -93,4 +103,4 @@ def replay_batches(rows: DataFrame, key: list[str], stored_keys: DataFrame, batc
                  .withColumn("_status", F.when(known, F.lit("known")).otherwise(F.lit("new")))
                  .withColumn("_inserted", (F.col("_status") == "new") & in_accepted)
                  .drop("_first"))
-    return Replay(annotated, accepted, sorted(rejected), rounds)
+    return Replay(annotated, accepted, sorted(rejected), rounds, tagged)

@@ -159,6 +159,7 @@ def plan_load(store: MartStore, item: LoadInput, run_id: str) -> tuple[DataFrame
                        F.lit(run_id).alias("run_id")))
     planned_rows, planned_batches = store.write_plan(item.table, run_id, plan_rows, outcome)
     annotated.unpersist()
+    replay.release()
     return planned_rows, planned_batches, replay.rejected
 
 

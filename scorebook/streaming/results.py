@@ -108,11 +108,20 @@ def start_module_kpis(store: MartStore, checkpoint: str, available_now: bool = T
 
 
 def _snapshot_base_sums(store: MartStore) -> None:
-    """Per-assessment sums of the results stored before streaming began, saved once."""
+    """Per-assessment sums of the stored results that no load plan inserted, saved once.
+
+    The streaming state covers every plan's rows, so the base leaves them out
+    whenever it is taken; no result is counted twice.
+    """
     location = store.path("kpi_base")
-    if not store._exists(location):
-        store.table("assessment_results").groupBy("assessment_id").agg(*kpi_sums()) \
-            .write.mode("errorifexists").parquet(location)
+    if store._exists(location):
+        return
+    stored = store.table("assessment_results")
+    plans = store.path("load_plans", "assessment_results")
+    if store._exists(plans):
+        planned = store.spark.read.schema(PLAN_ROW_SCHEMA).parquet(f"{plans}/*/rows").select("result_id")
+        stored = stored.join(planned, "result_id", "left_anti")
+    stored.groupBy("assessment_id").agg(*kpi_sums()).write.mode("errorifexists").parquet(location)
 
 
 def current_module_kpis(store: MartStore) -> DataFrame:
