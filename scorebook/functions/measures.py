@@ -27,14 +27,14 @@ def pass_flag(score: str | Column, pass_score: str | Column) -> Column:
 
 def exact_mean(total: str | Column, count: str | Column, scale: int = 6,
                precision: int = 9) -> Column:
-    """``total / count`` rounded half-up to ``scale`` places, in decimal."""
-    return (col(total) / col(count)).cast(f"decimal({precision},{scale})")
+    """``total / count`` rounded half-up to ``scale`` places, in decimal; null for an empty count."""
+    return F.try_divide(col(total), col(count)).cast(f"decimal({precision},{scale})")
 
 
 def percent(part: str | Column, whole: str | Column, scale: int = 2,
             precision: int = 5) -> Column:
     """``100 * part / whole`` rounded half-up, with no integer division or double."""
-    ratio = col(part).cast("decimal(20,0)") * F.lit(Decimal(100)) / col(whole)
+    ratio = F.try_divide(col(part).cast("decimal(20,0)") * F.lit(Decimal(100)), col(whole))
     return ratio.cast(f"decimal({precision},{scale})")
 
 

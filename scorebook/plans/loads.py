@@ -57,6 +57,7 @@ class LoadOutcome:
     batches: DataFrame
     unresolved: DataFrame | None
     rejected: list[int]
+    run_id: str = ""
 
 
 def modules_input(staged: DataFrame) -> LoadInput:
@@ -125,7 +126,9 @@ def plan_load(store: MartStore, item: LoadInput, run_id: str) -> tuple[DataFrame
     staged = item.staged.join(decided, "batch_id", "left_anti")
     rows = item.rows.join(decided, "batch_id", "left_anti")
     unresolved = item.unresolved.join(decided, "batch_id", "left_anti") if item.unresolved is not None else None
-    batches = sorted(r[0] for r in staged.select("batch_id").distinct().collect() if r[0] is not None)
+    # One small action: the undecided batches and their staged row counts (one row per delivery).
+    per_batch = {r[0]: r[1] for r in staged.groupBy("batch_id").count().collect() if r[0] is not None}
+    batches = sorted(per_batch)
 
     target = store.table(item.table)
     stored_keys = target.select(item.stored_key) if item.stored_key is not None else target.select(*item.key)
@@ -143,7 +146,7 @@ def plan_load(store: MartStore, item: LoadInput, run_id: str) -> tuple[DataFrame
                     .agg(F.count_if(F.col("_status") == "known").alias("known_rows"),
                          F.count_if(F.col("_status") == "new").alias("new_rows"),
                          F.count_if("_inserted").alias("inserted_rows")))
-    outcome = _per_batch(staged, "staged_rows")
+    outcome = store.spark.createDataFrame(sorted(per_batch.items()), "batch_id bigint, staged_rows bigint")
     resolved_unres = _per_batch(unresolved, "unresolved_rows")
     if resolved_unres is not None:
         outcome = outcome.join(resolved_unres, "batch_id", "left")
@@ -163,11 +166,17 @@ def plan_load(store: MartStore, item: LoadInput, run_id: str) -> tuple[DataFrame
     return planned_rows, planned_batches, replay.rejected
 
 
-def apply_plan(store: MartStore, table: str, rows: DataFrame, batches: DataFrame) -> None:
-    """Append the plan's rows not yet in the table (by id), then record its batches."""
-    id_column = MART_SPECS[table].id_column
-    present = store.table(table).select(id_column)
-    store.append(table, rows.join(present, id_column, "left_anti"))
+def apply_plan(store: MartStore, table: str, rows: DataFrame, batches: DataFrame, resumed: bool = False) -> None:
+    """Append the plan's rows, then record its batches.
+
+    A resumed plan may have been partly appended before the run stopped, so
+    only its rows whose id is not in the table yet are appended; a fresh plan
+    is appended whole without scanning the table.
+    """
+    if resumed:
+        id_column = MART_SPECS[table].id_column
+        rows = rows.join(store.table(table).select(id_column), id_column, "left_anti")
+    store.append(table, rows)
     store.record(batches)
 
 
@@ -176,7 +185,7 @@ def finish_pending(store: MartStore, table: str) -> int:
     pending = store.pending_plans(table)
     for run_id in pending:
         rows, batches = store.read_plan(table, run_id)
-        apply_plan(store, table, rows, batches)
+        apply_plan(store, table, rows, batches, resumed=True)
     return len(pending)
 
 
@@ -186,7 +195,7 @@ def run_load(store: MartStore, item: LoadInput, run_id: str | None = None) -> Lo
     run_id = run_id or new_run_id()
     rows, batches, rejected = plan_load(store, item, run_id)
     apply_plan(store, item.table, rows, batches)
-    return LoadOutcome(item.table, rows, batches, item.unresolved, rejected)
+    return LoadOutcome(item.table, rows, batches, item.unresolved, rejected, run_id)
 
 
 def load_modules(store: MartStore, staged_modules: DataFrame) -> LoadOutcome:
@@ -220,9 +229,16 @@ REFRESH_STEPS = [
 def refresh_mart(store: MartStore, staged: Staged) -> DataFrame:
     """Run the four loads, parents first, over all staged batches; report what changed per table."""
     before = store.row_counts()
+    after = {}
     for table, staged_name, load in REFRESH_STEPS:
-        load(store, staged.table(staged_name))
-    after = store.row_counts()
+        resumed = bool(store.pending_plans(table))
+        outcome = load(store, staged.table(staged_name))
+        if resumed:
+            # Part of a stopped plan may already have been counted in "before".
+            after[table] = store.table(table).count()
+        else:
+            inserted = outcome.batches.agg(F.coalesce(F.sum("inserted_rows"), F.lit(0))).first()[0]
+            after[table] = before[table] + inserted
     return refresh_report(store, before, after)
 
 
