@@ -317,3 +317,17 @@ def batch_outcomes(store: MartStore, staged_results: DataFrame) -> DataFrame:
 def run_batch_outcomes(spark, folder: str) -> DataFrame:
     from scorebook.sources.tables import read_table
     return batch_outcomes(open_scratch_store(spark, folder), read_table(spark, folder, "staged_results"))
+
+
+def refresh_batch_ledger(store: MartStore, staged: Staged) -> DataFrame:
+    """Refresh the mart, then list every applied batch of every staged table with its outcome."""
+    refresh_mart(store, staged)
+    return (store.ledger()
+            .select("table_name", "batch_id", "accepted", "staged_rows", "unresolved_rows", "known_rows",
+                    "new_rows", "inserted_rows")
+            .orderBy("table_name", "batch_id"))
+
+
+def run_refresh_batch_ledger(spark, folder: str) -> DataFrame:
+    from scorebook.sources.tables import read_staged
+    return refresh_batch_ledger(open_scratch_store(spark, folder), read_staged(spark, folder))

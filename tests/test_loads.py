@@ -147,3 +147,18 @@ def test_refresh_twice_changes_nothing(spark, tiny):
         assert (r.batches_accepted, r.batches_rejected, r.rows_dropped) == \
             (first[table].batches_accepted, first[table].batches_rejected, first[table].rows_dropped)
     assert first["assessment_results"].rows_after > first["assessment_results"].rows_before
+
+
+def test_batch_ledger_agrees_with_refresh_report(spark, tiny):
+    from scorebook.sources.tables import read_staged
+    store = fresh_store(spark, tiny)
+    ledger = loads.refresh_batch_ledger(store, read_staged(spark, tiny)).collect()
+    report = {r.table_name: r for r in loads.refresh_report(store, {t: 0 for t in store.row_counts()},
+                                                              store.row_counts()).collect()}
+    for table, r in report.items():
+        mine = [x for x in ledger if x.table_name == table]
+        assert sum(x.accepted for x in mine) == r.batches_accepted
+        assert sum(not x.accepted for x in mine) == r.batches_rejected
+        assert all(x.inserted_rows == (x.new_rows if x.accepted else 0) for x in mine)
+    staged_batches = read_staged(spark, tiny).staged_results.select("batch_id").distinct().count()
+    assert len([x for x in ledger if x.table_name == "assessment_results"]) == staged_batches
