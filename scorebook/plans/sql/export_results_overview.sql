@@ -1,7 +1,7 @@
 -- The results overview with the assessment month (YYYY-MM) it is exported under.
-SELECT lm.module_code, lm.module_name, lm.topic_area, a.assessment_name, a.assessment_date,
-       l.learner_code, l.learner_name, ar.score, ar.passed, strftime(a.assessment_date, '%Y-%m') AS assessment_month
-FROM assessment_results ar
-JOIN assessments a ON ar.assessment_id = a.assessment_id
-JOIN learning_modules lm ON a.module_id = lm.module_id
-JOIN learners l ON ar.learner_id = l.learner_id
+SELECT m.module_code, m.module_name, m.topic_area, a.assessment_name, a.assessment_date,
+       l.learner_code, l.learner_name, r.score, r.passed, strftime(a.assessment_date, '%Y-%m') AS assessment_month
+FROM assessment_results r
+JOIN assessments a ON r.assessment_id = a.assessment_id
+JOIN learning_modules m ON a.module_id = m.module_id
+JOIN learners l ON r.learner_id = l.learner_id

@@ -1,12 +1,12 @@
 -- Row counts of the four published reports on the given mart.
-WITH k AS (SELECT lm.module_code, lm.module_name FROM assessment_results ar
-           JOIN assessments a ON ar.assessment_id = a.assessment_id
-           JOIN learning_modules lm ON a.module_id = lm.module_id GROUP BY 1, 2)
+WITH k AS (SELECT m.module_code, m.module_name FROM assessment_results r
+           JOIN assessments a ON r.assessment_id = a.assessment_id
+           JOIN learning_modules m ON a.module_id = m.module_id GROUP BY 1, 2)
 SELECT 'results_overview' AS table_name,
-       (SELECT COUNT(*) FROM assessment_results ar JOIN assessments a ON ar.assessment_id = a.assessment_id
-        JOIN learning_modules lm ON a.module_id = lm.module_id
-        JOIN learners l ON ar.learner_id = l.learner_id)::BIGINT AS row_count
+       (SELECT COUNT(*) FROM assessment_results r JOIN assessments a ON r.assessment_id = a.assessment_id
+        JOIN learning_modules m ON a.module_id = m.module_id
+        JOIN learners l ON r.learner_id = l.learner_id)::BIGINT AS row_count
 UNION ALL SELECT 'module_kpis', (SELECT COUNT(*) FROM k)::BIGINT
 UNION ALL SELECT 'learner_performance',
-       (SELECT COUNT(DISTINCT l.learner_id) FROM assessment_results ar JOIN learners l ON ar.learner_id = l.learner_id)::BIGINT
+       (SELECT COUNT(DISTINCT l.learner_id) FROM assessment_results r JOIN learners l ON r.learner_id = l.learner_id)::BIGINT
 UNION ALL SELECT 'module_target_status', (SELECT COUNT(*) FROM k)::BIGINT
