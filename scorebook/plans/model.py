@@ -28,6 +28,12 @@ def _sigmoid(x: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-x))
 
 
+def _logit_of_rate(sign: float) -> Column:
+    """``sign * logit`` of the group's pass rate, smoothed by half a pass and half a failure."""
+    rate = (F.sum("y") + 0.5) / (F.count(F.lit(1)) + 1.0)
+    return F.lit(sign) * F.log(rate / (1.0 - rate))
+
+
 @dataclass
 class Calibration:
     difficulties: DataFrame   # assessment_id, difficulty
@@ -42,8 +48,11 @@ def calibrate(results: DataFrame, max_rounds: int = 30, tolerance: float = 1e-3,
     ensure_checkpoint_dir(results.sparkSession)
     outcomes = (results.select("assessment_id", "learner_id", F.col("passed").cast("double").alias("y"))
                 .where(F.col("y").isNotNull()).checkpoint(eager=True))
-    difficulty = outcomes.select("assessment_id").distinct().withColumn("difficulty", F.lit(0.0))
-    ability = outcomes.select("learner_id").distinct().withColumn("ability", F.lit(0.0))
+    # Warm start: logits of smoothed pass rates, which the Newton rounds then refine.
+    difficulty = (outcomes.groupBy("assessment_id")
+                  .agg(_logit_of_rate(-1.0).alias("difficulty")).checkpoint(eager=True))
+    ability = (outcomes.groupBy("learner_id")
+               .agg(_logit_of_rate(1.0).alias("ability")).checkpoint(eager=True))
     change, rounds = float("inf"), 0
     for rounds in range(1, max_rounds + 1):
         joined = outcomes.join(difficulty, "assessment_id").join(ability, "learner_id")

@@ -13,8 +13,11 @@ def brute_force_rasch(rows, rounds, ridge):
     A = np.array([ai[r[0]] for r in rows])
     L = np.array([li[r[1]] for r in rows])
     y = np.array([1.0 if r[2] else 0.0 for r in rows])
-    d = np.zeros(len(a_ids))
-    a = np.zeros(len(l_ids))
+    def logit(passes, counts):
+        rate = (passes + 0.5) / (counts + 1.0)
+        return np.log(rate / (1 - rate))
+    d = -logit(np.bincount(A, y, len(a_ids)), np.bincount(A, None, len(a_ids)))
+    a = logit(np.bincount(L, y, len(l_ids)), np.bincount(L, None, len(l_ids)))
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-(a[L] - d[A])))
         g = np.bincount(L, y - p, len(l_ids))
