@@ -42,3 +42,17 @@ def test_published_counts_match_reference_sql(spark, tiny):
 
 def test_export_matches_reference_sql(spark, tiny):
     assert_same_rows(publish.run_export_results_overview(spark, tiny), tiny, reference_sql("export_results_overview"))
+
+
+def test_command_line_fails_with_status_one(spark, tmp_path):
+    from scorebook.__main__ import main
+    missing = str(tmp_path / "no-such-deliveries")
+    assert main(["nightly", "--store", str(tmp_path / "store"), "--staged", missing]) == 1
+
+
+def test_command_line_runs_nightly(spark, tiny, tmp_path, capsys):
+    from scorebook.__main__ import main
+    assert main(["nightly", "--store", str(tmp_path / "store"), "--staged", tiny, "--base", tiny,
+                 "--database", "nightly_cli"]) == 0
+    printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+    assert set(printed) == set(publish.REPORTS)
