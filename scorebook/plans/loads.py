@@ -261,9 +261,7 @@ def open_scratch_store(spark, folder: str) -> MartStore:
     """A new store under the session's shared scratch area, seeded from the mart tables in ``folder``."""
     from scorebook.session import scratch_root
 
-    store = MartStore(spark, f"{scratch_root(spark)}/store-{new_run_id()}", base=folder)
-    store.provision()
-    return store
+    return MartStore(spark, f"{scratch_root(spark)}/store-{new_run_id()}", base=folder)
 
 
 def run_load_modules(spark, folder: str) -> DataFrame:

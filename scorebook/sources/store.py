@@ -100,7 +100,8 @@ class MartStore:
         self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
 
     def table_paths(self, name: str) -> list[str]:
-        own = [self.path(name)]
+        """The base table (if any) and the store's own rows; an own folder not written yet is skipped."""
+        own = [self.path(name)] if self._exists(self.path(name)) or not self.base else []
         return [f"{self.base}/{name}.parquet", *own] if self.base else own
 
     def table(self, name: str) -> DataFrame:
@@ -122,14 +123,19 @@ class MartStore:
 
     # Ledger and plans
 
+    def _read_or_empty(self, path: str, schema: T.StructType) -> DataFrame:
+        if self._exists(path):
+            return self.spark.read.schema(schema).parquet(path)
+        return self.spark.createDataFrame([], schema)
+
     def ledger(self) -> DataFrame:
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path("load_log"))
+        return self._read_or_empty(self.path("load_log"), LEDGER_SCHEMA)
 
     def record(self, outcomes: DataFrame) -> None:
         outcomes.select(*[f.name for f in LEDGER_SCHEMA.fields]).write.mode("append").parquet(self.path("load_log"))
 
     def plan_index(self) -> DataFrame:
-        return self.spark.read.schema(PLAN_INDEX_SCHEMA).parquet(self.path("load_plan_index"))
+        return self._read_or_empty(self.path("load_plan_index"), PLAN_INDEX_SCHEMA)
 
     def plan_path(self, table: str, run_id: str, part: str) -> str:
         return self.path("load_plans", table, run_id, part)
@@ -149,6 +155,8 @@ class MartStore:
 
     def pending_plans(self, table: str) -> list[str]:
         """Plans written for ``table`` whose batches never reached the ledger, oldest first."""
+        if not self._exists(self.path("load_plan_index")):
+            return []
         done = self.ledger().where(F.col("table_name") == table).select("run_id").distinct()
         pending = (self.plan_index().where(F.col("table_name") == table)
                    .join(done, "run_id", "left_anti").select("run_id").distinct())
