@@ -66,8 +66,8 @@ def kpi_sums(score: str = "score", passed: str = "passed") -> list[Column]:
         F.count(F.lit(1)).alias("result_count"),
         F.count(score).alias("score_count"),
         F.sum(score).alias("score_sum"),
-        F.count_if(F.col(passed)).alias("passed_count"),
-        F.count_if(~F.col(passed)).alias("failed_count"),
+        count_where(F.col(passed)).alias("passed_count"),
+        count_where(~F.col(passed)).alias("failed_count"),
     ]
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.measures import pass_flag
@@ -25,8 +25,9 @@ from scorebook.operators.integrity import any_of
 from scorebook.operators.keys import assign_dense_ids, max_id, resolve_results
 from scorebook.operators.replay import replay_batches
 from scorebook.sources.specs import MART_SPECS
+from scorebook.session import scratch_root
 from scorebook.sources.store import MartStore, new_run_id
-from scorebook.sources.tables import Staged
+from scorebook.sources.tables import Staged, read_staged, read_table
 
 
 @dataclass
@@ -257,50 +258,42 @@ def refresh_report(store: MartStore, before: dict[str, int], after: dict[str, in
                       for c in ("batches_accepted", "batches_rejected", "rows_dropped")]))
 
 
-def open_scratch_store(spark, folder: str) -> MartStore:
+def open_scratch_store(spark: SparkSession, folder: str) -> MartStore:
     """A new store under the session's shared scratch area, seeded from the mart tables in ``folder``."""
-    from scorebook.session import scratch_root
-
     return MartStore(spark, f"{scratch_root(spark)}/store-{new_run_id()}", base=folder)
 
 
-def run_load_modules(spark, folder: str) -> DataFrame:
-    from scorebook.sources.tables import read_table
+def run_load_modules(spark: SparkSession, folder: str) -> DataFrame:
     store = open_scratch_store(spark, folder)
     return load_modules(store, read_table(spark, folder, "staged_modules")).inserted.select(
         "module_id", "module_code", "module_name", "topic_area", "batch_id")
 
 
-def run_load_learners(spark, folder: str) -> DataFrame:
-    from scorebook.sources.tables import read_table
+def run_load_learners(spark: SparkSession, folder: str) -> DataFrame:
     store = open_scratch_store(spark, folder)
     return load_learners(store, read_table(spark, folder, "staged_learners")).inserted.select(
         "learner_id", "learner_code", "learner_name", "batch_id")
 
 
-def run_load_learners_ignore_case(spark, folder: str) -> DataFrame:
-    from scorebook.sources.tables import read_table
+def run_load_learners_ignore_case(spark: SparkSession, folder: str) -> DataFrame:
     store = open_scratch_store(spark, folder)
     return load_learners(store, read_table(spark, folder, "staged_learners"), ignore_case=True).inserted.select(
         "learner_id", "learner_code", "learner_name", "batch_id")
 
 
-def run_load_assessments(spark, folder: str) -> DataFrame:
-    from scorebook.sources.tables import read_table
+def run_load_assessments(spark: SparkSession, folder: str) -> DataFrame:
     store = open_scratch_store(spark, folder)
     return load_assessments(store, read_table(spark, folder, "staged_assessments")).inserted.select(
         "assessment_id", "module_id", "assessment_name", "assessment_date", "max_score", "pass_score", "batch_id")
 
 
-def run_load_results(spark, folder: str) -> DataFrame:
-    from scorebook.sources.tables import read_table
+def run_load_results(spark: SparkSession, folder: str) -> DataFrame:
     store = open_scratch_store(spark, folder)
     return load_results(store, read_table(spark, folder, "staged_results")).inserted.select(
         "result_id", "assessment_id", "learner_id", "score", "passed", "batch_id")
 
 
-def run_refresh_mart(spark, folder: str) -> DataFrame:
-    from scorebook.sources.tables import read_staged
+def run_refresh_mart(spark: SparkSession, folder: str) -> DataFrame:
     store = open_scratch_store(spark, folder)
     return refresh_mart(store, read_staged(spark, folder))
 
@@ -312,8 +305,7 @@ def batch_outcomes(store: MartStore, staged_results: DataFrame) -> DataFrame:
                                   "accepted", "inserted_rows")
 
 
-def run_batch_outcomes(spark, folder: str) -> DataFrame:
-    from scorebook.sources.tables import read_table
+def run_batch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return batch_outcomes(open_scratch_store(spark, folder), read_table(spark, folder, "staged_results"))
 
 
@@ -326,6 +318,5 @@ def refresh_batch_ledger(store: MartStore, staged: Staged) -> DataFrame:
             .orderBy("table_name", "batch_id"))
 
 
-def run_refresh_batch_ledger(spark, folder: str) -> DataFrame:
-    from scorebook.sources.tables import read_staged
+def run_refresh_batch_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_batch_ledger(open_scratch_store(spark, folder), read_staged(spark, folder))

@@ -14,8 +14,9 @@ from pyspark.sql import types as T
 
 from scorebook.plans import reports
 from scorebook.plans.loads import refresh_mart
+from scorebook.session import scratch_root
 from scorebook.sources.store import MartStore, new_run_id
-from scorebook.sources.tables import Mart, Staged
+from scorebook.sources.tables import Mart, Staged, read_mart, read_staged
 
 REPORTS = {
     "results_overview": reports.results_overview,
@@ -79,7 +80,6 @@ def nightly_run(store: MartStore, staged: Staged) -> DataFrame:
 
 def scratch_store(spark: SparkSession, folder: str, database: bool = False) -> MartStore:
     """A new store in the session's shared scratch area on top of the mart tables in ``folder``."""
-    from scorebook.session import scratch_root
     run_id = new_run_id()
     db = f"scorebook_{run_id.split('-')[-1]}" if database else None
     store = MartStore(spark, f"{scratch_root(spark)}/store-{run_id}", database=db, base=folder)
@@ -88,17 +88,13 @@ def scratch_store(spark: SparkSession, folder: str, database: bool = False) -> M
 
 
 def run_publish_report_tables(spark: SparkSession, folder: str) -> DataFrame:
-    from scorebook.sources.tables import read_mart
     return publish_report_tables(scratch_store(spark, folder, database=True), read_mart(spark, folder))
 
 
 def run_export_results_overview(spark: SparkSession, folder: str) -> DataFrame:
-    from scorebook.session import scratch_root
-    from scorebook.sources.tables import read_mart
     target = f"{scratch_root(spark)}/export-{new_run_id()}"
     return export_results_overview(read_mart(spark, folder), target)
 
 
 def run_nightly_run(spark: SparkSession, folder: str) -> DataFrame:
-    from scorebook.sources.tables import read_staged
     return nightly_run(scratch_store(spark, folder, database=True), read_staged(spark, folder))

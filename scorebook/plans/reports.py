@@ -19,6 +19,7 @@ from scorebook.functions.measures import (
     TARGET_PASS_RATE, kpi_sums, mean_score, merge_kpi_sums, pass_rate, target_status,
     below_target,
 )
+from scorebook.operators.keys import join_parent, join_path
 from scorebook.sources.tables import Mart, read_mart
 
 OVERVIEW_COLUMNS = ["module_code", "module_name", "topic_area", "assessment_name",
@@ -52,9 +53,7 @@ def results_overview(mart: Mart) -> DataFrame:
     assessments = mart.assessments.select("assessment_id", "module_id", "assessment_name", "assessment_date")
     modules = mart.learning_modules.select("module_id", "module_code", "module_name", "topic_area")
     learners = mart.learners.select("learner_id", "learner_code", "learner_name")
-    return (results.join(assessments, "assessment_id")
-            .join(modules, "module_id")
-            .join(learners, "learner_id")
+    return (join_path(results, [(assessments, "assessment_id"), (modules, "module_id"), (learners, "learner_id")])
             .select(*OVERVIEW_COLUMNS)
             .orderBy("assessment_date", "module_code", "learner_code", "assessment_name"))
 
@@ -71,8 +70,7 @@ def module_kpis(mart: Mart) -> DataFrame:
 def learner_performance(mart: Mart) -> DataFrame:
     """Per learner with results: taken, exact average, passed and failed counts."""
     learners = mart.learners.select("learner_id", "learner_code", "learner_name")
-    return (mart.assessment_results.groupBy("learner_id").agg(*kpi_sums())
-            .join(learners, "learner_id")
+    return (join_parent(mart.assessment_results.groupBy("learner_id").agg(*kpi_sums()), learners, "learner_id")
             .select("learner_code", "learner_name",
                     F.col("result_count").alias("assessments_taken"),
                     mean_score().alias("average_score"),
