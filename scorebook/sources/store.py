@@ -84,11 +84,15 @@ class MartStore:
         self._create_if_absent(self.path("load_log"), LEDGER_SCHEMA)
         self._create_if_absent(self.path("load_plan_index"), PLAN_INDEX_SCHEMA)
         if self.database:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+            self._create_database()
             for name in MART_ORDER:
                 if not self.base:
                     self.register(name, self.path(name))
 
+    def _create_database(self) -> None:
+        """The catalog database, located inside the store rather than in the default warehouse."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.path('catalog')}'")
+
     def _create_if_absent(self, path: str, schema: T.StructType) -> None:
         if not self._exists(path):
             self.spark.createDataFrame([], schema).write.mode("append").parquet(path)
@@ -173,7 +177,7 @@ class MartStore:
         location = self.path("published", name, run_id)
         df.write.mode("errorifexists").parquet(location)
         if self.database:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+            self._create_database()
             self.register(name, location)
             return self.spark.table(f"{self.database}.{name}")
         return self.spark.read.parquet(location)
