@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from scorebook.functions.measures import pass_flag
 from scorebook.functions.rules import iso_date, to_decimal_5_2, too_long
 from scorebook.operators.integrity import any_of
-from scorebook.operators.keys import assign_dense_ids, max_id, resolve_results
+from scorebook.operators.keys import assign_dense_ids, resolve_results
 from scorebook.operators.replay import replay_batches
 from scorebook.sources.specs import MART_SPECS
 from scorebook.session import scratch_root
@@ -140,7 +140,7 @@ def plan_load(store: MartStore, item: LoadInput, run_id: str) -> tuple[DataFrame
 
     inserted = annotated.where("_inserted").select(*item.values, "batch_id")
     numbered = assign_dense_ids(inserted, spec.id_column, ["batch_id", *item.values],
-                                max_id(target, spec.id_column))
+                                store.id_high_water(item.table))
     plan_rows = numbered.select(spec.id_column, *item.values, "batch_id")
 
     dispositions = (annotated.groupBy("batch_id")

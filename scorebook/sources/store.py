@@ -47,6 +47,11 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
 ])
 
+ID_MARK_SCHEMA = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("max_id", T.LongType()),
+])
+
 PLAN_INDEX_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("run_id", T.StringType()),
@@ -113,9 +118,41 @@ class MartStore:
         return self.spark.read.schema(MART_SPECS[name].schema).parquet(*self.table_paths(name))
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Insert rows into a mart table, columns taken by name in the table's order."""
+        """Insert rows into a mart table, columns taken by name in the table's order.
+
+        The largest id of the rows is recorded before they are written, so the
+        table's id high-water mark never lags behind its rows (a failed write
+        can only leave a gap in the ids).
+        """
+        id_column = MART_SPECS[name].id_column
+        top = rows.agg(F.max(id_column)).first()[0]
+        if top is None:
+            return
+        self._record_mark(name, int(top))
         rows.select(*MART_SPECS[name].columns).write.mode("append").parquet(self.path(name))
 
+    def _record_mark(self, name: str, top: int) -> None:
+        self.spark.createDataFrame([(name, top)], ID_MARK_SCHEMA).write.mode("append").parquet(self.path("id_marks"))
+
+    def id_high_water(self, name: str) -> int:
+        """Largest id ever given in table ``name``: no full scan of the table's rows.
+
+        It is the largest of the ids recorded at each append and of the base
+        table's largest id, which is computed once per store (the base is
+        read-only) and recorded.
+        """
+        marks = self._read_or_empty(self.path("id_marks"), ID_MARK_SCHEMA).where(F.col("table_name") == name)
+        base = self._read_or_empty(self.path("base_marks"), ID_MARK_SCHEMA).where(F.col("table_name") == name)
+        if self.base and base.isEmpty():
+            spec = MART_SPECS[name]
+            top = (self.spark.read.schema(spec.schema).parquet(f"{self.base}/{name}.parquet")
+                   .agg(F.max(spec.id_column)).first()[0])
+            self.spark.createDataFrame([(name, int(top or 0))], ID_MARK_SCHEMA) \
+                .write.mode("append").parquet(self.path("base_marks"))
+            base = self._read_or_empty(self.path("base_marks"), ID_MARK_SCHEMA).where(F.col("table_name") == name)
+        top = marks.unionByName(base).agg(F.max("max_id")).first()[0]
+        return int(top) if top is not None else 0
+
     def seed(self, tables: dict[str, DataFrame]) -> None:
         """Initial load of an empty store from existing mart tables (for example an export)."""
         for name in MART_ORDER:

@@ -162,3 +162,12 @@ def test_batch_ledger_agrees_with_refresh_report(spark, tiny):
         assert all(x.inserted_rows == (x.new_rows if x.accepted else 0) for x in mine)
     staged_batches = read_staged(spark, tiny).staged_results.select("batch_id").distinct().count()
     assert len([x for x in ledger if x.table_name == "assessment_results"]) == staged_batches
+
+
+def test_id_high_water_mark_tracks_base_and_appends(spark, tiny):
+    from pyspark.sql import functions as F
+    store = fresh_store(spark, tiny)
+    base_top = read_table(spark, tiny, "learners").agg(F.max("learner_id")).first()[0]
+    assert store.id_high_water("learners") == base_top
+    loads.load_learners(store, read_table(spark, tiny, "staged_learners"))
+    assert store.id_high_water("learners") == store.table("learners").agg(F.max("learner_id")).first()[0]
