@@ -79,9 +79,9 @@ def assign_dense_ids(df: DataFrame, id_column: str, order_by: list[str], start_a
     must not renumber rows. Ties in ``order_by`` are broken by all columns.
     """
     order = list(order_by) + [c for c in df.columns if c not in order_by]
-    parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
-    shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    numbered = (df.repartitionByRange(max(parts, shuffle), *order)
+    # No explicit partition count: adaptive execution sizes the range shuffle to the data
+    # (merging neighbouring ranges keeps the global order).
+    numbered = (df.repartitionByRange(*order)
                 .sortWithinPartitions(*order)
                 .withColumn("_rowpos", F.monotonically_increasing_id())
                 .checkpoint(eager=True))
