@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -108,71 +108,91 @@ def repeated_spans(mine: pa.Array, other: pa.Array, width: int) -> tuple[np.ndar
     return rows, word, word + (ends - begins) + SHINGLE - 1
 
 
-def find_repeats(keyed: DataFrame, passage: int = PASSAGE) -> DataFrame:
-    """Passages that an earlier document holds too: ``row``, ``kept_row``, ``first_word``, ``end_word``.
+def _pairs(keyed: DataFrame, width: int) -> DataFrame:
+    """Documents (``row``) that share ``ENOUGH`` windows with an earlier one (``kept_row``).
 
-    ``keyed`` has ``text`` and row keys, whose order says which document is
-    earlier. Every document is compared with the earliest one of each
-    signature it shares, so a signature of n documents makes n - 1 pairs;
-    pairs with ``ENOUGH`` shared windows are verified on all their shingles.
+    Every document is paired with the earliest one of each signature it has,
+    so a signature of n documents makes n - 1 pairs.
     """
-    width = passage - SHINGLE + 1
     windows = _signatures(keyed, width)
     first = (windows.groupBy("signature").agg(F.min("row").alias("kept_row"), F.max("row").alias("_last"))
              .where("kept_row < _last").select("signature", "kept_row"))
-    pairs = (windows.join(first, "signature").where("row != kept_row").groupBy("row", "kept_row").count()
-             .where(F.col("count") >= ENOUGH).select("row", "kept_row").checkpoint())
-    texts = keyed.select(F.col(_ROW).alias("row"), "text")
-    sides = (pairs.join(texts.select(F.col("row").alias("kept_row"), F.col("text").alias("kept_text")), "kept_row")
-             .join(texts, "row"))
+    return (windows.join(first, "signature").where("row != kept_row").groupBy("row", "kept_row").count()
+            .where(F.col("count") >= ENOUGH).select("row", "kept_row").checkpoint())
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (p for b in batches for q in blocks(b, "text") for p in blocks(q, "kept_text")):
-            rows, begins, ends = repeated_spans(part.column("text"), part.column("kept_text"), width)
-            yield pa.RecordBatch.from_arrays([part.column("row").take(pa.array(rows)), part.column("kept_row").take(pa.array(rows)),
-                                              pa.array(begins.astype(np.int32)), pa.array(ends.astype(np.int32))],
-                                             ["row", "kept_row", "first_word", "end_word"])
 
-    return sides.mapInArrow(verify, "row long, kept_row long, first_word int, end_word int").distinct()
+def _cut(part: pa.RecordBatch, spans: list[tuple[int, int]]) -> pa.RecordBatch | None:
+    """The one row of ``part`` without the words in ``spans``; None if nothing is left."""
+    words = words_of(part.column("text"), NOT_SPACE)
+    hit = np.zeros(len(words.starts), dtype=bool)
+    for first, end in spans:
+        hit[first:end] = True
+    text = without_words(part.column("text")[0].as_py(), words, 0, hit)
+    return part.set_column(part.schema.get_field_index("text"), "text", pa.array([text], part.column("text").type)) if text else None
 
 
-def remove_repeats(documents: DataFrame, passage: int = PASSAGE) -> DataFrame:
+def remove_repeats(documents: DataFrame, passage: int = PASSAGE, report: bool = False) -> DataFrame:
     """Cut passages of ``passage`` words or more out of all documents but one; a document that was nothing else goes.
 
     Texts without such a passage stay as they are, null and empty ones too.
-    Equal rows count as one document.
+    Equal rows count as one document. Which document is the earlier one, and
+    keeps the passage, is settled by a hash of its row.
+
+    With ``report`` the result has the passages instead: all columns but the
+    text, ``kept_row`` (see ``with_row_key``), ``first_word`` and ``end_word``.
+
+    Candidates carry the earlier text to the later document, where all
+    shingles are compared. A document's pairs follow each other there, so a
+    task holds one pair at a time, however many partners a document has.
     """
     ensure_checkpoint_dir(documents.sparkSession)
+    width = passage - SHINGLE + 1
     keyed = with_row_key(documents)
-    spans = (find_repeats(keyed, passage).groupBy(F.col("row").alias(_ROW))
-             .agg(F.flatten(F.collect_set(F.array("first_word", "end_word"))).alias("_spans")))
-    schema = T.StructType([*documents.schema, T.StructField("_emptied", T.BooleanType())])
+    same = Window.partitionBy("kept_row").orderBy("kept_row")
+    earlier = (keyed.select(F.col(_ROW).alias("kept_row"), F.col("text").alias("_kept_text"))
+               .withColumn("_before", F.lag("kept_row").over(same)).where("_before is null").drop("_before"))
+    earlier = earlier.join(_pairs(keyed, width), "kept_row").withColumnRenamed("row", _ROW)
+    sides = (keyed.withColumn("_place", F.monotonically_increasing_id()).join(earlier, _ROW, "inner" if report else "left")
+             .select(*documents.columns, "_place", "kept_row", "_kept_text"))
+    others = [f for f in documents.schema if f.name != "text"]
+    schema = documents.schema
+    if report:
+        schema = T.StructType([*others, T.StructField("kept_row", T.LongType()), T.StructField("first_word", T.IntegerType()),
+                               T.StructField("end_word", T.IntegerType())])
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (p for b in batches for p in blocks(b, "text")):
-            spans, texts = part.column("_spans").to_pylist(), part.column("text")
-            emptied = [False] * len(spans)
-            if any(spans):
-                words, texts = words_of(texts, NOT_SPACE), texts.to_pylist()
-                for row in (k for k, s in enumerate(spans) if s):
-                    hit = np.zeros(words.counts[row], dtype=bool)
-                    for a, b in zip(spans[row][::2], spans[row][1::2]):
-                        hit[a:b] = True
-                    texts[row] = without_words(texts[row], words, row, hit)
-                    emptied[row] = not texts[row]
-                texts = pa.array(texts, pa.string())
-            new = {"text": texts, "_emptied": pa.array(emptied)}
-            yield pa.RecordBatch.from_arrays([new[n] if n in new else part.column(n) for n in schema.names], schema.names)
-
-    return (keyed.join(spans, _ROW, "left").select(*documents.columns, "_spans").mapInArrow(cut, schema)
-            .where("not _emptied").drop("_emptied"))
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, spans = None, []
+        for part in (p for b in batches for q in blocks(b, "text") for p in blocks(q, "_kept_text")):
+            rows, begins, ends = repeated_spans(part.column("text"), part.column("_kept_text"), width)
+            if report:
+                taken = part.take(pa.array(rows))
+                yield pa.RecordBatch.from_arrays([*(taken.column(f.name) for f in others), taken.column("kept_row"),
+                                                  pa.array(begins.astype(np.int32)), pa.array(ends.astype(np.int32))], schema.names)
+                continue
+            place = np.asarray(part.column("_place"))
+            texts, found = part.select(schema.names), {}
+            for row, begin, end in zip(rows.tolist(), begins.tolist(), ends.tolist()):
+                found.setdefault(place[row], []).append((begin, end))
+            starts = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
+            if held is not None and place[0] == held[0]:
+                spans += found.pop(place[0], [])
+                starts = starts[1:]
+            if len(starts):
+                if held is not None and (last := _cut(held[1], spans) if spans else held[1]) is not None:
+                    yield last
+                whole = starts[:-1][[place[k] not in found for k in starts[:-1]]] if len(starts) > 1 else starts[:0]
+                yield texts.take(pa.array(whole))
+                yield from (x for k in starts[:-1] if place[k] in found and (x := _cut(texts.slice(k, 1), found[place[k]])) is not None)
+                held, spans = (place[starts[-1]], texts.take(pa.array(starts[-1:]))), found.get(place[starts[-1]], [])
+        if held is not None and (last := _cut(held[1], spans) if spans else held[1]) is not None:
+            yield last
+
+    return sides.mapInArrow(verify, schema)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that repeat an earlier document's, one row each, with the document that keeps it."""
-    ensure_checkpoint_dir(spark)
-    keyed = with_row_key(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
-    found = find_repeats(keyed).checkpoint()
-    ids = keyed.select(F.col(_ROW).alias("row"), "doc_id").distinct()
-    kept = ids.select(F.col("row").alias("kept_row"), F.col("doc_id").alias("kept_doc_id"))
-    return found.join(ids, "row").join(kept, "kept_row").select("doc_id", "kept_doc_id", "first_word", "end_word")
+    documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    ids = with_row_key(documents).select(F.col(_ROW).alias("kept_row"), F.col("doc_id").alias("kept_doc_id")).distinct()
+    return (remove_repeats(documents, report=True).join(ids, "kept_row")
+            .select("doc_id", "kept_doc_id", "first_word", "end_word"))

@@ -127,9 +127,9 @@ def fingerprint_links(prints: DataFrame, distance: int) -> DataFrame:
     The 64 bits are cut into so few segments that one of them differs by at
     most one bit. Each fingerprint is filed under every segment with each of
     its bits left out in turn; fingerprints that meet in such a bucket are
-    compared on all bits. Buckets of one row go before the comparison and
-    buckets of more than ``PIECE`` rows are dealt out as pairs of pieces, so
-    no task holds a whole bucket. A pair is reported by one bucket only.
+    compared on all bits. Buckets of more than ``PIECE`` rows are dealt out as
+    pairs of pieces, so no task holds a whole bucket. A pair is reported by
+    one bucket only.
     """
     segments = _segments(distance)
     masks, shifts = [], []
@@ -144,12 +144,16 @@ def fingerprint_links(prints: DataFrame, distance: int) -> DataFrame:
                 .withColumn("part", F.col("fingerprint").bitwiseAND(F.element_at(literal(masks, "long"), F.col("bit") + 1)))
                 .withColumn("part", F.call_function("shiftrightunsigned", "part", F.element_at(literal(shifts, "int"), F.col("bit") + 1)))
                 .select("fingerprint", (F.col("part") * 64 + F.col("bit")).alias("bucket")))
-    shared = (variants.groupBy("bucket").count().where("count > 1")
-              .select("bucket", F.ceil(F.col("count") / PIECE).cast("int").alias("pieces")))
-    piece = F.pmod(F.xxhash64("fingerprint"), F.col("pieces")).cast("int")
-    dealt = (variants.join(shared, "bucket").withColumn("piece", piece)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-             .select("bucket", F.least("piece", "other").alias("p"), F.greatest("piece", "other").alias("q"), "fingerprint"))
+    large = (variants.groupBy("bucket").count().where(F.col("count") > PIECE)
+             .select("bucket", F.ceil(F.col("count") / PIECE).cast("int").alias("pieces")).checkpoint())
+    if large.isEmpty():
+        dealt = variants.select("bucket", F.lit(0).alias("p"), F.lit(0).alias("q"), "fingerprint")
+    else:
+        pieces = F.coalesce("pieces", F.lit(1))
+        dealt = (variants.join(large, "bucket", "left")
+                 .withColumn("piece", F.pmod(F.xxhash64("fingerprint"), pieces).cast("int"))
+                 .withColumn("other", F.explode(F.sequence(F.lit(0), pieces - 1)))
+                 .select("bucket", F.least("piece", "other").alias("p"), F.greatest("piece", "other").alias("q"), "fingerprint"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros((4, 0), dtype=np.int64)
