@@ -81,18 +81,19 @@ def fingerprint_with_neighbour(documents: DataFrame) -> DataFrame:
     rows = texts.select("doc_id", *ROW_KEY, F.length("text").cast("long").alias("n_chars")).distinct()
     numbered = assign_dense_ids(rows, "_turn", ["doc_id", *ROW_KEY]).checkpoint()
     count = numbered.count()
-    after = numbered.select((F.pmod(F.col("_turn") - 2, F.lit(max(count, 1))) + 1).alias("_turn"),
-                            *[F.col(k).alias(f"_next{k}") for k in ROW_KEY])
-    next_keys = [f"_next{k}" for k in ROW_KEY]
-    links = numbered.join(after, "_turn").drop("_turn").checkpoint()
-
-    same = Window.partitionBy(*next_keys).orderBy(*next_keys)
-    follower = (texts.select(*[F.col(k).alias(f"_next{k}") for k in ROW_KEY], "text")
-                .withColumn("_before", F.lag(next_keys[0]).over(same)).where("_before is null"))
-    follower = (follower.join(links, next_keys)
-                .select("doc_id", *ROW_KEY, "n_chars", F.expr("substring(text, 1, int(n_chars div 4))").alias("_patch"),
-                        anchors("text").alias("_next_anchors")))
-    both = (texts.drop("doc_id").join(follower, list(ROW_KEY))
+    before = [f"_before{k}" for k in ROW_KEY]
+    previous = numbered.select((F.col("_turn") % F.lit(max(count, 1)) + 1).alias("_turn"), "doc_id", "n_chars",
+                               *[F.col(k).alias(b) for k, b in zip(ROW_KEY, before)])
+    links = numbered.select("_turn", *ROW_KEY).join(previous, "_turn").drop("_turn").checkpoint()
+
+    # Both sides of the last join read the same columns by the same key, so the texts are dealt out once.
+    dealt = texts.select(*ROW_KEY, "text")
+    same = Window.partitionBy(*ROW_KEY).orderBy(*ROW_KEY)
+    once = dealt.withColumn("_again", F.lag(ROW_KEY[0]).over(same)).where("_again is null")
+    follower = (once.join(links, list(ROW_KEY))
+                .select("doc_id", *[F.col(b).alias(k) for k, b in zip(ROW_KEY, before)], "n_chars",
+                        F.expr("substring(text, 1, int(n_chars div 4))").alias("_patch"), anchors("text").alias("_next_anchors")))
+    both = (dealt.join(follower, list(ROW_KEY))
             .withColumn("_edited", F.expr("concat(substring(text, 1, int(n_chars - n_chars div 4)), _patch)"))
             .select("doc_id", "n_chars", F.sha2("_edited", 256).alias("edited_sha256"), anchors("text").alias("_own"),
                     anchors("_edited").alias("_changed"), "_next_anchors"))
