@@ -138,8 +138,9 @@ def remove_repeats(documents: DataFrame, passage: int = PASSAGE, report: bool =
     Equal rows count as one document. Which document is the earlier one, and
     keeps the passage, is settled by a hash of its row.
 
-    With ``report`` the result has the passages instead: all columns but the
-    text, ``kept_row`` (see ``with_row_key``), ``first_word`` and ``end_word``.
+    With ``report`` the result has the passages instead: ``row`` and
+    ``kept_row`` (first keys of ``with_row_key``), ``first_word`` and
+    ``end_word``, which is one beyond the last.
 
     Candidates carry the earlier text to the later document, where all
     shingles are compared. A document's pairs follow each other there, so a
@@ -148,17 +149,19 @@ def remove_repeats(documents: DataFrame, passage: int = PASSAGE, report: bool =
     ensure_checkpoint_dir(documents.sparkSession)
     width = passage - SHINGLE + 1
     keyed = with_row_key(documents)
-    same = Window.partitionBy("kept_row").orderBy("kept_row")
-    earlier = (keyed.select(F.col(_ROW).alias("kept_row"), F.col("text").alias("_kept_text"))
-               .withColumn("_before", F.lag("kept_row").over(same)).where("_before is null").drop("_before"))
-    earlier = earlier.join(_pairs(keyed, width), "kept_row").withColumnRenamed("row", _ROW)
-    sides = (keyed.withColumn("_place", F.monotonically_increasing_id()).join(earlier, _ROW, "inner" if report else "left")
-             .select(*documents.columns, "_place", "kept_row", "_kept_text"))
-    others = [f for f in documents.schema if f.name != "text"]
-    schema = documents.schema
-    if report:
-        schema = T.StructType([*others, T.StructField("kept_row", T.LongType()), T.StructField("first_word", T.IntegerType()),
-                               T.StructField("end_word", T.IntegerType())])
+    dealt = keyed.select(_ROW, "text")
+    same = Window.partitionBy(_ROW).orderBy(_ROW)
+    once = dealt.withColumn("_before", F.lag(_ROW).over(same)).where("_before is null")
+    earlier = (once.join(_pairs(keyed, width).withColumnRenamed("kept_row", _ROW), _ROW)
+               .select(F.col("row").alias(_ROW), F.col(_ROW).alias("kept_row"), F.col("text").alias("_kept_text")))
+    if report:  # reads the same columns by the same key as ``once``, so the texts are dealt out once
+        sides = dealt.join(earlier, _ROW).select(F.col(_ROW).alias("row"), "text", "kept_row", "_kept_text")
+        schema = T.StructType([T.StructField("row", T.LongType()), T.StructField("kept_row", T.LongType()),
+                               T.StructField("first_word", T.IntegerType()), T.StructField("end_word", T.IntegerType())])
+    else:
+        sides = (keyed.withColumn("_place", F.monotonically_increasing_id()).join(earlier, _ROW, "left")
+                 .select(*documents.columns, "_place", "kept_row", "_kept_text"))
+        schema = documents.schema
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, spans = None, []
@@ -166,8 +169,8 @@ def remove_repeats(documents: DataFrame, passage: int = PASSAGE, report: bool =
             rows, begins, ends = repeated_spans(part.column("text"), part.column("_kept_text"), width)
             if report:
                 taken = part.take(pa.array(rows))
-                yield pa.RecordBatch.from_arrays([*(taken.column(f.name) for f in others), taken.column("kept_row"),
-                                                  pa.array(begins.astype(np.int32)), pa.array(ends.astype(np.int32))], schema.names)
+                yield pa.RecordBatch.from_arrays([taken.column("row"), taken.column("kept_row"), pa.array(begins.astype(np.int32)),
+                                                  pa.array(ends.astype(np.int32))], schema.names)
                 continue
             place = np.asarray(part.column("_place"))
             texts, found = part.select(schema.names), {}
@@ -193,6 +196,7 @@ def remove_repeats(documents: DataFrame, passage: int = PASSAGE, report: bool =
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that repeat an earlier document's, one row each, with the document that keeps it."""
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    ids = with_row_key(documents).select(F.col(_ROW).alias("kept_row"), F.col("doc_id").alias("kept_doc_id")).distinct()
-    return (remove_repeats(documents, report=True).join(ids, "kept_row")
+    ids = with_row_key(documents).select(F.col(_ROW).alias("row"), "doc_id")
+    kept = ids.select(F.col("row").alias("kept_row"), F.col("doc_id").alias("kept_doc_id")).distinct()
+    return (remove_repeats(documents, report=True).distinct().join(ids, "row").join(kept, "kept_row")
             .select("doc_id", "kept_doc_id", "first_word", "end_word"))
