@@ -36,7 +36,7 @@ class WindowSet:
             for at in range(first[row + 1] - first[row]):
                 size = min(window, int(words.counts[row]))
                 self.owners.setdefault(_joined(words, words.first[row] + at, size), set()).add(row)
-        texts = pa.array([k.decode() for k in self.owners])
+        texts = pa.array([k.decode() for k in self.owners], pa.string())
         keys = words_of(texts, ALPHANUMERIC)
         self.known = {n: np.zeros(_SLOTS, dtype=bool) for n in self.lengths}
         for n in self.lengths:

@@ -18,7 +18,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Units that one task balances at a time.
 FLIGHT = 20_000
 
-#: Units that the last flight of a source leaves for the landing, at most a quarter of its units.
+#: Units that each flight leaves for the next one, and the last one for the landing; at most a quarter of its units.
 SPARE = 30
 
 
@@ -107,7 +107,7 @@ def _decide(units: DataFrame, seed: int) -> DataFrame:
         random = Random(f"{seed} {frame[ROW_KEY[0]].iloc[0]} {len(frame)}")
         chance, size = frame["chance"].tolist(), frame["size"].tolist()
         last = frame["groups"].iloc[0] == 1
-        spare = min(SPARE, len(chance) // 4) if last else 0
+        spare = min(SPARE, len(chance) // 4)
         chance = balance(chance[:len(chance) - spare], size, random) + chance[len(chance) - spare:]
         if last:
             left = [k for k, p in enumerate(chance) if 0 < p < 1]

@@ -16,6 +16,9 @@ from scorebook.llm.wordarrays import blocks
 #: Pages that a branch of a host's tree needs before its entropy counts, and the least entropy (0 to 1) of content.
 PAGES, IMPORTANCE = 5, 0.3
 
+#: Parts that each host's pages are dealt into, so that a large host does not end up in one task.
+PARTS = 64
+
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>""", re.S)
 _NAMES = re.compile(r"""\b(class|id|role|style|aria-hidden)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)|\bhidden\b""", re.I)
 
@@ -139,7 +142,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     empty text.
     """
     placed = with_host(pages).drop("path")
-    joined = placed.join(unimportant_branches(placed), "host", "left").select(*pages.columns, "branches")
+    branches = unimportant_branches(placed).withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    dealt = placed.withColumn("_part", F.pmod(F.hash("url", "html"), F.lit(PARTS)))
+    joined = dealt.join(branches, ["host", "_part"], "left").select(*pages.columns, "branches")
     schema = pages.drop("html").withColumn("text", F.lit("")).schema
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
