@@ -2,7 +2,7 @@
 
 All arithmetic stays in decimals or integers: Catalyst rewrites ``avg`` of a
 small decimal into double arithmetic, which misrounds ties, so means are
-computed as ``sum / count`` in decimal and rounded half-up once.
+computed from exact sums and rounded half-up once.
 """
 
 from __future__ import annotations
@@ -27,8 +27,17 @@ def pass_flag(score: str | Column, pass_score: str | Column) -> Column:
 
 def exact_mean(total: str | Column, count: str | Column, scale: int = 6,
                precision: int = 9) -> Column:
-    """``total / count`` rounded half-up to ``scale`` places, in decimal; null for an empty count."""
-    return F.try_divide(col(total), col(count)).cast(f"decimal({precision},{scale})")
+    """``total / count`` rounded half-up once, to ``scale`` places (2 or more); null for an empty count.
+
+    ``total`` has two decimal places. The quotient is taken in whole numbers,
+    so neither large totals nor near ties misround.
+    """
+    hundredths = (F.abs(col(total)).cast("decimal(25,2)") * 100).cast("decimal(25,0)")
+    rows = col(count).cast("decimal(19,0)")
+    doubled = hundredths * F.lit(Decimal(2 * 10 ** (scale - 2))) + rows
+    units = F.when(rows > 0, F.try_divide(doubled - doubled % (rows * 2), rows * 2)).cast("decimal(20,0)")
+    mean = (units * F.lit(Decimal(1).scaleb(-scale))).cast(f"decimal({precision},{scale})")
+    return F.when(col(total) < 0, -mean).otherwise(mean)
 
 
 def percent(part: str | Column, whole: str | Column, scale: int = 2,
@@ -65,7 +74,7 @@ def kpi_sums(score: str = "score", passed: str = "passed") -> list[Column]:
     return [
         F.count(F.lit(1)).alias("result_count"),
         F.count(score).alias("score_count"),
-        F.sum(score).alias("score_sum"),
+        F.sum(F.col(score).cast("decimal(28,2)")).alias("score_sum"),
         count_where(F.col(passed)).alias("passed_count"),
         count_where(~F.col(passed)).alias("failed_count"),
     ]
@@ -73,8 +82,8 @@ def kpi_sums(score: str = "score", passed: str = "passed") -> list[Column]:
 
 def merge_kpi_sums() -> list[Column]:
     """Re-aggregate rows produced by :func:`kpi_sums` to a coarser grouping."""
-    return [F.sum(c).alias(c) for c in
-            ("result_count", "score_count", "score_sum", "passed_count", "failed_count")]
+    counts = ("result_count", "score_count", "passed_count", "failed_count")
+    return [F.sum(F.col("score_sum").cast("decimal(28,2)")).alias("score_sum"), *[F.sum(c).alias(c) for c in counts]]
 
 
 def mean_score() -> Column:

@@ -34,11 +34,14 @@ def unique_violations(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Non-null child key values with no parent row, with the child rows holding them."""
+    """Non-null child key values with no parent row, with the child rows holding them.
+
+    Rows are counted per key first, so the join sees each key once.
+    """
     keys = parent.select(F.col(parent_column).alias(column))
     return (child.select(column).where(F.col(column).isNotNull())
-            .join(keys, column, "left_anti")
-            .groupBy(column).agg(F.count(F.lit(1)).alias("row_count")))
+            .groupBy(column).agg(F.count(F.lit(1)).alias("row_count"))
+            .join(keys, column, "left_anti"))
 
 
 def count_rows_where(df: DataFrame, checks: dict[str, Column]) -> DataFrame:

@@ -13,6 +13,7 @@ Loads of one store must run one at a time (one writer per table).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -64,7 +65,7 @@ class LoadOutcome:
 def modules_input(staged: DataFrame) -> LoadInput:
     bad = any_of([F.col(c).isNull() for c in ("module_code", "module_name", "topic_area")]
                  + [too_long("module_code", 20), too_long("module_name", 100), too_long("topic_area", 100)])
-    rows = staged.select("module_code", "module_name", "topic_area", "batch_id", bad.alias("_row_bad"))
+    rows = staged.select("module_code", "module_name", "topic_area", "batch_id", "_retried", bad.alias("_row_bad"))
     return LoadInput("learning_modules", staged, rows, None, ["module_code"],
                      ["module_code", "module_name", "topic_area"], True)
 
@@ -77,7 +78,7 @@ def normalised_code(c: str) -> Column:
 def learners_input(staged: DataFrame, ignore_case: bool = False) -> LoadInput:
     bad = any_of([F.col("learner_code").isNull(), F.col("learner_name").isNull(),
                   too_long("learner_code", 20), too_long("learner_name", 100)])
-    rows = staged.select("learner_code", "learner_name", "batch_id", bad.alias("_row_bad"))
+    rows = staged.select("learner_code", "learner_name", "batch_id", "_retried", bad.alias("_row_bad"))
     if ignore_case:
         rows = rows.withColumn("_code_key", normalised_code("learner_code"))
         return LoadInput("learners", staged, rows, None, ["_code_key"], ["learner_code", "learner_name"], True,
@@ -97,7 +98,7 @@ def assessments_input(staged: DataFrame, modules: DataFrame) -> LoadInput:
         iso_date("assessment_date").alias("assessment_date"),
         to_decimal_5_2("max_score").alias("max_score"),
         to_decimal_5_2("pass_score").alias("pass_score"),
-        "batch_id", bad.alias("_row_bad"))
+        "batch_id", "_retried", bad.alias("_row_bad"))
     return LoadInput("assessments", staged, rows, unresolved, ["assessment_name"],
                      ["module_id", "assessment_name", "assessment_date", "max_score", "pass_score"], False)
 
@@ -109,7 +110,7 @@ def results_input(staged: DataFrame, assessments: DataFrame, learners: DataFrame
         "assessment_id", "learner_id",
         to_decimal_5_2("score").alias("_stored_score"),
         pass_flag("score", "pass_score").alias("passed"),
-        "batch_id", bad.alias("_row_bad")).withColumnRenamed("_stored_score", "score")
+        "batch_id", "_retried", bad.alias("_row_bad")).withColumnRenamed("_stored_score", "score")
     return LoadInput("assessment_results", staged, rows, resolved.dropped, ["assessment_id", "learner_id"],
                      ["assessment_id", "learner_id", "score", "passed"], True)
 
@@ -121,14 +122,12 @@ def _per_batch(df: DataFrame | None, name: str) -> DataFrame | None:
 
 
 def plan_load(store: MartStore, item: LoadInput, run_id: str) -> tuple[DataFrame, DataFrame, list[int]]:
-    """Decide a load over the batches not yet in the ledger and write its plan."""
+    """Decide a load over the rows of ``item`` and write its plan."""
     spec = MART_SPECS[item.table]
-    decided = store.ledger().where(F.col("table_name") == item.table).select("batch_id").distinct()
-    staged = item.staged.join(decided, "batch_id", "left_anti")
-    rows = item.rows.join(decided, "batch_id", "left_anti")
-    unresolved = item.unresolved.join(decided, "batch_id", "left_anti") if item.unresolved is not None else None
-    # One small action: the undecided batches and their staged row counts (one row per delivery).
-    per_batch = {r[0]: r[1] for r in staged.groupBy("batch_id").count().collect() if r[0] is not None}
+    rows, unresolved = item.rows, item.unresolved
+    # One small action: the batches with their row counts and last arrivals (one row per delivery).
+    counts = item.staged.groupBy("batch_id").agg(F.count(F.lit(1)), F.max("received_at")).collect()
+    per_batch = {r[0]: r[1:] for r in counts if r[0] is not None}
     batches = sorted(per_batch)
 
     target = store.table(item.table)
@@ -146,8 +145,10 @@ def plan_load(store: MartStore, item: LoadInput, run_id: str) -> tuple[DataFrame
     dispositions = (annotated.groupBy("batch_id")
                     .agg(F.count_if(F.col("_status") == "known").alias("known_rows"),
                          F.count_if(F.col("_status") == "new").alias("new_rows"),
-                         F.count_if("_inserted").alias("inserted_rows")))
-    outcome = store.spark.createDataFrame(sorted(per_batch.items()), "batch_id bigint, staged_rows bigint")
+                         F.count_if("_inserted").alias("inserted_rows"),
+                         F.count_if(F.col("_inserted") & F.col("_retried")).alias("retried_rows")))
+    outcome = store.spark.createDataFrame([(b, *per_batch[b]) for b in batches],
+                                          "batch_id bigint, staged_rows bigint, seen_until timestamp")
     resolved_unres = _per_batch(unresolved, "unresolved_rows")
     if resolved_unres is not None:
         outcome = outcome.join(resolved_unres, "batch_id", "left")
@@ -159,9 +160,10 @@ def plan_load(store: MartStore, item: LoadInput, run_id: str) -> tuple[DataFrame
                        F.col("batch_id").isin(replay.accepted).alias("accepted"),
                        "staged_rows",
                        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                         for c in ("unresolved_rows", "known_rows", "new_rows", "inserted_rows")],
-                       F.lit(run_id).alias("run_id")))
-    planned_rows, planned_batches = store.write_plan(item.table, run_id, plan_rows, outcome)
+                         for c in ("unresolved_rows", "known_rows", "new_rows", "inserted_rows", "retried_rows")],
+                       "seen_until", F.lit(run_id).alias("run_id")))
+    kept = unresolved.drop("_retried").where(F.col("batch_id").isin(replay.accepted)) if unresolved is not None else None
+    planned_rows, planned_batches = store.write_plan(item.table, run_id, plan_rows, outcome, kept)
     annotated.unpersist()
     replay.release()
     return planned_rows, planned_batches, replay.rejected
@@ -190,33 +192,44 @@ def finish_pending(store: MartStore, table: str) -> int:
     return len(pending)
 
 
-def run_load(store: MartStore, item: LoadInput, run_id: str | None = None) -> LoadOutcome:
-    """Finish any interrupted plan of the table, then load the undecided batches."""
-    finish_pending(store, item.table)
-    run_id = run_id or new_run_id()
+def run_load(store: MartStore, table: str, staged: DataFrame, prepare: Callable[[DataFrame], LoadInput]) -> LoadOutcome:
+    """Finish any interrupted plan of the table, then load the rows that are due.
+
+    Without a new row, and without an unresolved row that now has its parents,
+    nothing is written.
+    """
+    finish_pending(store, table)
+    due = store.due_rows(table, staged)
+    item, run_id = prepare(due), new_run_id()
+    if due.where(~F.col("_retried")).isEmpty() and item.rows.isEmpty():
+        spec = MART_SPECS[table]
+        nothing = store.table(table).limit(0).select(spec.id_column, *item.values, F.lit(0).cast("bigint").alias("batch_id"))
+        return LoadOutcome(table, nothing, store.ledger().limit(0), item.unresolved, [], run_id)
     rows, batches, rejected = plan_load(store, item, run_id)
-    apply_plan(store, item.table, rows, batches)
-    return LoadOutcome(item.table, rows, batches, item.unresolved, rejected, run_id)
+    apply_plan(store, table, rows, batches)
+    return LoadOutcome(table, rows, batches, item.unresolved, rejected, run_id)
 
 
 def load_modules(store: MartStore, staged_modules: DataFrame) -> LoadOutcome:
     """Insert staged modules whose code is new, batch by batch, first write wins."""
-    return run_load(store, modules_input(staged_modules))
+    return run_load(store, "learning_modules", staged_modules, modules_input)
 
 
 def load_learners(store: MartStore, staged_learners: DataFrame, ignore_case: bool = False) -> LoadOutcome:
     """Insert staged learners whose code is new; optionally codes compare without case and trailing spaces."""
-    return run_load(store, learners_input(staged_learners, ignore_case))
+    return run_load(store, "learners", staged_learners, lambda due: learners_input(due, ignore_case))
 
 
 def load_assessments(store: MartStore, staged_assessments: DataFrame) -> LoadOutcome:
     """Resolve module codes and insert assessments whose name is not stored yet."""
-    return run_load(store, assessments_input(staged_assessments, store.table("learning_modules")))
+    modules = store.table("learning_modules")
+    return run_load(store, "assessments", staged_assessments, lambda due: assessments_input(due, modules))
 
 
 def load_results(store: MartStore, staged_results: DataFrame) -> LoadOutcome:
     """Resolve names and codes, derive the pass flag and insert results for new pairs."""
-    return run_load(store, results_input(staged_results, store.table("assessments"), store.table("learners")))
+    assessments, learners = store.table("assessments"), store.table("learners")
+    return run_load(store, "assessment_results", staged_results, lambda due: results_input(due, assessments, learners))
 
 
 REFRESH_STEPS = [
@@ -248,7 +261,9 @@ def refresh_report(store: MartStore, before: dict[str, int], after: dict[str, in
     spark = store.spark
     counts = spark.createDataFrame([(t, before[t], after[t]) for t, _, _ in REFRESH_STEPS],
                                    "table_name string, rows_before bigint, rows_after bigint")
-    ledger = (store.ledger().groupBy("table_name")
+    batches = (store.ledger().groupBy("table_name", "batch_id")
+               .agg(F.min("accepted").alias("accepted"), F.max_by("unresolved_rows", "run_id").alias("unresolved_rows")))
+    ledger = (batches.groupBy("table_name")
               .agg(F.count_if("accepted").alias("batches_accepted"),
                    F.count_if(~F.col("accepted")).alias("batches_rejected"),
                    F.sum(F.when(F.col("accepted"), F.col("unresolved_rows")).otherwise(0)).alias("rows_dropped")))
@@ -258,6 +273,38 @@ def refresh_report(store: MartStore, before: dict[str, int], after: dict[str, in
                       for c in ("batches_accepted", "batches_rejected", "rows_dropped")]))
 
 
+def catch_up_refresh(store: MartStore, staged: Staged, hours: int = 24) -> DataFrame:
+    """Refresh with the rows that came within ``hours`` of their batch's first, then with all; report what the second added.
+
+    One row per mart table: rows the first refresh inserted, rows the second
+    inserted from late arrivals and from rows that had matched no parent, and
+    staged rows that still match none.
+    """
+    def early(rows: DataFrame) -> DataFrame:
+        start = rows.groupBy("batch_id").agg(F.min("received_at").alias("_start"))
+        return (rows.join(start, "batch_id").where(F.col("received_at") <= F.col("_start") + F.make_dt_interval(hours=F.lit(hours)))
+                .select(*rows.columns))
+
+    names = [name for _, name, _ in REFRESH_STEPS]
+    refresh_mart(store, Staged(**{name: early(staged.table(name)) for name in names}))
+    first = store.ledger().select("table_name", "run_id").distinct().withColumn("_first", F.lit(True)).checkpoint()
+    refresh_mart(store, staged)
+    inserted, retried, in_first = F.col("inserted_rows"), F.col("retried_rows"), F.col("_first").isNotNull()
+    report = (store.ledger().join(first, ["table_name", "run_id"], "left").groupBy("table_name")
+              .agg(F.sum(F.when(in_first, inserted).otherwise(0)).alias("first_inserted"),
+                   F.sum(F.when(~in_first, inserted - retried).otherwise(0)).alias("late_inserted"),
+                   F.sum(F.when(~in_first, retried).otherwise(0)).alias("retried_inserted")))
+    left = store.spark.createDataFrame(
+        [(table, store.unresolved(table, staged.table(name).schema).count()) for table, name, _ in REFRESH_STEPS],
+        "table_name string, unresolved_rows bigint")
+    return left.join(report, "table_name", "left").na.fill(0).select(
+        "table_name", "first_inserted", "late_inserted", "retried_inserted", "unresolved_rows")
+
+
+def run_catch_up_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return catch_up_refresh(open_scratch_store(spark, folder), read_staged(spark, folder))
+
+
 def open_scratch_store(spark: SparkSession, folder: str) -> MartStore:
     """A new store under the session's shared scratch area, seeded from the mart tables in ``folder``."""
     return MartStore(spark, f"{scratch_root(spark)}/store-{new_run_id()}", base=folder)

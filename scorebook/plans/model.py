@@ -133,7 +133,7 @@ def learner_history_features(mart: Mart) -> DataFrame:
             .select("result_id", "assessment_id", "learner_id", "assessment_date",
                     F.log1p(F.col("prior_results").cast("double")).alias("log_prior_results"),
                     "prior_pass_rate", "prior_score_share", "module_prior_pass_rate",
-                    (F.col("pass_score") / F.col("max_score")).cast("double").alias("pass_mark_share"),
+                    F.when(F.col("max_score") > 0, F.col("pass_score") / F.col("max_score")).cast("double").alias("pass_mark_share"),
                     F.col("passed").cast("double").alias("label")))
 
 

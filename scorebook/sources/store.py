@@ -45,6 +45,8 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("new_rows", T.LongType()),
     T.StructField("inserted_rows", T.LongType()),
     T.StructField("run_id", T.StringType()),
+    T.StructField("retried_rows", T.LongType()),
+    T.StructField("seen_until", T.TimestampType()),
 ])
 
 ID_MARK_SCHEMA = T.StructType([
@@ -181,8 +183,30 @@ class MartStore:
     def plan_path(self, table: str, run_id: str, part: str) -> str:
         return self.path("load_plans", table, run_id, part)
 
-    def write_plan(self, table: str, run_id: str, rows: DataFrame, batches: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Persist a load's decided rows and batch outcomes; returns them read back."""
+    def unresolved(self, table: str, schema: T.StructType) -> DataFrame:
+        """Staged rows of accepted batches that match no parent yet, as the table's last plan left them."""
+        last = self.plan_index().where(F.col("table_name") == table).agg(F.max("run_id")).first()[0]
+        path = self.plan_path(table, last, "unresolved") if last else None
+        return self._read_or_empty(path, schema) if path else self.spark.createDataFrame([], schema)
+
+    def due_rows(self, table: str, staged: DataFrame) -> DataFrame:
+        """Staged rows that a load has still to judge, ``_retried`` telling those that matched no parent before.
+
+        They are all rows of batches not loaded yet, and of accepted batches
+        the rows that arrived after the load saw them and those still
+        unresolved. A rejected batch stays out whole.
+        """
+        seen = (self.ledger().where(F.col("table_name") == table).groupBy("batch_id")
+                .agg(F.min("accepted").alias("_accepted"), F.max("seen_until").alias("_until")))
+        new = F.col("_accepted").isNull() | (F.col("_accepted") & (F.col("received_at") > F.col("_until")))
+        fresh = staged.join(seen, "batch_id", "left").where(new).select(*staged.columns, F.lit(False).alias("_retried"))
+        return fresh.unionByName(self.unresolved(table, staged.schema).withColumn("_retried", F.lit(True)))
+
+    def write_plan(self, table: str, run_id: str, rows: DataFrame, batches: DataFrame,
+                   unresolved: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+        """Persist a load's decided rows, batch outcomes and unresolved rows; returns the first two read back."""
+        if unresolved is not None:
+            unresolved.write.mode("errorifexists").parquet(self.plan_path(table, run_id, "unresolved"))
         rows.write.mode("errorifexists").parquet(self.plan_path(table, run_id, "rows"))
         batches.write.mode("errorifexists").parquet(self.plan_path(table, run_id, "batches"))
         self.spark.createDataFrame([(table, run_id)], "table_name string, run_id string") \

@@ -1,15 +1,17 @@
 """Streams over staged result deliveries.
 
-Deliveries land as parquet files in a landing folder, one or more files per
-whole batch, written in increasing ``batch_id``. A file stream reads them one
-file per trigger, in arrival order, and its checkpoint records which files
-were processed, so a restart resumes after the last completed micro-batch.
+A delivery is a whole batch: its rows lie in any number of files in a folder
+of their own, and a note with the batch id and that folder is written once all
+of them are there (:func:`deliver`). The streams follow the notes, a few per
+trigger, and read each delivery's files together, so a batch is never split.
+The checkpoint records which notes were processed, and a restart resumes after
+the last completed micro-batch.
 
 * :func:`start_result_load` applies each micro-batch with the batch load's
   rules (:func:`scorebook.plans.loads.load_results`). The load's ledger makes
   a re-executed micro-batch a no-op, so batches are applied exactly once.
-* :func:`start_module_kpis` keeps per-assessment sums of the inserted rows in
-  Spark's checkpointed state store; :func:`current_module_kpis` combines them
+* :func:`start_module_kpis` adds up per-assessment sums of the inserted rows,
+  one snapshot per micro-batch; :func:`current_module_kpis` combines the latest
   with the results stored before streaming began.
 * :func:`start_result_validation` quarantines each micro-batch's faulty rows,
   recorded per micro-batch so a replay neither loses nor repeats a row.
@@ -17,7 +19,6 @@ were processed, so a restart resumes after the last completed micro-batch.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,7 +28,7 @@ from scorebook.functions.measures import kpi_sums, mean_score, merge_kpi_sums, p
 from scorebook.plans.loads import load_results
 from scorebook.plans.validation import RESULT_COLUMNS, validate_staged_results
 from scorebook.sources.specs import STAGED_SCHEMAS
-from scorebook.sources.store import MartStore, new_run_id
+from scorebook.sources.store import PLAN_INDEX_SCHEMA, MartStore, new_run_id
 
 PLAN_ROW_SCHEMA = T.StructType([
     T.StructField("result_id", T.LongType()),
@@ -42,15 +43,32 @@ QUARANTINE_INDEX_SCHEMA = T.StructType([T.StructField("epoch_id", T.LongType()),
                                         T.StructField("path", T.StringType())])
 
 
-def deliveries(spark: SparkSession, landing: str, files_per_trigger: int = 4) -> DataFrame:
-    """Staged result deliveries as a stream, a bounded number of files per micro-batch.
+DELIVERY_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("path", T.StringType())])
 
-    A micro-batch may hold several whole batches; the loads apply them in
+
+def deliver(rows: DataFrame, landing: str, batch_id: int) -> None:
+    """Write a batch's rows in parallel, then the note that it is complete."""
+    path = f"{landing}/batches/{batch_id}-{new_run_id()}"
+    rows.write.mode("errorifexists").parquet(path)
+    rows.sparkSession.createDataFrame([(batch_id, path)], DELIVERY_SCHEMA).coalesce(1) \
+        .write.mode("append").parquet(f"{landing}/deliveries")
+
+
+def deliveries(spark: SparkSession, landing: str, notes_per_trigger: int = 4) -> DataFrame:
+    """Notes of complete deliveries as a stream, a bounded number per micro-batch.
+
+    A micro-batch may cover several whole batches; the loads apply them in
     increasing batch_id, exactly as if they had arrived one by one.
     """
-    return (spark.readStream.schema(STAGED_SCHEMAS["staged_results"])
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(landing))
+    return (spark.readStream.schema(DELIVERY_SCHEMA).option("maxFilesPerTrigger", notes_per_trigger)
+            .parquet(f"{landing}/deliveries"))
+
+
+def delivered_rows(notes: DataFrame) -> DataFrame:
+    """All staged rows of the deliveries in a micro-batch of notes."""
+    spark, schema = notes.sparkSession, STAGED_SCHEMAS["staged_results"]
+    paths = [r.path for r in notes.collect()]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def _trigger(writer, available_now: bool):
@@ -61,12 +79,7 @@ def start_result_load(store: MartStore, landing: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
     """Apply result deliveries as they arrive, with the batch load's rules."""
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if not rows.isEmpty():
-                load_results(store, rows)
-        finally:
-            rows.unpersist()
+        load_results(store, delivered_rows(batch))
 
     writer = (deliveries(store.spark, landing).writeStream
               .foreachBatch(apply).option("checkpointLocation", checkpoint))
@@ -80,47 +93,68 @@ def inserted_results(store: MartStore) -> DataFrame:
     runs = sorted(r[0] for r in done.collect())
     if not runs:
         return spark.createDataFrame([], PLAN_ROW_SCHEMA)
-    paths = [store.plan_path("assessment_results", run, "rows") for run in runs]
-    return spark.read.schema(PLAN_ROW_SCHEMA).parquet(*paths)
+    return _plan_rows(store, runs)
 
 
 def start_module_kpis(store: MartStore, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Per-assessment sums of inserted results, kept in checkpointed streaming state.
+    """Per-assessment sums of inserted results, kept current as loads record their plans.
 
-    Each trigger writes the complete state (one row per assessment) as a new
-    snapshot under ``<store>/kpi_state`` and indexes it by epoch.
+    The stream follows the index of plans, so rows of a load that stopped
+    before recording its plan never count. Each micro-batch adds its plans'
+    sums to the snapshot before it and writes the new one (one row per
+    assessment) under ``<store>/kpi_state``, indexed by epoch; a repeated
+    epoch starts from the same snapshot again.
     """
     spark = store.spark
     _snapshot_base_sums(store)
-    plans = (spark.readStream.schema(PLAN_ROW_SCHEMA)
-             .parquet(store.path("load_plans", "assessment_results", "*", "rows")))
-    sums = plans.groupBy("assessment_id").agg(*kpi_sums())
 
-    def save(state: DataFrame, epoch_id: int) -> None:
+    def save(plans: DataFrame, epoch_id: int) -> None:
+        runs = [r.run_id for r in plans.where(F.col("table_name") == "assessment_results").collect()]
+        if not runs:
+            return
+        sums = _plan_rows(store, runs).groupBy("assessment_id").agg(*kpi_sums())
+        before = _latest_sums(store, epoch_id)
+        if before is not None:
+            sums = before.unionByName(sums).groupBy("assessment_id").agg(*merge_kpi_sums())
         location = store.path("kpi_state", f"epoch-{epoch_id:012d}-{new_run_id()}")
-        state.write.mode("errorifexists").parquet(location)
+        sums.write.mode("errorifexists").parquet(location)
         spark.createDataFrame([(epoch_id, location)], QUARANTINE_INDEX_SCHEMA) \
             .write.mode("append").parquet(store.path("kpi_state_index"))
 
-    writer = (sums.writeStream.outputMode("complete").foreachBatch(save)
-              .option("checkpointLocation", checkpoint))
+    writer = (spark.readStream.schema(PLAN_INDEX_SCHEMA).parquet(store.path("load_plan_index"))
+              .writeStream.foreachBatch(save).option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now).start()
 
 
+def _plan_rows(store: MartStore, runs: list[str]) -> DataFrame:
+    paths = [store.plan_path("assessment_results", run, "rows") for run in runs]
+    return store.spark.read.schema(PLAN_ROW_SCHEMA).parquet(*paths)
+
+
+def _latest_sums(store: MartStore, before_epoch: int | None = None) -> DataFrame | None:
+    """The last snapshot of the streamed sums, or the last before an epoch."""
+    if not store._exists(store.path("kpi_state_index")):
+        return None
+    index = store.spark.read.schema(QUARANTINE_INDEX_SCHEMA).parquet(store.path("kpi_state_index"))
+    if before_epoch is not None:
+        index = index.where(F.col("epoch_id") < before_epoch)
+    latest = index.orderBy(F.desc("epoch_id"), F.desc("path")).first()
+    return store.spark.read.parquet(latest["path"]) if latest else None
+
+
 def _snapshot_base_sums(store: MartStore) -> None:
-    """Per-assessment sums of the stored results that no load plan inserted, saved once.
+    """Per-assessment sums of the stored results that no recorded plan inserted, saved once.
 
-    The streaming state covers every plan's rows, so the base leaves them out
+    The stream covers every recorded plan's rows, so the base leaves them out
     whenever it is taken; no result is counted twice.
     """
     location = store.path("kpi_base")
     if store._exists(location):
         return
     stored = store.table("assessment_results")
-    plans = store.path("load_plans", "assessment_results")
-    if store._exists(plans):
-        planned = store.spark.read.schema(PLAN_ROW_SCHEMA).parquet(f"{plans}/*/rows").select("result_id")
-        stored = stored.join(planned, "result_id", "left_anti")
+    runs = [r.run_id for r in store.plan_index().where(F.col("table_name") == "assessment_results").distinct().collect()]
+    if runs:
+        stored = stored.join(_plan_rows(store, runs).select("result_id"), "result_id", "left_anti")
     stored.groupBy("assessment_id").agg(*kpi_sums()).write.mode("errorifexists").parquet(location)
 
 
@@ -128,15 +162,8 @@ def current_module_kpis(store: MartStore) -> DataFrame:
     """Module KPIs over the results stored before streaming plus every result streamed in since."""
     spark = store.spark
     base = spark.read.parquet(store.path("kpi_base"))
-    frames = [base]
-    if store._exists(store.path("kpi_state_index")):
-        index = spark.read.schema(QUARANTINE_INDEX_SCHEMA).parquet(store.path("kpi_state_index"))
-        latest = index.orderBy(F.desc("epoch_id"), F.desc("path")).first()
-        if latest is not None:
-            frames.append(spark.read.parquet(latest["path"]))
-    sums = frames[0]
-    for f in frames[1:]:
-        sums = sums.unionByName(f)
+    streamed = _latest_sums(store)
+    sums = base if streamed is None else base.unionByName(streamed)
     assessments = store.table("assessments").select("assessment_id", "module_id")
     modules = store.table("learning_modules").select("module_id", "module_code", "module_name")
     return (sums.join(assessments, "assessment_id").join(modules, "module_id")
@@ -165,7 +192,7 @@ def start_result_validation(spark: SparkSession, landing: str, output: str, chec
             if not done.where(F.col("epoch_id") == epoch_id).isEmpty():
                 return
         location = f"{output.rstrip('/')}/epoch-{epoch_id:012d}-{new_run_id()}"
-        validate_staged_results(batch).quarantine.write.mode("errorifexists").parquet(location)
+        validate_staged_results(delivered_rows(batch)).quarantine.write.mode("errorifexists").parquet(location)
         spark.createDataFrame([(epoch_id, location)], QUARANTINE_INDEX_SCHEMA) \
             .write.mode("append").parquet(index_path)
 

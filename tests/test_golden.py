@@ -1,7 +1,8 @@
-"""Golden results on a five-module seed loaded through the four loads from an empty store."""
+"""Golden results on a small seed loaded through the four loads from an empty store."""
 
 import datetime as dt
 from decimal import Decimal
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,90 +13,89 @@ from scorebook.sources.specs import STAGED_SCHEMAS
 from scorebook.sources.store import MartStore
 from scorebook.sources.tables import Mart
 
-MODULES = [
-    ("MOD-PC", "PC Grundlagen", "IT Fundamentals", "PC Grundlagen LEK 1", "2025-08-01"),
-    ("MOD-PROG", "Grundlagen Programmierung", "Programming", "Programming Basics Check", "2025-09-05"),
-    ("MOD-DB", "Datenbanken", "Databases", "Database Fundamentals Check", "2025-10-02"),
-    ("MOD-LNX", "Linux Grundlagen", "Infrastructure", "Linux Command Line Check", "2025-10-30"),
-    ("MOD-NET", "Netzwerkgrundlagen", "Networking", "Networking Fundamentals Check", "2025-12-19"),
-]
-# Scores per module (rows) and learner LRN-001..LRN-005 (columns).
-SCORES = [
-    [78, 62, 91, 47, 84],
-    [72, 58, 88, 41, 69],
-    [81, 66, 92, 55, 74],
-    [76, 49, 85, 53, 71],
-    [68, 57, 79, 44, 63],
+# A seed made up for these tests: (module, name, topic), then (assessment, module, date, maximum, pass mark, scores by learner).
+MODULES = [("KNOT", "Knots and splices", "Sailing"), ("TIDE", "Tides and currents", "Sailing"), ("RYE", "Rye sourdough", "Baking")]
+ASSESSMENTS = [
+    ("Bowline against the clock", "KNOT", "2024-03-04", 20, 12, {"ada": "12.00", "bo": "19.50", "cy": "11.75", "di": "20.00"}),
+    ("Splicing three strands", "KNOT", "2024-05-13", 50, 25, {"ada": "25.25", "cy": "31.00", "di": "48.50"}),
+    ("Reading a tide table", "TIDE", "2024-04-22", 100, 60, {"ada": "60.00", "bo": "97.25", "di": "71.00", "eve": "88.50"}),
+    ("Starter, day five", "RYE", "2024-06-17", 10, 5, {"bo": "4.75", "cy": "9.50", "di": "5.00", "ada": "8.25", "eve": "6.00"}),
 ]
+LEARNERS = ["ada", "bo", "cy", "di", "eve"]
 ARRIVED = dt.datetime(2025, 12, 31, 12, 0)
+# (module, learner, score, passed), worked out from the seed.
+RESULTS = [(module, learner, Decimal(score), Decimal(score) >= mark)
+           for _, module, _, _, mark, scores in ASSESSMENTS for learner, score in scores.items()]
+
+
+def half_up(value, places):
+    return Decimal(value.numerator * 10**places * 2 + value.denominator).__floordiv__(2 * value.denominator).scaleb(-places)
+
+
+def summary(key):
+    """By hand: key, count, mean score, passes and pass rate."""
+    groups = {}
+    for row in RESULTS:
+        groups.setdefault(row[key], []).append(row)
+    return {k: (len(rows), half_up(sum(Fraction(r[2]) for r in rows) / len(rows), 6), sum(r[3] for r in rows),
+                half_up(Fraction(100 * sum(r[3] for r in rows), len(rows)), 2)) for k, rows in groups.items()}
 
 
 @pytest.fixture(scope="module")
 def seeded(spark, tmp_path_factory):
     store = MartStore(spark, str(tmp_path_factory.mktemp("seed-store")))
     store.provision()
-    modules = spark.createDataFrame([(c, n, t, 1, ARRIVED) for c, n, t, _, _ in MODULES],
-                                    STAGED_SCHEMAS["staged_modules"])
-    learners = spark.createDataFrame([(f"LRN-00{i}", f"Learner 00{i}", 1, ARRIVED) for i in range(1, 6)],
-                                     STAGED_SCHEMAS["staged_learners"])
-    assessments = spark.createDataFrame(
-        [(c, a, d, Decimal("100.000"), Decimal("50.000"), 1, ARRIVED) for c, _, _, a, d in MODULES],
-        STAGED_SCHEMAS["staged_assessments"])
-    results = spark.createDataFrame(
-        [(MODULES[m][3], f"LRN-00{i + 1}", Decimal(SCORES[m][i]), 1, ARRIVED)
-         for m in range(5) for i in range(5)], STAGED_SCHEMAS["staged_results"])
-    loads.load_modules(store, modules)
-    loads.load_learners(store, learners)
-    loads.load_assessments(store, assessments)
+    staged = lambda name, rows: spark.createDataFrame([(*r, 1, ARRIVED) for r in rows], STAGED_SCHEMAS[name])
+    loads.load_modules(store, staged("staged_modules", MODULES))
+    loads.load_learners(store, staged("staged_learners", [(name, name.title()) for name in LEARNERS]))
+    loads.load_assessments(store, staged("staged_assessments", [(m, a, d, Decimal(top), Decimal(mark))
+                                                                for a, m, d, top, mark, _ in ASSESSMENTS]))
+    results = staged("staged_results", [(a, name, Decimal(score)) for a, *_, scores in ASSESSMENTS for name, score in scores.items()])
     loads.load_results(store, results)
-    again = loads.load_results(store, results)
-    assert again.inserted.count() == 0
+    plans = store.plan_index().count()
+    assert loads.load_results(store, results).inserted.count() == 0
+    assert store.plan_index().count() == plans and store.pending_plans("assessment_results") == []
     return Mart(**{n: store.table(n) for n in ("learning_modules", "learners", "assessments", "assessment_results")})
 
 
 def test_ids_are_dense_from_one(seeded):
-    assert sorted(r.module_id for r in seeded.learning_modules.collect()) == [1, 2, 3, 4, 5]
-    assert sorted(r.result_id for r in seeded.assessment_results.collect()) == list(range(1, 26))
+    assert sorted(r.module_id for r in seeded.learning_modules.collect()) == [1, 2, 3]
+    assert sorted(r.result_id for r in seeded.assessment_results.collect()) == list(range(1, 17))
 
 
 def test_results_overview(seeded):
     rows = reports.results_overview(seeded).collect()
-    assert len(rows) == 25
-    assert sum(r.passed for r in rows) == 21
-    assert sum(r.score for r in rows) == Decimal("1703.00")
-    assert [int(r.score) for r in rows] == [s for line in SCORES for s in line]
+    assert sorted((r.module_code, r.learner_code, r.score, r.passed) for r in rows) == sorted(RESULTS)
+    assert [r.assessment_date for r in rows] == sorted(r.assessment_date for r in rows)
 
 
 def test_module_kpis(seeded):
-    got = [(r.module_code, r.result_count, r.average_score, r.passed_count, r.pass_rate_percent)
-           for r in reports.module_kpis(seeded).collect()]
-    assert got == [
-        ("MOD-DB", 5, Decimal("73.600000"), 5, Decimal("100.00")),
-        ("MOD-PC", 5, Decimal("72.400000"), 4, Decimal("80.00")),
-        ("MOD-LNX", 5, Decimal("66.800000"), 4, Decimal("80.00")),
-        ("MOD-PROG", 5, Decimal("65.600000"), 4, Decimal("80.00")),
-        ("MOD-NET", 5, Decimal("62.200000"), 4, Decimal("80.00")),
-    ]
+    got = {r.module_code: (r.result_count, r.average_score, r.passed_count, r.pass_rate_percent)
+           for r in reports.module_kpis(seeded).collect()}
+    assert got == summary(0)
+    assert list(got) == ["TIDE", "KNOT", "RYE"]
 
 
 def test_learner_performance(seeded):
-    got = [(r.learner_code, r.assessments_taken, r.average_score, r.passed_assessments, r.failed_assessments)
-           for r in reports.learner_performance(seeded).collect()]
-    assert got == [
-        ("LRN-003", 5, Decimal("87.000000"), 5, 0),
-        ("LRN-001", 5, Decimal("75.000000"), 5, 0),
-        ("LRN-005", 5, Decimal("72.200000"), 5, 0),
-        ("LRN-002", 5, Decimal("58.400000"), 4, 1),
-        ("LRN-004", 5, Decimal("48.000000"), 2, 3),
-    ]
+    got = [(r.learner_code, r.assessments_taken, r.average_score, r.passed_assessments) for r in reports.learner_performance(seeded).collect()]
+    want = summary(1)
+    assert {k: v for k, *v in got} == {k: list(v[:3]) for k, v in want.items()}
+    assert [r[2] for r in got] == sorted((r[2] for r in got), reverse=True)
 
 
 def test_module_target_status(seeded):
     got = [(r.module_code, r.pass_rate_percent, r.status) for r in reports.module_target_status(seeded).collect()]
-    assert got == [("MOD-LNX", Decimal("80.00"), "On target"), ("MOD-NET", Decimal("80.00"), "On target"),
-                   ("MOD-PC", Decimal("80.00"), "On target"), ("MOD-PROG", Decimal("80.00"), "On target"),
-                   ("MOD-DB", Decimal("100.00"), "On target")]
-    assert reports.modules_below_target(seeded).count() == 0
+    assert got == [("RYE", Decimal("80.00"), "On target"), ("KNOT", Decimal("85.71"), "On target"), ("TIDE", Decimal("100.00"), "On target")]
+    at = {r.module_code: r.status for r in reports.module_target_status_at(seeded, Decimal("85.72")).collect()}
+    assert at == {"RYE": "Below target", "KNOT": "Below target", "TIDE": "On target"}
+
+
+def test_means_of_ready_made_sums(spark):
+    rows = [(Decimal("20000000000000.00"), 300_000_000_000), (Decimal("30008571030.06"), 1_000_000_007), (Decimal("-1.00"), 8),
+            (Decimal("5.00"), 0)]
+    got = spark.createDataFrame(rows, "total decimal(38,2), n bigint").select(exact_mean("total", "n").alias("m")).collect()
+    signed = lambda t, n: half_up(Fraction(abs(t)) / n, 6).copy_sign(t)
+    assert [r.m for r in got] == [signed(*r) if r[1] else None for r in rows]
 
 
 def test_boundaries_of_the_measures(spark):
