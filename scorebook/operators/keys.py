@@ -41,14 +41,6 @@ def new_rows(staged: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame
     return staged.join(target.select(*keys), keys, "left_anti")
 
 
-def resolve_keys(staged: DataFrame, parent: DataFrame, on: list[str], take: list[str]) -> Resolved:
-    """Replace business keys with parent columns; rows without a parent are returned apart."""
-    parent_cols = parent.select(*on, *take)
-    rows = staged.join(parent_cols, on, "inner")
-    dropped = staged.join(parent.select(*on), on, "left_anti")
-    return Resolved(rows, dropped)
-
-
 def resolve_results(staged: DataFrame, assessments: DataFrame, learners: DataFrame) -> Resolved:
     """Staged results to (assessment_id, learner_id) with the assessment's pass mark.
 

@@ -9,7 +9,7 @@ corrections and late arrivals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorebook.functions.rules import not_iso_date, out_of_decimal_5_2, rounded_2, too_long
@@ -277,6 +277,51 @@ def late_staged_rows(staged_results: DataFrame) -> DataFrame:
                  (F.max("_delay") / F.lit(3600.0 * 1_000_000)).alias("max_delay_hours")))
 
 
+def stale_late_rows(staged: Staged, load_runs: DataFrame) -> DataFrame:
+    """Staged rows that arrived after a past refresh had applied their batch, exact repeats kept.
+
+    A batch was applied by the first refresh at or after its earliest row. That
+    refresh is looked up on one row for each batch and refresh, not on the
+    staged rows.
+    """
+    columns = {"module_code": "string", "learner_code": "string", "assessment_name": "string", "score": "decimal(7,3)"}
+    rows = union_all([
+        df.select(F.lit(name).alias("staged_table"), "batch_id",
+                  *[(F.col(c) if c in df.columns else F.lit(None)).cast(kind).alias(c) for c, kind in columns.items()],
+                  "received_at")
+        for name, df in staged.tables().items()])
+    first = rows.groupBy("staged_table", "batch_id").agg(F.min("received_at").alias("_at"))
+    runs = load_runs.select(F.col("started_at").alias("_at"), F.col("started_at").alias("_run"))
+    following = Window.orderBy("_at").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    applied = (first.where(F.col("_at").isNotNull()).unionByName(runs, allowMissingColumns=True)
+               .withColumn("applied_at", F.min("_run").over(following))
+               .where("staged_table is not null and applied_at is not null")
+               .select(F.col("staged_table").alias("_table"), F.col("batch_id").alias("_batch"), "applied_at"))
+    same_batch = (F.col("staged_table") == F.col("_table")) & F.col("batch_id").eqNullSafe(F.col("_batch"))
+    return (rows.join(applied, same_batch & (F.col("received_at") > F.col("applied_at")))
+            .select("staged_table", "batch_id", *columns, "received_at", "applied_at"))
+
+
+def _folded(key: str) -> F.Column:
+    """A key without outer white space of any kind and without letter case."""
+    return F.lower(F.regexp_replace(key, r"(?U)^\s+|\s+\z", ""))
+
+
+def suggest_key_repairs(staged: Staged, mart: Mart) -> DataFrame:
+    """Stored keys that differ from an unresolved staged key only in letter case or outer white space."""
+    lookups = [("module_code", staged.staged_assessments, mart.learning_modules),
+               ("assessment_name", staged.staged_results, mart.assessments),
+               ("learner_code", staged.staged_results, mart.learners)]
+    found = []
+    for column, rows, parent in lookups:
+        stored = parent.select(F.col(column).alias("stored_key")).distinct().withColumn("_folded", _folded("stored_key"))
+        found.append(orphans(rows, column, parent, column)
+                     .select(F.lit(column).alias("key_column"), F.col(column).alias("staged_key"),
+                             F.col("row_count").alias("staged_rows"), _folded(column).alias("_folded"))
+                     .join(stored, "_folded").select("key_column", "staged_key", "stored_key", "staged_rows"))
+    return union_all(found)
+
+
 def run_check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
     return check_primary_key(read_mart(spark, folder))
 
@@ -347,3 +392,11 @@ def run_ignored_score_corrections(spark: SparkSession, folder: str) -> DataFrame
 
 def run_late_staged_rows(spark: SparkSession, folder: str) -> DataFrame:
     return late_staged_rows(read_table(spark, folder, "staged_results"))
+
+
+def run_stale_late_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return stale_late_rows(read_staged(spark, folder), read_table(spark, folder, "load_runs"))
+
+
+def run_suggest_key_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    return suggest_key_repairs(read_staged(spark, folder), read_mart(spark, folder))

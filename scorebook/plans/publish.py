@@ -1,7 +1,7 @@
 """Publishing: report tables, the partitioned results export and the nightly run.
 
 Outputs are never overwritten in place. Each run writes a new folder and only
-then makes it current (a catalog table switched to the new location, or an
+then makes it current (a catalog view switched to the new location, or an
 export index entry), so readers see the previous complete version or the new
 complete version, never a half-written one.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from scorebook.plans import reports
 from scorebook.plans.loads import refresh_mart
 from scorebook.session import scratch_root
+from scorebook.sources.specs import MART_SPECS
 from scorebook.sources.store import MartStore, new_run_id
 from scorebook.sources.tables import Mart, Staged, read_mart, read_staged
 
@@ -45,23 +46,53 @@ def export_results_overview(mart: Mart, folder: str, run_id: str | None = None)
     The export goes to ``<folder>/run-<run_id>`` and is then entered in
     ``<folder>/export_index``; :func:`read_export` reads the newest indexed run.
     """
-    spark = mart.assessment_results.sparkSession
-    run_id = run_id or new_run_id()
     rows = reports.results_overview(mart).withColumn(
         "assessment_month", F.date_format("assessment_date", "yyyy-MM"))
+    return _export(rows, folder, run_id, "parquet", ["assessment_month"])
+
+
+def _export(rows: DataFrame, folder: str, run_id: str | None, kind: str, partitions: list[str]) -> DataFrame:
+    spark, run_id = rows.sparkSession, run_id or new_run_id()
     location = f"{folder.rstrip('/')}/run-{run_id}"
-    rows.write.mode("errorifexists").partitionBy("assessment_month").parquet(location)
+    rows.write.format(kind).mode("errorifexists").partitionBy(*partitions).save(location)
     spark.createDataFrame([(run_id, location)], EXPORT_INDEX_SCHEMA) \
         .write.mode("append").parquet(f"{folder.rstrip('/')}/export_index")
-    return read_export(spark, folder, rows.schema)
+    return read_export(spark, folder, rows.schema, kind)
+
+
+def export_learner_transcripts(mart: Mart, folder: str, run_id: str | None = None) -> DataFrame:
+    """Write one JSON document per learner with all their results in date order; returned as read back.
+
+    Results without an assessment, module or learner are left out. The export
+    becomes current as that of :func:`export_results_overview` does. A list is
+    as long as the learner has taken assessments.
+    """
+    entry = ["module_name", "assessment_name", "assessment_date", "score", "max_score", "passed"]
+    order = ["assessment_date", "assessment_name", "assessment_id", "result_id"]
+    taken = (mart.assessment_results.join(mart.assessments, "assessment_id").join(mart.learning_modules, "module_id")
+             .groupBy("learner_id").agg(F.sort_array(F.collect_list(F.struct(*order, F.struct(*entry).alias("entry")))).alias("_sorted")))
+    documents = taken.join(mart.learners, "learner_id").select(
+        "learner_id", "learner_code", "learner_name", F.col("_sorted.entry").alias("results"))
+    return _export(documents, folder, run_id, "json", [])
 
 
-def read_export(spark: SparkSession, folder: str, schema: T.StructType | None = None) -> DataFrame:
+def read_export(spark: SparkSession, folder: str, schema: T.StructType | None = None, kind: str = "parquet") -> DataFrame:
     """The newest complete export in ``folder``."""
     index = spark.read.schema(EXPORT_INDEX_SCHEMA).parquet(f"{folder.rstrip('/')}/export_index")
     latest = index.orderBy(F.desc("run_id")).first()
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(latest["path"])
+    return reader.format(kind).load(latest["path"])
+
+
+def provision_mart(store: MartStore) -> DataFrame:
+    """Create the mart tables where absent, keep the others, and describe all: one row per column, with the table's rows."""
+    store.provision()
+    counts = {name: (store.spark.table(f"{store.database}.{name}") if store.database else store.table(name)).count()
+              for name in MART_SPECS}
+    return store.spark.createDataFrame(
+        [(name, f.name, k, f.dataType.simpleString(), spec.max_lengths.get(f.name), counts[name])
+         for name, spec in MART_SPECS.items() for k, f in enumerate(spec.schema, 1)],
+        "table_name string, column_name string, position int, data_type string, max_length int, row_count bigint")
 
 
 def nightly_run(store: MartStore, staged: Staged) -> DataFrame:
@@ -98,3 +129,11 @@ def run_export_results_overview(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_nightly_run(spark: SparkSession, folder: str) -> DataFrame:
     return nightly_run(scratch_store(spark, folder, database=True), read_staged(spark, folder))
+
+
+def run_export_learner_transcripts(spark: SparkSession, folder: str) -> DataFrame:
+    return export_learner_transcripts(read_mart(spark, folder), f"{scratch_root(spark)}/transcripts-{new_run_id()}")
+
+
+def run_provision_mart(spark: SparkSession, folder: str) -> DataFrame:
+    return provision_mart(scratch_store(spark, folder, database=True))

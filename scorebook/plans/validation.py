@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.rules import not_iso_date, out_of_decimal_5_2, too_long
 from scorebook.operators.quarantine import Validated, repeated_in_batch, validate_rows
+from scorebook.session import scratch_root
+from scorebook.sources.store import new_run_id
 from scorebook.sources.tables import read_table
 
 MODULE_COLUMNS = ["module_code", "module_name", "topic_area"]
@@ -68,13 +70,16 @@ def validate_staged_results(staged: DataFrame) -> Validated:
     ])
 
 
-def write_quarantine(validated: Validated, path: str) -> None:
-    """Save the quarantine with reasons, replacing an earlier one at ``path``."""
-    validated.quarantine.write.mode("overwrite").parquet(path)
+def save_quarantine(validated: Validated, folder: str, run_id: str | None = None) -> DataFrame:
+    """Save the quarantine with reasons as ``<folder>/run-<run_id>``, beside those of earlier runs, and read it back."""
+    location = f"{folder.rstrip('/')}/run-{run_id or new_run_id()}"
+    validated.quarantine.write.mode("errorifexists").parquet(location)
+    return validated.quarantine.sparkSession.read.schema(validated.quarantine.schema).parquet(location)
 
 
 def _quarantine_of(validated: Validated, columns: list[str]) -> DataFrame:
-    return validated.quarantine.select("batch_id", *columns, "reason", "row_count")
+    saved = save_quarantine(validated, f"{scratch_root(validated.quarantine.sparkSession)}/quarantine")
+    return saved.select("batch_id", *columns, "reason", "row_count")
 
 
 def run_validate_staged_modules(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,9 +13,6 @@ from pyspark.sql import types as T
 DEC52 = T.DecimalType(5, 2)
 DEC73 = T.DecimalType(7, 3)
 
-# Largest magnitude a DECIMAL(5,2) column can hold.
-DECIMAL_5_2_LIMIT = "999.99"
-
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -134,14 +131,6 @@ STAGED_SCHEMAS: dict[str, T.StructType] = {
         *_BATCH_FIELDS]),
 }
 
-# Which staged table feeds which mart table.
-STAGED_FOR = {
-    "learning_modules": "staged_modules",
-    "learners": "staged_learners",
-    "assessments": "staged_assessments",
-    "assessment_results": "staged_results",
-}
-
 # Declared maximum lengths of text columns, by column name, wherever they occur.
 TEXT_LIMITS = {
     "module_code": 20,

@@ -8,6 +8,9 @@ Layout under the store's root folder (any Hadoop-compatible URI):
 * ``<root>/load_plan_index/`` – one row per written plan;
 * ``<root>/load_log/`` – per staged batch: outcome and row dispositions,
   written after the plan's rows are appended;
+* ``<root>/score_corrections/`` – corrected scores with those they replaced;
+  readers of the results see the latest one;
+* ``<root>/score_conflicts/`` – pairs whose correction was ambiguous;
 * ``<root>/published/<name>/<run_id>/`` – report snapshots.
 
 A load first writes its plan, then appends the plan's rows, then records the
@@ -20,8 +23,9 @@ A store can sit on a *base*: a folder holding an existing mart as
 never written; each table is the base rows plus the rows the store appended,
 so starting from an existing mart costs no copy.
 
-When a database name is given the tables are also registered in the session
-catalog, so they can be queried with SQL.
+When a database name is given the tables and reports are also views in the
+session catalog, so they can be queried with SQL. A view is replaced in one
+step: a reader always finds it.
 """
 
 from __future__ import annotations
@@ -93,8 +97,7 @@ class MartStore:
         if self.database:
             self._create_database()
             for name in MART_ORDER:
-                if not self.base:
-                    self.register(name, self.path(name))
+                self.register(name, self._definition(name))
 
     def _create_database(self) -> None:
         """The catalog database, located inside the store rather than in the default warehouse."""
@@ -104,11 +107,41 @@ class MartStore:
         if not self._exists(path):
             self.spark.createDataFrame([], schema).write.mode("append").parquet(path)
 
-    def register(self, name: str, location: str) -> None:
-        """Point the catalog table ``<database>.<name>`` at ``location`` (metadata only)."""
-        table = f"{self.database}.{name}"
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
+    def register(self, name: str, query: str) -> None:
+        """Make ``query`` readable as ``<database>.<name>`` (metadata only)."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{name} AS {query}")
+
+    def _definition(self, name: str) -> str:
+        """SQL of a mart table: base and own rows, results with their latest correction."""
+        columns = ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in MART_SPECS[name].schema)
+        rows = " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{path}`" for path in self.table_paths(name))
+        if not self._corrected(name):
+            return rows
+        return f"""
+            SELECT r.result_id, r.assessment_id, r.learner_id,
+                   IF(c.latest IS NULL, r.score, c.latest.new_score) AS score,
+                   IF(c.latest IS NULL, r.passed, c.latest.new_passed) AS passed
+            FROM ({rows}) r
+            LEFT JOIN (SELECT result_id, max_by(struct(new_score, new_passed), run_id) AS latest
+                       FROM parquet.`{self.path("score_corrections")}` GROUP BY result_id) c
+            ON r.result_id = c.result_id"""
+
+    def _corrected(self, name: str) -> bool:
+        return name == "assessment_results" and self._exists(self.path("score_corrections"))
+
+    def correct_scores(self, corrections: DataFrame, conflicts: DataFrame, run_id: str) -> DataFrame:
+        """Record corrections of stored results and ambiguous ones; returns the run's corrections read back.
+
+        Each correction stands for itself, so a run that stopped part-way is
+        completed by the next one.
+        """
+        path = self.path("score_corrections")
+        corrections = corrections.withColumn("run_id", F.lit(run_id))
+        conflicts.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(self.path("score_conflicts"))
+        corrections.write.mode("append").parquet(path)
+        if self.database:
+            self.register("assessment_results", self._definition("assessment_results"))
+        return self.spark.read.schema(corrections.schema).parquet(path).where(F.col("run_id") == run_id).drop("run_id")
 
     def table_paths(self, name: str) -> list[str]:
         """The base table (if any) and the store's own rows; an own folder not written yet is skipped."""
@@ -117,6 +150,8 @@ class MartStore:
 
     def table(self, name: str) -> DataFrame:
         """Scan a mart table (a fresh file listing each call)."""
+        if self._corrected(name):
+            return self.spark.sql(self._definition(name))
         return self.spark.read.schema(MART_SPECS[name].schema).parquet(*self.table_paths(name))
 
     def append(self, name: str, rows: DataFrame) -> None:
@@ -155,12 +190,6 @@ class MartStore:
         top = marks.unionByName(base).agg(F.max("max_id")).first()[0]
         return int(top) if top is not None else 0
 
-    def seed(self, tables: dict[str, DataFrame]) -> None:
-        """Initial load of an empty store from existing mart tables (for example an export)."""
-        for name in MART_ORDER:
-            if self.table(name).limit(1).count() == 0:
-                self.append(name, tables[name])
-
     def row_counts(self) -> dict[str, int]:
         return {name: self.table(name).count() for name in MART_ORDER}
 
@@ -230,7 +259,7 @@ class MartStore:
     # Published snapshots
 
     def publish(self, name: str, df: DataFrame, run_id: str) -> DataFrame:
-        """Write a snapshot under a new run folder and point the catalog table at it.
+        """Write a snapshot under a new run folder and point the catalog view at it.
 
         Readers see the previous snapshot until the catalog switches, then the
         new one; earlier snapshots stay in place for readers still using them.
@@ -239,6 +268,6 @@ class MartStore:
         df.write.mode("errorifexists").parquet(location)
         if self.database:
             self._create_database()
-            self.register(name, location)
+            self.register(name, f"SELECT * FROM parquet.`{location}`")
             return self.spark.table(f"{self.database}.{name}")
         return self.spark.read.parquet(location)

@@ -63,12 +63,3 @@ def read_mart(spark: SparkSession, folder: str) -> Mart:
 def read_staged(spark: SparkSession, folder: str) -> Staged:
     """The staged delivery tables stored as parquet files in ``folder``."""
     return Staged(**{n: read_table(spark, folder, n) for n in STAGED_SCHEMAS})
-
-
-def stage(df: DataFrame, columns: list[str]) -> DataFrame:
-    """A named batch of incoming rows: the columns a load reads, as delivered.
-
-    Any DataFrame can be a source; staged values keep their own precision and
-    are narrowed to the mart's types only after the load's checks.
-    """
-    return df.select(*columns)

@@ -1,13 +1,15 @@
 import pytest
 
 from scorebook.plans import audits, reference_sql, validation
+from scorebook.sources.tables import read_table
 from tests.oracle import assert_same_rows
 
 AUDITS = ["check_primary_key", "check_unique_key", "check_unique_pair", "check_foreign_keys",
           "check_not_null", "check_domain", "audit_mart_integrity", "pass_flag_mismatches",
           "scores_outside_range", "duplicate_assessment_names", "fanout_staged_results",
           "modules_without_results", "learners_without_results", "unresolved_staged_results",
-          "batch_key_collisions", "ignored_score_corrections", "late_staged_rows"]
+          "batch_key_collisions", "ignored_score_corrections", "late_staged_rows",
+          "stale_late_rows", "suggest_key_repairs"]
 VALIDATIONS = ["validate_staged_modules", "validate_staged_learners", "validate_staged_assessments",
                "validate_staged_results"]
 
@@ -26,13 +28,15 @@ def test_validation_matches_reference_sql(spark, request, which, name):
     assert_same_rows(getattr(validation, f"run_{name}")(spark, folder), folder, reference_sql(name))
 
 
-def test_clean_rows_pass_unchanged(spark, odd):
-    from scorebook.sources.tables import read_table
-    staged = read_table(spark, odd, "staged_results")
-    checked = validation.validate_staged_results(staged)
-    faulty = checked.quarantine.select("batch_id", "assessment_name", "learner_code", "score").distinct()
+@pytest.mark.parametrize("table", ["modules", "learners", "assessments", "results"])
+def test_clean_and_quarantined_rows_are_all_staged_rows(spark, odd, tmp_path, table):
+    staged = read_table(spark, odd, f"staged_{table}")
+    checked = getattr(validation, f"validate_staged_{table}")(staged)
+    first = validation.save_quarantine(checked, str(tmp_path))
+    saved = validation.save_quarantine(checked, str(tmp_path))
+    assert first.exceptAll(saved).isEmpty() and saved.exceptAll(checked.quarantine).isEmpty()
+    # A faulty row stands once per reason; each reason counts all equal rows, so the largest count is theirs.
+    values = [c for c in saved.columns if c not in ("reason", "row_count")]
+    faulty = saved.groupBy(*values).agg({"row_count": "max"}).groupBy().sum().first()
     assert checked.clean.columns == staged.columns
-    key = ["batch_id", "assessment_name", "learner_code", "score"]
-    assert checked.clean.join(faulty, key).count() == 0
-    assert checked.clean.count() + staged.join(faulty, [c for c in key], "left_semi").count() \
-        >= staged.count() - staged.where("assessment_name is null or learner_code is null or score is null").count()
+    assert checked.clean.count() + faulty["sum(max(row_count))"] == staged.count()

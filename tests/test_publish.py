@@ -56,3 +56,25 @@ def test_command_line_runs_nightly(spark, tiny, tmp_path, capsys):
                  "--database", "nightly_cli"]) == 0
     printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
     assert set(printed) == set(publish.REPORTS)
+
+
+def test_existing_mart_is_kept_and_readable_by_name(spark, tiny):
+    store = publish.scratch_store(spark, tiny, database=True)
+    first, second = (sorted(publish.provision_mart(store).collect()) for _ in range(2))
+    assert first == second and len(first) == 18
+    for name, table in read_mart(spark, tiny).tables().items():
+        assert spark.table(f"{store.database}.{name}").exceptAll(table).isEmpty()
+        assert {r.row_count for r in first if r.table_name == name} == {table.count()}
+
+
+def test_transcripts_hold_every_result_in_date_order(spark, tiny, tmp_path):
+    mart = read_mart(spark, tiny)
+    publish.export_learner_transcripts(mart, str(tmp_path))
+    documents = publish.export_learner_transcripts(mart, str(tmp_path)).collect()
+    want = duck(tiny).execute("""
+        SELECT learner_id, module_name, assessment_name, assessment_date, score, max_score, passed
+        FROM assessment_results JOIN assessments USING (assessment_id) JOIN learning_modules USING (module_id)
+        JOIN learners USING (learner_id)
+        ORDER BY learner_id, assessment_date, assessment_name, assessment_id, result_id""").fetchall()
+    documents.sort(key=lambda d: d.learner_id)
+    assert [(d.learner_id, *r) for d in documents for r in d.results] == want
