@@ -1,4 +1,4 @@
-"""Find passages that repeat across documents and keep one of each, by compact windows of min-hashes."""
+"""Find passages that repeat across documents and keep one of each, by pairs of min-hashes of their windows."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,53 +22,61 @@ SHINGLE, PASSAGE = 5, 50
 #: Least Jaccard similarity of two passages' shingles.
 SIMILARITY = 0.8
 
-#: Orders of shingles that give min-hashes, and windows that two documents must share to be compared.
-HASHES, ENOUGH = 4, 2
+#: Keys of a window. Each is made of two min-hashes, so that one common phrase alone makes no key.
+KEYS = 4
+
+#: Leading bits of a signature that choose one of a filter's 64-bit words.
+FILTER_BITS = 20
 
 _ROW = ROW_KEY[0]
 
 
-def window_minima(values: np.ndarray, first: np.ndarray, width: int) -> np.ndarray:
-    """Places that hold the least value of some ``width`` neighbours in their row; of a shorter row, none.
+def whole_windows(first: np.ndarray, width: int) -> np.ndarray:
+    """Places where ``width`` neighbours of one row begin."""
+    row = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    return np.flatnonzero(row[width - 1:] == row[:max(len(row) - width + 1, 0)])
 
-    These are the nodes of the row's Cartesian tree whose subtree spans
-    ``width`` places or more: every run of values within that span and over
-    the node has the node's value as its min-hash.
-    """
-    if len(values) < width:
-        return np.zeros(0, dtype=np.int64)
+
+def window_minima(values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """The least of the ``width`` values from each of ``starts`` on."""
     padded = np.concatenate([values, np.full(-len(values) % width, np.iinfo(np.uint64).max, dtype=np.uint64)]).reshape(-1, width)
     ahead = np.minimum.accumulate(padded, axis=1).ravel()
     behind = np.minimum.accumulate(padded[:, ::-1], axis=1)[:, ::-1].ravel()
-    starts = np.arange(len(values) - width + 1)
-    row = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    starts = starts[row[starts] == row[starts + width - 1]]
-    least = np.minimum(behind[starts], ahead[starts + width - 1])
-    if not len(least):
-        return starts
-    new = np.append(True, (least[1:] != least[:-1]) | (row[starts[1:]] != row[starts[:-1]]))
-    starts, least = starts[new], least[new]
-    # Each run of equal minima begins at a window whose least value has just come in on the right or was there already.
-    place = starts + width - 1
-    late = values[place] != least
-    for k in np.flatnonzero(late):
-        place[k] = starts[k] + int(np.argmin(values[starts[k]:starts[k] + width]))
-    return place
-
-
-def _signatures(documents: DataFrame, width: int) -> DataFrame:
-    """One row (signature, document) for each compact window of at least ``width`` shingles."""
+    return np.minimum(behind[starts], ahead[starts + width - 1])
+
+
+def _signature_filter(signatures: DataFrame) -> np.ndarray:
+    """A bit for each signature, of a size that does not grow; signatures may share a bit."""
+    bit = F.expr(f"shiftleft(1L, int(shiftrightunsigned(signature, {64 - 6 - FILTER_BITS}) & 63L))")
+    words = (signatures.groupBy(F.expr(f"shiftrightunsigned(signature, {64 - FILTER_BITS})").alias("word")).agg(F.bit_or(bit).alias("bits"))
+             .toArrow())
+    out = np.zeros(1 << FILTER_BITS, dtype=np.int64)
+    out[np.asarray(words.column("word"))] = np.asarray(words.column("bits"))
+    return out.view(np.uint64)
+
+
+def _signatures(documents: DataFrame, width: int, wanted: Broadcast | None = None) -> DataFrame:
+    """Rows (signature, document) for the keys of all windows of ``width`` shingles; neighbours with equal keys share a row.
+
+    With a filter ``wanted``, signatures without a bit there are left out.
+    """
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in blocks(b, "text")):
             hashes, first = shingle_hashes(words_of(part.column("text"), NOT_SPACE), SHINGLE)
-            keys = np.asarray(part.column(_ROW))
-            owner = np.repeat(np.arange(len(keys)), np.diff(first))
-            for k in range(HASHES):
-                values = mix(hashes, k)
-                at = window_minima(values, first, width)
-                yield pa.RecordBatch.from_arrays([pa.array(mix(values[at], k).view(np.int64)), pa.array(keys[owner[at]])],
-                                                 ["signature", "row"])
+            keys, starts = np.asarray(part.column(_ROW)), whole_windows(first, width)
+            if not len(starts):
+                continue
+            owner = np.repeat(np.arange(len(keys)), np.diff(first))[starts]
+            for k in range(KEYS):
+                one, two = (window_minima(mix(hashes, 2 * k + j), starts, width) for j in range(2))
+                new = np.append(True, (one[1:] != one[:-1]) | (two[1:] != two[:-1]) | (owner[1:] != owner[:-1]))
+                signature, row = mix(one[new] + mix(two[new]), k), keys[owner[new]]
+                if wanted is not None:
+                    bit = (signature >> np.uint64(64 - 6 - FILTER_BITS)) & np.uint64(63)
+                    there = (wanted.value[signature >> np.uint64(64 - FILTER_BITS)] >> bit & np.uint64(1)).astype(bool)
+                    signature, row = signature[there], row[there]
+                yield pa.RecordBatch.from_arrays([pa.array(signature.view(np.int64)), pa.array(row)], ["signature", "row"])
 
     return documents.select(_ROW, "text").mapInArrow(convert, "signature long, row long")
 
@@ -109,16 +118,16 @@ def repeated_spans(mine: pa.Array, other: pa.Array, width: int) -> tuple[np.ndar
 
 
 def _pairs(keyed: DataFrame, width: int) -> DataFrame:
-    """Documents (``row``) that share ``ENOUGH`` windows with an earlier one (``kept_row``).
+    """Documents (``row``) that share a window's key with an earlier one (``kept_row``).
 
     Every document is paired with the earliest one of each signature it has,
-    so a signature of n documents makes n - 1 pairs.
+    so a signature of n documents makes n - 1 pairs. Most signatures are of
+    one document, and a filter spares them the way to the join.
     """
-    windows = _signatures(keyed, width)
-    first = (windows.groupBy("signature").agg(F.min("row").alias("kept_row"), F.max("row").alias("_last"))
-             .where("kept_row < _last").select("signature", "kept_row"))
-    return (windows.join(first, "signature").where("row != kept_row").groupBy("row", "kept_row").count()
-            .where(F.col("count") >= ENOUGH).select("row", "kept_row").checkpoint())
+    first = (_signatures(keyed, width).groupBy("signature").agg(F.min("row").alias("kept_row"), F.max("row").alias("_last"))
+             .where("kept_row < _last").select("signature", "kept_row").checkpoint())
+    windows = _signatures(keyed, width, keyed.sparkSession.sparkContext.broadcast(_signature_filter(first)))
+    return windows.join(first, "signature").where("row != kept_row").select("row", "kept_row").distinct().checkpoint()
 
 
 def _cut(part: pa.RecordBatch, spans: list[tuple[int, int]]) -> pa.RecordBatch | None:

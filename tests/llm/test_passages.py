@@ -10,8 +10,9 @@ def test_window_minima_are_the_minima_of_all_windows():
         first = np.concatenate([[0], np.cumsum(draw.integers(0, 12, draw.integers(1, 6)))])
         values = draw.permutation(int(first[-1])).astype(np.uint64)
         width = int(draw.integers(1, 6))
-        want = {int(s + np.argmin(values[s:s + width])) for a, b in zip(first, first[1:]) for s in range(a, b - width + 1)}
-        assert sorted(passages.window_minima(values, first, width).tolist()) == sorted(want)
+        starts = passages.whole_windows(first, width)
+        assert starts.tolist() == [s for a, b in zip(first, first[1:]) for s in range(a, b - width + 1)]
+        assert passages.window_minima(values, starts, width).tolist() == [values[s:s + width].min() for s in starts]
 
 
 def make(spark, texts):
@@ -30,6 +31,17 @@ def test_a_repeated_passage_stays_in_one_document_only(spark):
     assert result[5] is None and result[6] == ""
 
 
+def test_phrases_in_earlier_documents_do_not_hide_a_repeated_passage(spark):
+    texts = []
+    for p in range(12):
+        passage = [f"p{p}w{k}" for k in range(55)]
+        texts += [" ".join([f"{side}{p}x{k}" for k in range(30)] + passage) for side in ("left", "right")]
+        texts += [" ".join([f"o{p}x{c}x{k}" for k in range(40)] + passage[c % 44:c % 44 + 12] + [f"q{p}x{c}x{k}" for k in range(40)])
+                  for c in range(0, 440, 4)]
+    found = passages.remove_repeats(make(spark, texts), report=True).collect()
+    assert len({r.row for r in found}) == 12
+
+
 def test_odd_documents(spark, odd_documents):
     result = passages.remove_repeats(odd_documents)
     assert result.columns == odd_documents.columns
