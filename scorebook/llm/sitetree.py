@@ -35,20 +35,41 @@ _FURNITURE_WORDS = {
     "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
     "overlay", "popup", "promo", "related", "replies", "search", "share", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar"}
 _MAIN = {"article", "main"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+
+#: First words of classes that tell what an element has beside it, not what it is.
+_BESIDE = {"has", "no", "with", "without"}
+
+
+def _names_furniture(name: str, classes: list[str], ids: list[str], inside: bool) -> bool:
+    """Whether class, id or role mark an element as furniture: by any of their words, inside an article only as a whole."""
+    if inside:
+        return not _FURNITURE_WORDS.isdisjoint(classes if name in _HEADINGS else classes + ids)
+    words = (re.split(r"[^a-z0-9]+", value) for value in classes + ids)
+    return any(w[0] not in _BESIDE and not _FURNITURE_WORDS.isdisjoint(w) for w in words)
 
 
 def text_blocks(html: str) -> list[tuple[str, bool, str]]:
     """Blocks of a page in order: path of elements, whether inside an article, and text with single spaces.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts,
-    styles and comments are left out. Unclosed elements end where HTML ends
-    them.
+    styles and comments are left out, but no element that holds the page's
+    longest article. Unclosed elements end where HTML ends them.
     """
-    out, held, stack, at = [], [], [("", "", False, False)], 0
+    # An element has its name, path, the furniture it is in (by number), whether it is in an article, and its number.
+    found, held, stack, at, count = [], [], [("", "", frozenset(), False, 0)], 0, 0
+    articles: dict[int, list] = {}  # by number: length of text, and numbers of the elements around it
+
+    def hold(text: str) -> None:
+        held.append((stack[-1][2], text))
+        if stack[-1][3]:
+            for element in stack:
+                if element[4] in articles:
+                    articles[element[4]][0] += len(text)
 
     def flush() -> None:
-        if text := " ".join("".join(held).split()):
-            out.append((stack[-1][1], stack[-1][3], text))
+        if held:
+            found.append((stack[-1][1], stack[-1][3], held.copy()))
         held.clear()
 
     def close(index: int) -> None:
@@ -65,8 +86,8 @@ def text_blocks(html: str) -> list[tuple[str, bool, str]]:
         return None
 
     while token := _TOKEN.search(html, at):
-        if not stack[-1][2] and token.start() > at:
-            held.append(unescape(html[at:token.start()]))
+        if token.start() > at:
+            hold(unescape(html[at:token.start()]))
         at, (end, name, rest) = token.end(), token.groups()
         name = (name or "").lower()
         if not name:
@@ -80,7 +101,7 @@ def text_blocks(html: str) -> list[tuple[str, bool, str]]:
             at = close_at.end() if close_at else len(html)
             continue
         if name == "br":
-            held.append(" ")
+            hold(" ")
         if name in _VOID:
             if name == "hr":
                 flush()
@@ -91,22 +112,30 @@ def text_blocks(html: str) -> list[tuple[str, bool, str]]:
             if (k := innermost(*implied)) is not None:
                 close(k)
             flush()
-        names, hidden = set(), False
+        names, classes, ids, hidden = set(), [], [], False
         for attribute in _NAMES.finditer(rest) if rest else ():
             key, value = (attribute[1] or "hidden").lower(), (attribute[2] or "").strip("\"'").lower()
             hidden |= key == "hidden" or key == "aria-hidden" and value == "true" or key == "style" and "display:none" in value.replace(" ", "")
-            names |= {*re.split(r"[^a-z0-9]+", value)} if key in ("class", "id", "role") else set()
-        _, path, dropped, inside = stack[-1]
-        structural = name in _MAIN and not names & {"comment", "comments"} or name in ("html", "body")
-        furniture = hidden or name in _FURNITURE or not structural and bool(names & _FURNITURE_WORDS)
+            if key in ("class", "id", "role"):
+                names |= {*re.split(r"[^a-z0-9]+", value)}
+                (ids if key == "id" else classes).extend(value.split())
+        _, path, within, inside, _ = stack[-1]
+        count += 1
+        comment = bool(names & {"comment", "comments"})
+        structural = name in _MAIN and not comment or name in ("html", "body")
+        furniture = hidden or name in (_FURNITURE - {"aside", "footer"} if inside else _FURNITURE)
+        furniture |= not structural and _names_furniture(name, classes, ids, inside)
         furniture |= not inside and (name == "header" or "header" in names and not structural)
         if name not in _INLINE:
             path = f"{path}/{name}" + "".join(f".{n}" for n in sorted(names - {""}))
-        stack.append((name, path, dropped or furniture, inside or name in _MAIN))
-    if not stack[-1][2]:
-        held.append(unescape(html[at:]))
+        if name in _MAIN and not comment:
+            articles[count] = [0, {e[4] for e in stack}]
+        stack.append((name, path, within | {count} if furniture else within, inside or name in _MAIN, count))
+    hold(unescape(html[at:]))
     flush()
-    return out
+    around = max(articles.values(), key=lambda a: a[0])[1] if articles else set()
+    texts = ((path, inside, " ".join("".join(text for within, text in parts if within <= around).split())) for path, inside, parts in found)
+    return [block for block in texts if block[2]]
 
 
 def unimportant_branches(pages: DataFrame) -> DataFrame:

@@ -12,6 +12,12 @@ def test_article_without_its_surroundings(spark):
     assert found == {1: "A & B\nOne two three\nx < y", 2: "", 3: "", 4: "just < text"}
 
 
+def test_names_do_not_drop_an_article_or_its_sections():
+    page = ("<body><div class='layout has-sidebar'><div class=sidebar>Links</div><form id=search-form><article><h2 id='related-work'>Related work</h2>"
+            "<section id='search-methods'><p>We search.</p></section><h2 id=search>Search</h2><div class='wide ads'>Buy</div></article></form></div></body>")
+    assert [text for _, _, text in sitetree.text_blocks(page)] == ["Related work", "We search.", "Search"]
+
+
 def test_branches_that_a_site_repeats_go(spark):
     rows = [(k, f"http://site.org/{k}", f"<body><div class=claim>Best site</div><div class=body><p>Story number {k}</p></div></body>") for k in range(8)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
