@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -138,37 +139,52 @@ def text_blocks(html: str) -> list[tuple[str, bool, str]]:
     return [block for block in texts if block[2]]
 
 
+def _digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "big", signed=True)
+
+
 def unimportant_branches(pages: DataFrame) -> DataFrame:
     """Branches of each host's merged tree that say the same on most pages: ``host``, ``branches``.
 
     The pages' trees are merged by path; a branch's importance is the entropy
     of its texts over the host's pages, from 0 (always the same) to 1 (always
-    another). Branches inside an article are not judged: an article that
-    stands on several pages is still one.
+    another). A single text that stands in one place on more than half of the
+    pages is a branch of its own, written as path, space and digest. Pages
+    with the same article, or the same text if they have none, count as one:
+    an article that stands on several pages is still one.
     """
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in blocks(b, "html")):
-            rows = [(host, path, text) for host, html in zip(part.column("host").to_pylist(), part.column("html").to_pylist())
-                    for path, inside, text in text_blocks(html or "") if not inside]
-            yield pa.RecordBatch.from_pylist([dict(zip(("host", "path", "text"), r)) for r in rows],
-                                             pa.schema([(n, pa.string()) for n in ("host", "path", "text")]))
-
-    seen = (pages.select("host", "html").mapInArrow(convert, "host string, path string, text string")
-            .groupBy("host", "path", F.xxhash64("text").alias("content")).agg(F.count("*").alias("n")))
+            rows = []
+            for host, html in zip(part.column("host").to_pylist(), part.column("html").to_pylist()):
+                if found := text_blocks(html or ""):
+                    page = _digest("\n".join([text for _, inside, text in found if inside] or [text for _, _, text in found]))
+                    rows += {(host, path, _digest(text), page) for path, _, text in found} | {(host, "", page, page)}
+            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], f.type) for k, f in enumerate(kinds)], schema=kinds)
+
+    kinds = pa.schema([("host", pa.string()), ("path", pa.string()), ("content", pa.int64()), ("page", pa.int64())])
+    seen = (pages.select("host", "html").mapInArrow(convert, "host string, path string, content long, page long")
+            .groupBy("host", "path", "content").agg(F.count_distinct("page").alias("n")))
     entropy = F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")
-    branches = seen.groupBy("host", "path").agg(F.sum("n").alias("pages"), (entropy / F.log(F.sum("n"))).alias("importance"))
-    return (branches.where((F.col("pages") >= PAGES) & (F.col("importance") < IMPORTANCE))
-            .groupBy("host").agg(F.collect_set("path").alias("branches")))
+    often = F.collect_list(F.when(F.col("n") >= PAGES, F.struct("n", "content")))
+    branches = seen.groupBy("host", "path").agg(F.sum("n").alias("pages"),
+                                                (entropy / F.log(F.greatest(F.sum("n"), F.lit(2)))).alias("importance"), often.alias("often"))
+    total = branches.where("path = ''").select("host", F.col("pages").alias("total"))
+    same = (F.col("pages") >= PAGES) & (F.col("importance") < IMPORTANCE)
+    texts = F.transform(F.filter("often", lambda x: x["n"] * 2 > F.col("total")), lambda x: F.concat_ws(" ", "path", x["content"].cast("string")))
+    return (branches.where(f"path != '' and (pages >= {PAGES})").where(same | (F.size("often") > 0)).join(total, "host")
+            .select("host", F.explode(F.when(same, F.array("path")).otherwise(texts)).alias("branch"))
+            .groupBy("host").agg(F.collect_set("branch").alias("branches")))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """Replace ``html`` by ``text``, the page's main text; other columns stay.
 
-    A page with an article is that article; of another page all blocks stay
-    that its host's tree does not find unimportant. Blocks come in page order
-    on lines of their own. A null or empty html, or one without text, gives an
-    empty text.
+    All blocks stay that neither their elements' names mark as furniture nor
+    the host's tree finds unimportant, inside an article or not. Blocks come
+    in page order on lines of their own. A null or empty html, or one without
+    text, gives an empty text.
     """
     placed = with_host(pages).drop("path")
     branches = unimportant_branches(placed).withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
@@ -180,9 +196,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
         for part in (p for b in batches for p in blocks(b, "html")):
             texts = []
             for html, branches in zip(part.column("html").to_pylist(), part.column("branches").to_pylist()):
-                found = text_blocks(html or "")
-                article = [text for _, inside, text in found if inside]
-                texts.append("\n".join(article or [text for path, _, text in found if path not in (branches or ())]))
+                found, known = text_blocks(html or ""), set(branches or ())
+                texts.append("\n".join(text for path, _, text in found
+                                       if not known or path not in known and f"{path} {_digest(text)}" not in known))
             rest = part.drop_columns(["html", "branches"])
             yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(texts, pa.string())], schema.names)
 

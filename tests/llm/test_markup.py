@@ -25,6 +25,15 @@ def test_branches_that_a_site_repeats_go(spark):
     assert sitetree.extract_text(pages.where(F.lit(False))).count() == 0
 
 
+def test_the_site_tree_judges_inside_and_beside_articles(spark):
+    page = ("<body><div class=claim>Best site</div><div class=text><p>Story {0}</p></div>"
+            "<article><p>Teaser {0}</p><p>Read us daily</p><p>More {0}</p></article></body>")
+    rows = [(k, f"http://site.org/{k}", page.format(k)) for k in range(8)]
+    rows += [(10 + k, f"http://copies.org/{k}", "<article><h1>One</h1><p>article on all pages</p></article>") for k in range(8)]
+    found = {r.page_id: r.text for r in sitetree.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {k: f"Story {k}\nTeaser {k}\nMore {k}" for k in range(8)} | {10 + k: "One\narticle on all pages" for k in range(8)}
+
+
 def test_roles_are_recovered_where_markers_are_missing(spark):
     """The chats are made up for this test."""
     chats, states = [], []
