@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +19,7 @@ IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR
 CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
 NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 
-#: Licence identifiers with their full texts and with notices that stand for them.
+#: Licence identifiers with short full texts and with notices that stand for them; longer texts are in ``licence_texts``.
 KNOWN = (
     ("MIT", f"""MIT License
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the
@@ -41,6 +45,18 @@ above copyright notice and this permission notice appear in all copies.
     ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
 )
 
+#: Titles that short licences go by.
+TITLES = {
+    "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)", "Expat License"),
+    "ISC": ("ISC License", "The ISC License", "ISC License (ISC)", "The ISC License (ISC)"),
+    "0BSD": ("BSD Zero Clause License", "Zero-Clause BSD", "BSD Zero Clause License (0BSD)"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "The BSD 2-Clause License", "Simplified BSD License", "BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "The BSD 3-Clause License", "New BSD License", "BSD License"),
+}
+
+#: Lines that name a holder of rights. A sentence's line may begin with "copyright" too, in small letters or capitals.
+_HOLDERS = r"(?m)^[^\p{L}\p{N}\n]*(Copyright\b|(?i:copyright\s*(\(c\)|©|\d)|\(c\)[^\n]*\d{4}|all rights reserved\W*$)|©)[^\n]*$"
+
 #: Spellings that count as the same word.
 SPELLINGS = (("licence", "license"), ("licenced", "licensed"), ("sublicence", "sublicense"), ("sub license", "sublicense"),
              ("non infringement", "noninfringement"), ("non commercial", "noncommercial"), ("merchantibility", "merchantability"),
@@ -50,17 +66,31 @@ SPELLINGS = (("licence", "license"), ("licenced", "licensed"), ("sublicence", "s
 
 def canonical(text: Column) -> Column:
     """Text without case, punctuation, copyright lines and differences of spelling; null: empty."""
-    value = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"(?m)^\W*(copyright\b|\(c\)|©)[^\n]*$", " ")
+    value = F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), _HOLDERS, " "))
     value = F.concat(F.lit(" "), F.regexp_replace(value, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for other, usual in SPELLINGS:
         value = F.replace(value, F.lit(f" {other} "), F.lit(f" {usual} "))
     return F.trim(value)
 
 
+def _forms(name: str, text: str) -> Iterator[str]:
+    """A full text as it is passed on: with each of its titles or none, with or without list numbers and what follows its terms."""
+    head, _, body = text.strip().partition("\n" if name in ("MIT", "ISC") else "\n\n")
+    if name == "0BSD":
+        head, body = "", text
+    for terms in {body, re.split(r"(?<=END OF TERMS AND CONDITIONS)", body)[0]}:
+        for listed in {terms, re.sub(r"(?m)^\s*\d\.\s", "", terms)}:
+            yield from (f"{title}\n\n{listed}" for title in {head, "", *TITLES.get(name, ())})
+
+
 def licence_digests(spark: SparkSession) -> DataFrame:
-    """The digest of each known licence text: ``digest``, ``license``, at most one row for each entry of KNOWN."""
-    known = spark.createDataFrame(KNOWN, "license string, text string")
-    return known.select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "license").dropDuplicates(["digest"])
+    """The digest of each form of the known licence texts and notices: ``digest``, ``license``."""
+    known = [(name, form) for name, text in KNOWN for form in (_forms(name, text) if "\n" in text else [text])]
+    for file in sorted((f for f in files("scorebook.llm").joinpath("licence_texts").iterdir() if f.name.endswith(".txt")), key=lambda f: f.name):
+        name = file.name.removesuffix(".txt").partition("_")[0]
+        known += [(name, form) for form in _forms(name, file.read_text(encoding="utf-8"))]
+    return (spark.createDataFrame(known, "license string, text string")
+            .select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "license").dropDuplicates(["digest"]))
 
 
 def find_licences(documents: DataFrame, known: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
 import hashlib
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -51,3 +52,16 @@ def test_licences_survive_case_punctuation_and_spelling(spark, odd_documents):
     found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string"), known).collect()
     assert sorted((r.doc_id, r.license, r.scope, r.line) for r in found) == [(1, "MIT", "text", None), (2, "MIT", "notice", 1)]
     assert licences.find_licences(odd_documents, known).count() == 0
+
+
+def test_full_texts_are_known_with_and_without_title(spark):
+    folder = Path(licences.__file__).parent / "licence_texts"
+    texts = {f.stem: f.read_text() for f in folder.iterdir()}
+    mit = licences.KNOWN[0][1].partition("\n")[2]
+    rewrapped = "\n\n".join(" ".join(part.split()) for part in texts["Apache-2.0"].split("\n\n"))
+    rows = [(name.partition("_")[0], text) for name, text in texts.items()]
+    rows += [("MIT", mit), ("MIT", f"The MIT License (MIT)\n\nCopyright (c) 2020 Somebody\n\n{mit}"), ("Apache-2.0", rewrapped),
+             ("GPL-3.0", texts["GPL-3.0"].partition("END OF TERMS AND CONDITIONS")[0] + "END OF TERMS AND CONDITIONS"),
+             ("BSD-3-Clause", texts["BSD-3-Clause"].partition("\n\n")[2])]
+    found = licences.find_licences(spark.createDataFrame(rows, "want string, text string"), licences.licence_digests(spark)).where("scope = 'text'")
+    assert sorted((r.want, r.license) for r in found.collect()) == sorted((want, want) for want, _ in rows)
