@@ -41,23 +41,32 @@ def new_rows(staged: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame
     return staged.join(target.select(*keys), keys, "left_anti")
 
 
-def resolve_results(staged: DataFrame, assessments: DataFrame, learners: DataFrame) -> Resolved:
-    """Staged results to (assessment_id, learner_id) with the assessment's pass mark.
+def match_results(staged: DataFrame, assessments: DataFrame, learners: DataFrame) -> DataFrame:
+    """Staged results with every (assessment_id, learner_id) they match and the assessment's pass mark, in one pass.
 
     A row joins every assessment of its name (names are not unique, so one
     staged row can fan out) and the learner of its code; exact text matches,
-    so nulls and case or space variants match nothing. Rows missing either
-    side are returned in ``dropped``.
+    so nulls and case or space variants match nothing. ``_resolved`` is false
+    where either side is missing, and ``_counted`` is true for one of the rows
+    that each staged row became.
     """
-    a = assessments.select("assessment_name", "assessment_id", "pass_score")
-    names = assessments.select("assessment_name").distinct().withColumn("_has_assessment", F.lit(True))
-    codes = learners.select("learner_code").distinct().withColumn("_has_learner", F.lit(True))
-    l = learners.select("learner_code", "learner_id")
-    rows = staged.join(a, "assessment_name").join(l, "learner_code")
-    dropped = (staged.join(names, "assessment_name", "left").join(codes, "learner_code", "left")
-               .where(F.col("_has_assessment").isNull() | F.col("_has_learner").isNull())
-               .select(*staged.columns))
-    return Resolved(rows, dropped)
+    def lookup(parent: DataFrame, key: str, number: str, first: str, *others: str) -> DataFrame:
+        order = Window.partitionBy(key).orderBy(number)
+        return parent.select(key, number, *others, (F.row_number().over(order) == 1).alias(first))
+
+    matched = (staged.join(lookup(assessments, "assessment_name", "assessment_id", "_first_name", "pass_score"), "assessment_name", "left")
+               .join(lookup(learners, "learner_code", "learner_id", "_first_code"), "learner_code", "left"))
+    first = [F.coalesce(c, F.lit(True)) for c in ("_first_name", "_first_code")]
+    return matched.withColumns({
+        "_resolved": F.col("assessment_id").isNotNull() & F.col("learner_id").isNotNull(),
+        "_counted": first[0] & first[1]}).drop("_first_name", "_first_code")
+
+
+def resolve_results(staged: DataFrame, assessments: DataFrame, learners: DataFrame) -> Resolved:
+    """Staged results to (assessment_id, learner_id) as :func:`match_results` does, and the rows that match nothing."""
+    matched = match_results(staged, assessments, learners)
+    rows = matched.where("_resolved").select(*staged.columns, "assessment_id", "pass_score", "learner_id")
+    return Resolved(rows, matched.where("not _resolved and _counted").select(*staged.columns))
 
 
 def assign_dense_ids(df: DataFrame, id_column: str, order_by: list[str], start_after: int = 0) -> DataFrame:

@@ -49,20 +49,28 @@ def _any_null(key: list[str]) -> Column:
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in key])
 
 
+def mark_stored(rows: DataFrame, key: list[str], stored_keys: DataFrame) -> DataFrame:
+    """Tell by ``_orig`` which rows have a stored key; a null key equals none. The stored side may repeat keys."""
+    marks = stored_keys.select(*key).where(~_any_null(key)).distinct().withColumn("_orig", F.lit(True))
+    return rows.join(marks, key, "left").withColumn("_orig", F.coalesce(F.col("_orig"), F.lit(False)))
+
+
 def replay_batches(rows: DataFrame, key: list[str], stored_keys: DataFrame, batches: list[int],
                    repeat_is_bad: bool, bad: str = "_row_bad", batch: str = "batch_id") -> Replay:
     """Decide acceptance of ``batches`` for ``rows`` carrying ``key``, ``batch`` and a ``bad`` flag.
 
-    ``stored_keys`` holds the keys stored before the run. A row with a null
-    key never equals a stored key, so it is always new.
+    ``stored_keys`` holds the keys stored before the run.
     """
-    marks = stored_keys.select(*key).where(~_any_null(key)).distinct().withColumn("_orig", F.lit(True))
-    # Resolved rows tagged with "stored before the run" feed both the rounds and the
-    # final annotation; keep them (spilling to disk if needed) instead of resolving twice.
-    tagged = (rows.join(marks, key, "left")
-              .withColumn("_orig", F.coalesce(F.col("_orig"), F.lit(False)))
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    candidates = tagged.where(~F.col("_orig"))
+    # Marked rows feed both the rounds and the final annotation; keep them
+    # (spilling to disk if needed) instead of resolving twice.
+    marked = mark_stored(rows, key, stored_keys).persist(StorageLevel.MEMORY_AND_DISK)
+    return replay_marked(marked, key, batches, repeat_is_bad, bad, batch)
+
+
+def replay_marked(marked: DataFrame, key: list[str], batches: list[int], repeat_is_bad: bool, bad: str = "_row_bad",
+                  batch: str = "batch_id") -> Replay:
+    """:func:`replay_batches` for rows that :func:`mark_stored` has marked and the caller keeps."""
+    candidates = marked.where(~F.col("_orig"))
     groups = (candidates.groupBy(*key, batch)
               .agg(F.count(F.lit(1)).alias("_n"), F.max(F.col(bad).cast("int")).alias("_bad")))
     faulty = (F.col("_bad") == 1)
@@ -76,13 +84,14 @@ def replay_batches(rows: DataFrame, key: list[str], stored_keys: DataFrame, batc
     key_faulty = F.max(F.col("_faulty").cast("int")).over(Window.partitionBy(*key))
     pinned = (groups.withColumn("_key_faulty", key_faulty).where(F.col("_key_faulty") == 1)
               .withColumn("_null_key", null_key).cache())
-    forced = {r[0] for r in pinned.where(F.col("_null_key") & F.col("_faulty"))
-              .select(batch).distinct().collect()}
+    suspects = pinned.where("_faulty").select(batch, "_null_key").distinct().collect()
+    forced = {r[0] for r in suspects if r[1]}
     contested = pinned.where(~F.col("_null_key"))
 
     rejected = set(forced)
     rounds = 0
-    for rounds in range(1, len(batches) + 2):
+    # Only a batch with a faulty group of its own can be rejected.
+    for rounds in range(1, len(batches) + 2) if len(suspects) > len(forced) else ():
         accepted = [b for b in batches if b not in rejected]
         first = F.min(F.when(F.col(batch).isin(accepted), F.col(batch))).over(Window.partitionBy(*key))
         hit = (contested.withColumn("_first", first)
@@ -97,10 +106,10 @@ def replay_batches(rows: DataFrame, key: list[str], stored_keys: DataFrame, batc
     accepted = [b for b in batches if b not in rejected]
     in_accepted = F.col(batch).isin(accepted)
     first = F.min(F.when(in_accepted & ~F.col("_orig"), F.col(batch))).over(Window.partitionBy(*key))
-    annotated = tagged.withColumn("_first", F.when(~null_key, first))
+    annotated = marked.withColumn("_first", F.when(~null_key, first))
     known = F.col("_orig") | (F.col("_first").isNotNull() & (F.col(batch) > F.col("_first")))
     annotated = (annotated
                  .withColumn("_status", F.when(known, F.lit("known")).otherwise(F.lit("new")))
                  .withColumn("_inserted", (F.col("_status") == "new") & in_accepted)
                  .drop("_first"))
-    return Replay(annotated, accepted, sorted(rejected), rounds, tagged)
+    return Replay(annotated, accepted, sorted(rejected), rounds, marked)

@@ -281,8 +281,8 @@ def stale_late_rows(staged: Staged, load_runs: DataFrame) -> DataFrame:
     """Staged rows that arrived after a past refresh had applied their batch, exact repeats kept.
 
     A batch was applied by the first refresh at or after its earliest row. That
-    refresh is looked up on one row for each batch and refresh, not on the
-    staged rows.
+    refresh is looked up on one row for each batch and for each table and
+    refresh, not on the staged rows.
     """
     columns = {"module_code": "string", "learner_code": "string", "assessment_name": "string", "score": "decimal(7,3)"}
     rows = union_all([
@@ -291,11 +291,12 @@ def stale_late_rows(staged: Staged, load_runs: DataFrame) -> DataFrame:
                   "received_at")
         for name, df in staged.tables().items()])
     first = rows.groupBy("staged_table", "batch_id").agg(F.min("received_at").alias("_at"))
-    runs = load_runs.select(F.col("started_at").alias("_at"), F.col("started_at").alias("_run"))
-    following = Window.orderBy("_at").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    names = F.explode(F.array(*[F.lit(name) for name in staged.tables()]))
+    runs = load_runs.select(names.alias("staged_table"), F.col("started_at").alias("_at"), F.col("started_at").alias("_run"))
+    following = Window.partitionBy("staged_table").orderBy("_at").rangeBetween(Window.currentRow, Window.unboundedFollowing)
     applied = (first.where(F.col("_at").isNotNull()).unionByName(runs, allowMissingColumns=True)
                .withColumn("applied_at", F.min("_run").over(following))
-               .where("staged_table is not null and applied_at is not null")
+               .where("_run is null and applied_at is not null")
                .select(F.col("staged_table").alias("_table"), F.col("batch_id").alias("_batch"), "applied_at"))
     same_batch = (F.col("staged_table") == F.col("_table")) & F.col("batch_id").eqNullSafe(F.col("_batch"))
     return (rows.join(applied, same_batch & (F.col("received_at") > F.col("applied_at")))

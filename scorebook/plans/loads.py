@@ -3,12 +3,13 @@
 Each load resolves business keys against the tables as they stand, decides
 which batches a sequential, first-write-wins replay in ``batch_id`` order
 accepts (:mod:`scorebook.operators.replay`), numbers the inserted rows
-densely after the table's largest id, and then writes in three steps: the
-plan (rows and batch outcomes), the append, the ledger entry. Batches in the
-ledger are never applied again, so a re-run inserts nothing; a plan without a
-ledger entry is finished by the next run.
+densely after the table's largest id, and writes rows, batch outcomes and
+unresolved rows to folders of their own. One commit then adds them all to the
+mart, so a load that stopped before it changed nothing. Batches in the ledger
+are never applied again, and a re-run inserts nothing.
 
-Loads of one store must run one at a time (one writer per table).
+One run writes to a store at a time: a second one waits, or stops before it
+changes anything.
 """
 
 from __future__ import annotations
@@ -17,17 +18,18 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scorebook.functions.measures import pass_flag
 from scorebook.functions.rules import iso_date, to_decimal_5_2, too_long
 from scorebook.operators.integrity import any_of
-from scorebook.operators.keys import assign_dense_ids, resolve_results
-from scorebook.operators.replay import replay_batches
+from scorebook.operators.keys import assign_dense_ids, match_results
+from scorebook.operators.replay import mark_stored, replay_marked
 from scorebook.sources.specs import MART_SPECS
 from scorebook.session import scratch_root
-from scorebook.sources.store import MartStore, new_run_id
+from scorebook.sources.store import LEDGER_SCHEMA, MartStore, new_run_id
 from scorebook.sources.tables import Staged, read_staged, read_table
 
 
@@ -36,19 +38,36 @@ class LoadInput:
     """Staged rows prepared for one mart table.
 
     ``rows`` carry the key, ``batch_id``, the row-level fault flag ``_row_bad``
-    and the mart values; ``unresolved`` are staged rows dropped because a
-    parent key matched nothing.
+    and the mart values. Those with ``_resolved`` false matched no parent; of
+    the rows that one staged row fans out to, one has ``_counted``. With
+    ``has_parents`` the row as staged is in ``_staged``.
     """
 
     table: str
-    staged: DataFrame
     rows: DataFrame
-    unresolved: DataFrame | None
     key: list[str]
     values: list[str]
     repeat_is_bad: bool
+    has_parents: bool = False
     stored_key: Column | None = None
 
+    def unresolved(self, rows: DataFrame | None = None) -> DataFrame | None:
+        """Staged rows that matched no parent, as staged."""
+        if not self.has_parents:
+            return None
+        return (rows or self.rows).where("not _resolved and _counted").select("_staged.*")
+
+
+@dataclass
+class LoadPlan:
+    """What a load decided and wrote, before it counts: folders by table, and the largest id given."""
+
+    table: str
+    run_id: str
+    folders: dict[str, str]
+    top_id: int
+    rejected: list[int]
+
 
 @dataclass
 class LoadOutcome:
@@ -62,12 +81,15 @@ class LoadOutcome:
     run_id: str = ""
 
 
+def _without_parents() -> list[Column]:
+    return [F.lit(True).alias("_resolved"), F.lit(True).alias("_counted")]
+
+
 def modules_input(staged: DataFrame) -> LoadInput:
     bad = any_of([F.col(c).isNull() for c in ("module_code", "module_name", "topic_area")]
                  + [too_long("module_code", 20), too_long("module_name", 100), too_long("topic_area", 100)])
-    rows = staged.select("module_code", "module_name", "topic_area", "batch_id", "_retried", bad.alias("_row_bad"))
-    return LoadInput("learning_modules", staged, rows, None, ["module_code"],
-                     ["module_code", "module_name", "topic_area"], True)
+    rows = staged.select("module_code", "module_name", "topic_area", "batch_id", "received_at", "_retried", bad.alias("_row_bad"), *_without_parents())
+    return LoadInput("learning_modules", rows, ["module_code"], ["module_code", "module_name", "topic_area"], True)
 
 
 def normalised_code(c: str) -> Column:
@@ -78,136 +100,113 @@ def normalised_code(c: str) -> Column:
 def learners_input(staged: DataFrame, ignore_case: bool = False) -> LoadInput:
     bad = any_of([F.col("learner_code").isNull(), F.col("learner_name").isNull(),
                   too_long("learner_code", 20), too_long("learner_name", 100)])
-    rows = staged.select("learner_code", "learner_name", "batch_id", "_retried", bad.alias("_row_bad"))
+    rows = staged.select("learner_code", "learner_name", "batch_id", "received_at", "_retried", bad.alias("_row_bad"), *_without_parents())
     if ignore_case:
         rows = rows.withColumn("_code_key", normalised_code("learner_code"))
-        return LoadInput("learners", staged, rows, None, ["_code_key"], ["learner_code", "learner_name"], True,
+        return LoadInput("learners", rows, ["_code_key"], ["learner_code", "learner_name"], True,
                          stored_key=normalised_code("learner_code").alias("_code_key"))
-    return LoadInput("learners", staged, rows, None, ["learner_code"], ["learner_code", "learner_name"], True)
+    return LoadInput("learners", rows, ["learner_code"], ["learner_code", "learner_name"], True)
+
+
+def _as_staged(staged: DataFrame) -> Column:
+    """The row as delivered, to judge it again if it matches no parent yet."""
+    return F.struct(*[c for c in staged.columns if c != "_retried"]).alias("_staged")
 
 
 def assessments_input(staged: DataFrame, modules: DataFrame) -> LoadInput:
-    codes = modules.select("module_code", "module_id")
-    resolved = staged.join(codes, "module_code")
-    unresolved = staged.join(modules.select("module_code"), "module_code", "left_anti")
+    """Staged assessments with their module; module codes are unique."""
     bad = any_of([F.col("assessment_name").isNull(), too_long("assessment_name", 100),
                   iso_date("assessment_date").isNull(),
                   to_decimal_5_2("max_score").isNull(), to_decimal_5_2("pass_score").isNull()])
-    rows = resolved.select(
+    first = F.row_number().over(Window.partitionBy("module_code").orderBy("module_id")) == 1
+    rows = staged.join(modules.select("module_code", "module_id", first.alias("_first")), "module_code", "left").select(
         "module_id", "assessment_name",
         iso_date("assessment_date").alias("assessment_date"),
         to_decimal_5_2("max_score").alias("max_score"),
         to_decimal_5_2("pass_score").alias("pass_score"),
-        "batch_id", "_retried", bad.alias("_row_bad"))
-    return LoadInput("assessments", staged, rows, unresolved, ["assessment_name"],
-                     ["module_id", "assessment_name", "assessment_date", "max_score", "pass_score"], False)
+        "batch_id", "received_at", "_retried", bad.alias("_row_bad"), F.col("module_id").isNotNull().alias("_resolved"),
+        F.coalesce("_first", F.lit(True)).alias("_counted"), _as_staged(staged))
+    return LoadInput("assessments", rows, ["assessment_name"],
+                     ["module_id", "assessment_name", "assessment_date", "max_score", "pass_score"], False, has_parents=True)
 
 
 def results_input(staged: DataFrame, assessments: DataFrame, learners: DataFrame) -> LoadInput:
-    resolved = resolve_results(staged, assessments, learners)
     bad = F.col("score").isNull() | to_decimal_5_2("score").isNull()
-    rows = resolved.rows.select(
+    rows = match_results(staged, assessments, learners).select(
         "assessment_id", "learner_id",
         to_decimal_5_2("score").alias("_stored_score"),
         pass_flag("score", "pass_score").alias("passed"),
-        "batch_id", "_retried", bad.alias("_row_bad")).withColumnRenamed("_stored_score", "score")
-    return LoadInput("assessment_results", staged, rows, resolved.dropped, ["assessment_id", "learner_id"],
-                     ["assessment_id", "learner_id", "score", "passed"], True)
-
+        "batch_id", "received_at", "_retried", bad.alias("_row_bad"), "_resolved", "_counted",
+        _as_staged(staged)).withColumnRenamed("_stored_score", "score")
+    return LoadInput("assessment_results", rows, ["assessment_id", "learner_id"],
+                     ["assessment_id", "learner_id", "score", "passed"], True, has_parents=True)
 
-def _per_batch(df: DataFrame | None, name: str) -> DataFrame | None:
-    if df is None:
-        return None
-    return df.groupBy("batch_id").agg(F.count(F.lit(1)).alias(name))
 
-
-def plan_load(store: MartStore, item: LoadInput, run_id: str) -> tuple[DataFrame, DataFrame, list[int]]:
-    """Decide a load over the rows of ``item`` and write its plan."""
+def plan_load(store: MartStore, item: LoadInput, run_id: str) -> LoadPlan:
+    """Decide a load over the rows of ``item`` and write what it would add; nothing counts yet."""
     spec = MART_SPECS[item.table]
-    rows, unresolved = item.rows, item.unresolved
-    # One small action: the batches with their row counts and last arrivals (one row per delivery).
-    counts = item.staged.groupBy("batch_id").agg(F.count(F.lit(1)), F.max("received_at")).collect()
-    per_batch = {r[0]: r[1:] for r in counts if r[0] is not None}
-    batches = sorted(per_batch)
-
     target = store.table(item.table)
     stored_keys = target.select(item.stored_key) if item.stored_key is not None else target.select(*item.key)
-    replay = replay_batches(rows, item.key, stored_keys, batches, item.repeat_is_bad)
-    # The annotated rows feed both the inserted rows and the batch outcomes; keep them
-    # (spilling to disk if needed) rather than joining the staged rows to the target twice.
-    annotated = replay.rows.persist(StorageLevel.MEMORY_AND_DISK)
-
-    inserted = annotated.where("_inserted").select(*item.values, "batch_id")
-    numbered = assign_dense_ids(inserted, spec.id_column, ["batch_id", *item.values],
-                                store.id_high_water(item.table))
-    plan_rows = numbered.select(spec.id_column, *item.values, "batch_id")
+    # Parents are resolved and stored keys looked up once; all that follows reads these rows
+    # (spilling to disk if needed).
+    marked = mark_stored(item.rows, item.key, stored_keys).persist(StorageLevel.MEMORY_AND_DISK)
+    # The batches with their row counts and last arrivals: one row per delivery.
+    missing = F.count_if(F.col("_counted") & ~F.col("_resolved"))
+    counts = marked.groupBy("batch_id").agg(F.count_if("_counted"), F.max("received_at"), missing).collect()
+    per_batch = {r[0]: r[1:] for r in counts if r[0] is not None}
+    batches = sorted(per_batch)
+    replay = replay_marked(marked.where("_resolved"), item.key, batches, item.repeat_is_bad)
 
-    dispositions = (annotated.groupBy("batch_id")
+    inserted = replay.rows.where("_inserted").select(*item.values, "batch_id")
+    start = store.id_high_water(item.table)
+    numbered = assign_dense_ids(inserted, spec.id_column, ["batch_id", *item.values], start)
+    dispositions = (replay.rows.groupBy("batch_id")
                     .agg(F.count_if(F.col("_status") == "known").alias("known_rows"),
                          F.count_if(F.col("_status") == "new").alias("new_rows"),
                          F.count_if("_inserted").alias("inserted_rows"),
                          F.count_if(F.col("_inserted") & F.col("_retried")).alias("retried_rows")))
-    outcome = store.spark.createDataFrame([(b, *per_batch[b]) for b in batches],
-                                          "batch_id bigint, staged_rows bigint, seen_until timestamp")
-    resolved_unres = _per_batch(unresolved, "unresolved_rows")
-    if resolved_unres is not None:
-        outcome = outcome.join(resolved_unres, "batch_id", "left")
-    else:
-        outcome = outcome.withColumn("unresolved_rows", F.lit(0).cast("bigint"))
-    outcome = (outcome.join(dispositions, "batch_id", "left")
-               .where(F.col("batch_id").isNotNull())
-               .select(F.lit(item.table).alias("table_name"), "batch_id",
-                       F.col("batch_id").isin(replay.accepted).alias("accepted"),
-                       "staged_rows",
-                       *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                         for c in ("unresolved_rows", "known_rows", "new_rows", "inserted_rows", "retried_rows")],
-                       "seen_until", F.lit(run_id).alias("run_id")))
-    kept = unresolved.drop("_retried").where(F.col("batch_id").isin(replay.accepted)) if unresolved is not None else None
-    planned_rows, planned_batches = store.write_plan(item.table, run_id, plan_rows, outcome, kept)
-    annotated.unpersist()
-    replay.release()
-    return planned_rows, planned_batches, replay.rejected
-
-
-def apply_plan(store: MartStore, table: str, rows: DataFrame, batches: DataFrame, resumed: bool = False) -> None:
-    """Append the plan's rows, then record its batches.
-
-    A resumed plan may have been partly appended before the run stopped, so
-    only its rows whose id is not in the table yet are appended; a fresh plan
-    is appended whole without scanning the table.
-    """
-    if resumed:
-        id_column = MART_SPECS[table].id_column
-        rows = rows.join(store.table(table).select(id_column), id_column, "left_anti")
-    store.append(table, rows)
-    store.record(batches)
-
-
-def finish_pending(store: MartStore, table: str) -> int:
-    """Complete plans of ``table`` that were written but never recorded; returns how many."""
-    pending = store.pending_plans(table)
-    for run_id in pending:
-        rows, batches = store.read_plan(table, run_id)
-        apply_plan(store, table, rows, batches, resumed=True)
-    return len(pending)
+    accepted = set(replay.accepted)
+    outcome = store.spark.createDataFrame(
+        [(item.table, b, b in accepted, *per_batch[b], run_id) for b in batches],
+        "table_name string, batch_id bigint, accepted boolean, staged_rows bigint, seen_until timestamp, unresolved_rows bigint, run_id string")
+    outcome = outcome.join(dispositions, "batch_id", "left").na.fill(0, ["known_rows", "new_rows", "inserted_rows", "retried_rows"])
+
+    folders = {"load_log": store.write("load_log", outcome.select(*LEDGER_SCHEMA.names).coalesce(1), run_id)}
+    added = store.spark.read.schema(LEDGER_SCHEMA).parquet(folders["load_log"]).agg(F.sum("inserted_rows")).first()[0] or 0
+    if added:
+        folders[item.table] = store.write(item.table, numbered.select(spec.id_column, *item.values, "batch_id"), run_id)
+    if item.has_parents:
+        left = item.unresolved(marked).where(F.col("batch_id").isin(replay.accepted))
+        folders[f"unresolved_{item.table}"] = store.write(f"unresolved_{item.table}", left, run_id)
+    marked.unpersist()
+    return LoadPlan(item.table, run_id, folders, start + added, replay.rejected)
+
+
+def apply_plan(store: MartStore, plan: LoadPlan) -> None:
+    """Make all that the plan wrote part of the mart, in one step."""
+    waiting = f"unresolved_{plan.table}"
+    add = {name: folder for name, folder in plan.folders.items() if name != waiting}
+    store.commit(add, {waiting: [plan.folders[waiting]]} if waiting in plan.folders else None, {plan.table: plan.top_id})
 
 
 def run_load(store: MartStore, table: str, staged: DataFrame, prepare: Callable[[DataFrame], LoadInput]) -> LoadOutcome:
-    """Finish any interrupted plan of the table, then load the rows that are due.
+    """Load the rows that are due.
 
     Without a new row, and without an unresolved row that now has its parents,
     nothing is written.
     """
-    finish_pending(store, table)
-    due = store.due_rows(table, staged)
-    item, run_id = prepare(due), new_run_id()
-    if due.where(~F.col("_retried")).isEmpty() and item.rows.isEmpty():
-        spec = MART_SPECS[table]
-        nothing = store.table(table).limit(0).select(spec.id_column, *item.values, F.lit(0).cast("bigint").alias("batch_id"))
-        return LoadOutcome(table, nothing, store.ledger().limit(0), item.unresolved, [], run_id)
-    rows, batches, rejected = plan_load(store, item, run_id)
-    apply_plan(store, table, rows, batches)
-    return LoadOutcome(table, rows, batches, item.unresolved, rejected, run_id)
+    spec = MART_SPECS[table]
+    with store.writing():
+        due = store.due_rows(table, staged)
+        item, run_id = prepare(due), new_run_id()
+        plan = None
+        if not (due.where(~F.col("_retried")).isEmpty() and item.rows.where("_resolved").isEmpty()):
+            plan = plan_load(store, item, run_id)
+            apply_plan(store, plan)
+    rows, log = ([plan.folders[name]] if plan and name in plan.folders else [] for name in (table, "load_log"))
+    schema = T.StructType([*(spec.schema[c] for c in [spec.id_column, *item.values]), T.StructField("batch_id", T.LongType())])
+    return LoadOutcome(table, store.read_folders(rows, schema), store.read_folders(log, LEDGER_SCHEMA), item.unresolved(),
+                       plan.rejected if plan else [], run_id)
 
 
 def load_modules(store: MartStore, staged_modules: DataFrame) -> LoadOutcome:
@@ -222,14 +221,13 @@ def load_learners(store: MartStore, staged_learners: DataFrame, ignore_case: boo
 
 def load_assessments(store: MartStore, staged_assessments: DataFrame) -> LoadOutcome:
     """Resolve module codes and insert assessments whose name is not stored yet."""
-    modules = store.table("learning_modules")
-    return run_load(store, "assessments", staged_assessments, lambda due: assessments_input(due, modules))
+    return run_load(store, "assessments", staged_assessments, lambda due: assessments_input(due, store.table("learning_modules")))
 
 
 def load_results(store: MartStore, staged_results: DataFrame) -> LoadOutcome:
     """Resolve names and codes, derive the pass flag and insert results for new pairs."""
-    assessments, learners = store.table("assessments"), store.table("learners")
-    return run_load(store, "assessment_results", staged_results, lambda due: results_input(due, assessments, learners))
+    return run_load(store, "assessment_results", staged_results,
+                    lambda due: results_input(due, store.table("assessments"), store.table("learners")))
 
 
 REFRESH_STEPS = [
@@ -241,19 +239,18 @@ REFRESH_STEPS = [
 
 
 def refresh_mart(store: MartStore, staged: Staged) -> DataFrame:
-    """Run the four loads, parents first, over all staged batches; report what changed per table."""
-    before = store.row_counts()
-    after = {}
-    for table, staged_name, load in REFRESH_STEPS:
-        resumed = bool(store.pending_plans(table))
-        outcome = load(store, staged.table(staged_name))
-        if resumed:
-            # Part of a stopped plan may already have been counted in "before".
-            after[table] = store.table(table).count()
-        else:
-            inserted = outcome.batches.agg(F.coalesce(F.sum("inserted_rows"), F.lit(0))).first()[0]
-            after[table] = before[table] + inserted
-    return refresh_report(store, before, after)
+    """Run the four loads, parents first, over all staged batches; report what changed per table.
+
+    Of two refreshes started together, the second waits for the first and then
+    finds nothing to do.
+    """
+    with store.writing():
+        before = store.row_counts()
+        after = {}
+        for table, staged_name, load in REFRESH_STEPS:
+            outcome = load(store, staged.table(staged_name))
+            after[table] = before[table] + outcome.batches.agg(F.coalesce(F.sum("inserted_rows"), F.lit(0))).first()[0]
+        return refresh_report(store, before, after)
 
 
 def refresh_report(store: MartStore, before: dict[str, int], after: dict[str, int]) -> DataFrame:
@@ -262,7 +259,8 @@ def refresh_report(store: MartStore, before: dict[str, int], after: dict[str, in
     counts = spark.createDataFrame([(t, before[t], after[t]) for t, _, _ in REFRESH_STEPS],
                                    "table_name string, rows_before bigint, rows_after bigint")
     batches = (store.ledger().groupBy("table_name", "batch_id")
-               .agg(F.min("accepted").alias("accepted"), F.max_by("unresolved_rows", "run_id").alias("unresolved_rows")))
+               .agg(F.min_by("accepted", "run_id").alias("accepted"),
+                    F.max_by(F.when(F.col("accepted"), F.col("unresolved_rows")).otherwise(0), "run_id").alias("unresolved_rows")))
     ledger = (batches.groupBy("table_name")
               .agg(F.count_if("accepted").alias("batches_accepted"),
                    F.count_if(~F.col("accepted")).alias("batches_rejected"),

@@ -1,26 +1,31 @@
-"""The mart store: parquet folders for the four tables, a load ledger and load plans.
+"""The mart store: immutable data folders, and one small file per version that says which of them count.
 
 Layout under the store's root folder (any Hadoop-compatible URI):
 
-* ``<root>/<table>/`` – the mart tables, appended to by the loads only;
-* ``<root>/load_plans/<table>/<run_id>/`` – the rows a load decided to
-  insert, with their ids, written before they are appended;
-* ``<root>/load_plan_index/`` – one row per written plan;
-* ``<root>/load_log/`` – per staged batch: outcome and row dispositions,
-  written after the plan's rows are appended;
-* ``<root>/score_corrections/`` – corrected scores with those they replaced;
-  readers of the results see the latest one;
-* ``<root>/score_conflicts/`` – pairs whose correction was ambiguous;
+* ``<root>/<table>/<run_id>/`` – rows that one run added to a mart table;
+* ``<root>/load_log/<run_id>/`` – per staged batch: outcome and row dispositions;
+* ``<root>/unresolved_<table>/<run_id>/`` – staged rows that match no parent yet;
+* ``<root>/score_corrections/<run_id>/`` – corrected scores with those they
+  replaced; readers of the results see the latest one;
+* ``<root>/score_conflicts/<run_id>/`` – pairs whose correction was ambiguous;
+* ``<root>/versions/<number>.json`` – the folders of every table at that
+  version, its largest ids and what the version added;
+* ``<root>/leases/`` – who writes, and who has finished;
 * ``<root>/published/<name>/<run_id>/`` – report snapshots.
 
-A load first writes its plan, then appends the plan's rows, then records the
-batches in the ledger. A run that stopped in between is finished by the next
-one from the plan (rows already appended are recognised by id), so no row is
-lost or written twice, and batches in the ledger are never applied again.
+A run writes its folders first and then the next version file. So all it did
+appears at once or, if it stopped before, not at all: nothing has to be
+repaired, and a reader never sees part of an insert. Earlier versions stay
+readable (:meth:`MartStore.at`).
+
+Only one run writes at a time (:meth:`MartStore.writing`). Should a run outlive
+its lease, its next version number is taken and it stops with an error. This
+rests on creating a file only where none exists, which HDFS, other
+file systems with such a rename, and local disks can do.
 
 A store can sit on a *base*: a folder holding an existing mart as
 ``<base>/<table>.parquet`` (for example a nightly export). The base is read,
-never written; each table is the base rows plus the rows the store appended,
+never written; each table is the base rows plus the rows the store added,
 so starting from an existing mart costs no copy.
 
 When a database name is given the tables and reports are also views in the
@@ -31,12 +36,18 @@ step: a reader always finds it.
 from __future__ import annotations
 
 import datetime as dt
+import json
+import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scorebook.sources.files import SharedFiles
 from scorebook.sources.specs import MART_ORDER, MART_SPECS
 
 LEDGER_SCHEMA = T.StructType([
@@ -53,15 +64,19 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("seen_until", T.TimestampType()),
 ])
 
-ID_MARK_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()),
-    T.StructField("max_id", T.LongType()),
-])
+CORRECTION_SCHEMA = (
+    "result_id long, assessment_id long, learner_id long, old_score decimal(5,2), new_score decimal(5,2), "
+    "old_passed boolean, new_passed boolean, batch_id long, run_id string")
 
-PLAN_INDEX_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()),
-    T.StructField("run_id", T.StringType()),
-])
+#: After so long without a new version a writer counts as gone.
+LEASE_SECONDS = 12 * 3600
+
+#: Folders below this size are merged; a merged folder has files of about this size.
+FILE_BYTES = 256 << 20
+
+
+class MartBusy(RuntimeError):
+    """Another run writes to the store; the run that gets this error changed nothing since its last version."""
 
 
 def new_run_id() -> str:
@@ -69,31 +84,122 @@ def new_run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
+@dataclass
+class Version:
+    """What the store holds at one version: each table's folders, largest ids given, and progress marks.
+
+    ``added`` lists the folders that this version brought with new rows.
+    """
+
+    number: int = 0
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    top_ids: dict[str, int] = field(default_factory=dict)
+    marks: dict[str, int] = field(default_factory=dict)
+    added: dict[str, list[str]] = field(default_factory=dict)
+
+
 class MartStore:
     """Parquet-backed mart with its load ledger, rooted at ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None,
-                 base: str | None = None):
+                 base: str | None = None, number: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
         self.base = base.rstrip("/") if base else None
+        self.files = SharedFiles(spark)
+        self._number = number
+        self._lease: int | None = None
+        self._written = 0
+        self._made: dict[str, float] = {}
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hadoop_path))
+    # Versions
+
+    def latest(self) -> int:
+        """Number of the newest version, 0 for a store never written."""
+        names = self.files.names(self.path("versions"))
+        return int(names[-1].removesuffix(".json")) if names else 0
+
+    def version(self, number: int | None = None) -> Version:
+        number = (self._number if self._number is not None else self.latest()) if number is None else number
+        return Version(**json.loads(self.files.read(self._version_path(number)))) if number else Version()
+
+    def _version_path(self, number: int) -> str:
+        return self.path("versions", f"{number:012d}.json")
+
+    def at(self, number: int) -> MartStore:
+        """The store as it was at a version, to read from."""
+        return MartStore(self.spark, self.root, base=self.base, number=number)
+
+    @contextmanager
+    def writing(self, wait_seconds: float = 3600) -> Iterator[None]:
+        """Be the only writer of the store; a run that already is just goes on.
+
+        Waits for another writer to finish, and stops with :class:`MartBusy`
+        after ``wait_seconds``.
+        """
+        if self._lease is not None:
+            yield
+            return
+        until, leases = time.monotonic() + wait_seconds, self.path("leases")
+        while True:
+            names = self.files.names(leases)
+            last = max((int(n.split(".")[0]) for n in names), default=0)
+            held = last and f"{last:012d}.done" not in names
+            if not (held and min(self._quiet(last), self.files.age(f"{leases}/{last:012d}.taken")) < LEASE_SECONDS):
+                if self.files.claim(f"{leases}/{last + 1:012d}.taken", new_run_id()):
+                    break
+            elif time.monotonic() > until:
+                raise MartBusy(f"another run has been writing to {self.root} for {self.files.age(f'{leases}/{last:012d}.taken'):.0f} s")
+            time.sleep(0.5)
+        self._lease, self._written = last + 1, self.latest()
+        try:
+            yield
+        finally:
+            self.files.claim(f"{leases}/{self._lease:012d}.done", "")
+            self._lease = None
+
+    def _quiet(self, lease: int) -> float:
+        """Seconds since the newest version was written."""
+        latest = self.latest()
+        return self.files.age(self._version_path(latest)) if latest else float("inf")
+
+    def write(self, name: str, rows: DataFrame, run_id: str) -> str:
+        """Write rows for table ``name`` to a new folder, which counts once a version names it."""
+        folder = self.path(name, run_id)
+        rows.write.mode("errorifexists").parquet(folder)
+        self._made[folder] = time.monotonic()
+        return folder
+
+    def commit(self, add: dict[str, str] | None = None, replace: dict[str, list[str]] | None = None,
+               top_ids: dict[str, int] | None = None, marks: dict[str, int] | None = None) -> int:
+        """Make the next version: add folders to tables and replace others' in one step."""
+        if self._lease is None:
+            raise RuntimeError("only the writer of the store can commit")
+        now = self.version(self._written)
+        folders = now.folders | (replace or {})
+        for name, folder in (add or {}).items():
+            folders[name] = [*folders.get(name, []), folder]
+        new = Version(now.number + 1, folders, now.top_ids | (top_ids or {}), now.marks | (marks or {}),
+                      {name: [folder] for name, folder in (add or {}).items()})
+        if not self.files.claim(self._version_path(new.number), json.dumps(vars(new))):
+            raise MartBusy(f"another run wrote version {new.number} of {self.root}; this run's changes were left out")
+        self._written = new.number
+        if self.database:
+            for name in {"assessment_results" if n == "score_corrections" else n for n in [*(add or {}), *(replace or {})]}:
+                if name in MART_SPECS:
+                    self.register(name, self._definition(name))
+        return new.number
+
+    # Tables
 
     def provision(self) -> None:
-        """Create the four tables and the ledger where absent; existing rows are kept."""
-        for name in MART_ORDER:
-            self._create_if_absent(self.path(name), MART_SPECS[name].schema)
-        self._create_if_absent(self.path("load_log"), LEDGER_SCHEMA)
-        self._create_if_absent(self.path("load_plan_index"), PLAN_INDEX_SCHEMA)
+        """Create the store where absent, and make its tables readable by name; existing rows are kept."""
+        if not self.latest():
+            self.files.claim(self._version_path(1), json.dumps(vars(Version(1))))
         if self.database:
             self._create_database()
             for name in MART_ORDER:
@@ -103,158 +209,137 @@ class MartStore:
         """The catalog database, located inside the store rather than in the default warehouse."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.path('catalog')}'")
 
-    def _create_if_absent(self, path: str, schema: T.StructType) -> None:
-        if not self._exists(path):
-            self.spark.createDataFrame([], schema).write.mode("append").parquet(path)
-
     def register(self, name: str, query: str) -> None:
         """Make ``query`` readable as ``<database>.<name>`` (metadata only)."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{name} AS {query}")
 
     def _definition(self, name: str) -> str:
         """SQL of a mart table: base and own rows, results with their latest correction."""
-        columns = ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in MART_SPECS[name].schema)
-        rows = " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{path}`" for path in self.table_paths(name))
-        if not self._corrected(name):
+        version, fields = self.version(), MART_SPECS[name].schema.fields
+        columns = ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields)
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in fields)
+        rows = " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{path}`" for path in self.table_paths(name, version))
+        rows = rows or f"SELECT {nothing} WHERE false"
+        corrections = version.folders.get("score_corrections") if name == "assessment_results" else None
+        if not corrections:
             return rows
+        corrected = " UNION ALL ".join(f"SELECT * FROM parquet.`{path}`" for path in corrections)
         return f"""
             SELECT r.result_id, r.assessment_id, r.learner_id,
                    IF(c.latest IS NULL, r.score, c.latest.new_score) AS score,
                    IF(c.latest IS NULL, r.passed, c.latest.new_passed) AS passed
             FROM ({rows}) r
             LEFT JOIN (SELECT result_id, max_by(struct(new_score, new_passed), run_id) AS latest
-                       FROM parquet.`{self.path("score_corrections")}` GROUP BY result_id) c
+                       FROM ({corrected}) GROUP BY result_id) c
             ON r.result_id = c.result_id"""
 
-    def _corrected(self, name: str) -> bool:
-        return name == "assessment_results" and self._exists(self.path("score_corrections"))
-
-    def correct_scores(self, corrections: DataFrame, conflicts: DataFrame, run_id: str) -> DataFrame:
-        """Record corrections of stored results and ambiguous ones; returns the run's corrections read back.
-
-        Each correction stands for itself, so a run that stopped part-way is
-        completed by the next one.
-        """
-        path = self.path("score_corrections")
-        corrections = corrections.withColumn("run_id", F.lit(run_id))
-        conflicts.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(self.path("score_conflicts"))
-        corrections.write.mode("append").parquet(path)
-        if self.database:
-            self.register("assessment_results", self._definition("assessment_results"))
-        return self.spark.read.schema(corrections.schema).parquet(path).where(F.col("run_id") == run_id).drop("run_id")
-
-    def table_paths(self, name: str) -> list[str]:
-        """The base table (if any) and the store's own rows; an own folder not written yet is skipped."""
-        own = [self.path(name)] if self._exists(self.path(name)) or not self.base else []
+    def table_paths(self, name: str, version: Version | None = None) -> list[str]:
+        """The base table (if any) and the folders of the store's own rows."""
+        own = (version or self.version()).folders.get(name, [])
         return [f"{self.base}/{name}.parquet", *own] if self.base else own
 
     def table(self, name: str) -> DataFrame:
-        """Scan a mart table (a fresh file listing each call)."""
-        if self._corrected(name):
+        """A mart table as it stands at the call: a later change does not show in it."""
+        version = self.version()
+        if name == "assessment_results" and version.folders.get("score_corrections"):
             return self.spark.sql(self._definition(name))
-        return self.spark.read.schema(MART_SPECS[name].schema).parquet(*self.table_paths(name))
-
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Insert rows into a mart table, columns taken by name in the table's order.
+        return self.read_folders(self.table_paths(name, version), MART_SPECS[name].schema)
 
-        The largest id of the rows is recorded before they are written, so the
-        table's id high-water mark never lags behind its rows (a failed write
-        can only leave a gap in the ids).
-        """
-        id_column = MART_SPECS[name].id_column
-        top = rows.agg(F.max(id_column)).first()[0]
-        if top is None:
-            return
-        self._record_mark(name, int(top))
-        rows.select(*MART_SPECS[name].columns).write.mode("append").parquet(self.path(name))
-
-    def _record_mark(self, name: str, top: int) -> None:
-        self.spark.createDataFrame([(name, top)], ID_MARK_SCHEMA).write.mode("append").parquet(self.path("id_marks"))
+    def own_rows(self, name: str, schema: T.StructType) -> DataFrame:
+        """Rows that runs of this store wrote for ``name``, without the base."""
+        return self.read_folders(self.version().folders.get(name, []), schema)
 
-    def id_high_water(self, name: str) -> int:
-        """Largest id ever given in table ``name``: no full scan of the table's rows.
-
-        It is the largest of the ids recorded at each append and of the base
-        table's largest id, which is computed once per store (the base is
-        read-only) and recorded.
-        """
-        marks = self._read_or_empty(self.path("id_marks"), ID_MARK_SCHEMA).where(F.col("table_name") == name)
-        base = self._read_or_empty(self.path("base_marks"), ID_MARK_SCHEMA).where(F.col("table_name") == name)
-        if self.base and base.isEmpty():
-            spec = MART_SPECS[name]
-            top = (self.spark.read.schema(spec.schema).parquet(f"{self.base}/{name}.parquet")
-                   .agg(F.max(spec.id_column)).first()[0])
-            self.spark.createDataFrame([(name, int(top or 0))], ID_MARK_SCHEMA) \
-                .write.mode("append").parquet(self.path("base_marks"))
-            base = self._read_or_empty(self.path("base_marks"), ID_MARK_SCHEMA).where(F.col("table_name") == name)
-        top = marks.unionByName(base).agg(F.max("max_id")).first()[0]
-        return int(top) if top is not None else 0
+    def read_folders(self, paths: list[str], schema: T.StructType | str) -> DataFrame:
+        """The rows of all given folders; no folder, no rows."""
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def row_counts(self) -> dict[str, int]:
         return {name: self.table(name).count() for name in MART_ORDER}
 
-    # Ledger and plans
-
-    def _read_or_empty(self, path: str, schema: T.StructType) -> DataFrame:
-        if self._exists(path):
-            return self.spark.read.schema(schema).parquet(path)
-        return self.spark.createDataFrame([], schema)
+    def id_high_water(self, name: str) -> int:
+        """Largest id ever given in table ``name``, kept with each version; only a base is ever scanned for it, once."""
+        top = self.version().top_ids.get(name)
+        if top is None and self.base:
+            spec = MART_SPECS[name]
+            top = self.read_folders([f"{self.base}/{name}.parquet"], spec.schema).agg(F.max(spec.id_column)).first()[0]
+        return int(top or 0)
+
+    def correct_scores(self, corrections: DataFrame, conflicts: DataFrame | None, run_id: str) -> DataFrame:
+        """Record corrections of stored results and ambiguous ones; returns the run's corrections read back."""
+        with self.writing():
+            names = [column.split()[0] for column in CORRECTION_SCHEMA.split(", ")]
+            add = {"score_corrections": self.write("score_corrections", corrections.withColumn("run_id", F.lit(run_id)).select(*names), run_id)}
+            found = self.read_folders(list(add.values()), CORRECTION_SCHEMA)
+            if conflicts is not None:
+                add["score_conflicts"] = self.write("score_conflicts", conflicts.withColumn("run_id", F.lit(run_id)), run_id)
+                add = {name: folder for name, folder in add.items() if not self.spark.read.parquet(folder).isEmpty()}
+            if add:
+                self.commit(add)
+        return found.drop("run_id")
+
+    # Loads
 
     def ledger(self) -> DataFrame:
-        return self._read_or_empty(self.path("load_log"), LEDGER_SCHEMA)
-
-    def record(self, outcomes: DataFrame) -> None:
-        outcomes.select(*[f.name for f in LEDGER_SCHEMA.fields]).write.mode("append").parquet(self.path("load_log"))
-
-    def plan_index(self) -> DataFrame:
-        return self._read_or_empty(self.path("load_plan_index"), PLAN_INDEX_SCHEMA)
-
-    def plan_path(self, table: str, run_id: str, part: str) -> str:
-        return self.path("load_plans", table, run_id, part)
+        return self.own_rows("load_log", LEDGER_SCHEMA)
 
     def unresolved(self, table: str, schema: T.StructType) -> DataFrame:
-        """Staged rows of accepted batches that match no parent yet, as the table's last plan left them."""
-        last = self.plan_index().where(F.col("table_name") == table).agg(F.max("run_id")).first()[0]
-        path = self.plan_path(table, last, "unresolved") if last else None
-        return self._read_or_empty(path, schema) if path else self.spark.createDataFrame([], schema)
+        """Staged rows of accepted batches that match no parent yet, as the table's last load left them."""
+        return self.own_rows(f"unresolved_{table}", schema)
 
     def due_rows(self, table: str, staged: DataFrame) -> DataFrame:
         """Staged rows that a load has still to judge, ``_retried`` telling those that matched no parent before.
 
         They are all rows of batches not loaded yet, and of accepted batches
-        the rows that arrived after the load saw them and those still
-        unresolved. A rejected batch stays out whole.
+        the rows that arrived after the last load saw them and those still
+        unresolved. Whether a batch is accepted was decided by its first load:
+        late rows that were rejected don't close it. A rejected batch stays
+        out whole.
         """
         seen = (self.ledger().where(F.col("table_name") == table).groupBy("batch_id")
-                .agg(F.min("accepted").alias("_accepted"), F.max("seen_until").alias("_until")))
+                .agg(F.min_by("accepted", "run_id").alias("_accepted"), F.max("seen_until").alias("_until")))
         new = F.col("_accepted").isNull() | (F.col("_accepted") & (F.col("received_at") > F.col("_until")))
         fresh = staged.join(seen, "batch_id", "left").where(new).select(*staged.columns, F.lit(False).alias("_retried"))
         return fresh.unionByName(self.unresolved(table, staged.schema).withColumn("_retried", F.lit(True)))
 
-    def write_plan(self, table: str, run_id: str, rows: DataFrame, batches: DataFrame,
-                   unresolved: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-        """Persist a load's decided rows, batch outcomes and unresolved rows; returns the first two read back."""
-        if unresolved is not None:
-            unresolved.write.mode("errorifexists").parquet(self.plan_path(table, run_id, "unresolved"))
-        rows.write.mode("errorifexists").parquet(self.plan_path(table, run_id, "rows"))
-        batches.write.mode("errorifexists").parquet(self.plan_path(table, run_id, "batches"))
-        self.spark.createDataFrame([(table, run_id)], "table_name string, run_id string") \
-            .write.mode("append").parquet(self.path("load_plan_index"))
-        return self.read_plan(table, run_id)
-
-    def read_plan(self, table: str, run_id: str) -> tuple[DataFrame, DataFrame]:
-        read = self.spark.read
-        return (read.parquet(self.plan_path(table, run_id, "rows")),
-                read.parquet(self.plan_path(table, run_id, "batches")))
-
-    def pending_plans(self, table: str) -> list[str]:
-        """Plans written for ``table`` whose batches never reached the ledger, oldest first."""
-        if not self._exists(self.path("load_plan_index")):
-            return []
-        done = self.ledger().where(F.col("table_name") == table).select("run_id").distinct()
-        pending = (self.plan_index().where(F.col("table_name") == table)
-                   .join(done, "run_id", "left_anti").select("run_id").distinct())
-        return sorted(r[0] for r in pending.collect())
+    # Upkeep
+
+    def compact(self, file_bytes: int = FILE_BYTES) -> None:
+        """Merge small folders of each table into one of few files; rows and ids stay as they are.
+
+        A folder that is large already is left alone, so the work follows what
+        came since the last time and not the size of the mart. Readers keep
+        the version they began with.
+        """
+        with self.writing():
+            for name, folders in self.version().folders.items():
+                sizes = {folder: self.files.data_files(folder) for folder in folders}
+                small = [f for f, files in sizes.items() if sum(files) < file_bytes or sum(files) < len(files) * file_bytes / 4]
+                few = -(-sum(sum(sizes[f]) for f in small) // file_bytes) or 1
+                if sum(len(sizes[f]) for f in small) > few:
+                    rows = self.spark.read.parquet(*small)
+                    merged = self.write(name, rows.coalesce(few) if few == 1 else rows.repartition(few), new_run_id())
+                    self.commit(replace={name: [*(f for f in folders if f not in small), merged]})
+
+    def remove_superseded(self, grace_seconds: float = 24 * 3600) -> list[str]:
+        """Remove folders that this store object wrote and that its newest version no longer names.
+
+        Whoever still reads an earlier version has ``grace_seconds`` from the
+        writing of a folder. Folders of earlier runs are never removed; see
+        :meth:`superseded`.
+        """
+        used = {folder for folders in self.version().folders.values() for folder in folders}
+        old = [f for f, at in self._made.items() if f not in used and time.monotonic() - at >= grace_seconds]
+        for folder in old:
+            self.files.remove(folder)
+            del self._made[folder]
+        return old
+
+    def superseded(self) -> list[str]:
+        """Folders of tables that the newest version does not name, for the storage's own clean-up rules."""
+        version = self.version()
+        used = {folder for folders in version.folders.values() for folder in folders}
+        found = {self.path(name, run) for name in version.folders for run in self.files.names(self.path(name))}
+        return sorted(found - used)
 
     # Published snapshots
 
