@@ -32,18 +32,24 @@ def resent_scores(staged_results: DataFrame, assessments: DataFrame, learners: D
 def apply_score_corrections(store: MartStore, staged_results: DataFrame) -> DataFrame:
     """Replace stored scores by the latest ones sent, with the pass flag derived anew; one row per corrected result.
 
-    A pair whose latest batch has several scores keeps its stored one and is
-    recorded as a conflict. A second run corrects nothing.
+    A pair whose latest batch has several scores is recorded as a conflict and
+    has the score first stored, and so has one whose latest score rounds to
+    that. A second run corrects nothing. Deliveries can also be applied one
+    after another, in the order of their batches: the outcome is the same.
     """
-    resent = resent_scores(staged_results, store.table("assessments"), store.table("learners"))
-    compared = store.table("assessment_results").join(resent.withColumnRenamed("score", "resent_score"), PAIR)
-    conflict = F.col("resent_score") != F.col("highest")
-    new_score = to_decimal_5_2("resent_score")
-    corrections = compared.where(~conflict & ~new_score.eqNullSafe(F.col("score"))).select(
-        "result_id", *PAIR, F.col("score").alias("old_score"), new_score.alias("new_score"), F.col("passed").alias("old_passed"),
-        pass_flag("resent_score", "pass_score").alias("new_passed"), "batch_id")
-    conflicts = compared.where(conflict).select("result_id", *PAIR, "batch_id", F.col("resent_score").alias("lowest"), "highest")
-    return store.correct_scores(corrections, conflicts, new_run_id())
+    with store.writing():
+        resent = resent_scores(staged_results, store.table("assessments"), store.table("learners"))
+        compared = store.results_as_stored().join(resent.withColumnRenamed("score", "resent_score"), PAIR)
+        conflict = F.col("resent_score") != F.col("highest")
+        new_score = to_decimal_5_2("resent_score")
+        first = conflict | new_score.eqNullSafe(F.col("first_score"))
+        decided = compared.select(
+            "result_id", *PAIR, F.col("score").alias("old_score"), F.when(first, F.col("first_score")).otherwise(new_score).alias("new_score"),
+            F.col("passed").alias("old_passed"),
+            F.when(first, F.col("first_passed")).otherwise(pass_flag("resent_score", "pass_score")).alias("new_passed"), "batch_id",
+            conflict.alias("conflict"), F.col("resent_score").alias("lowest"), "highest")
+        changed = ~F.struct("old_score", "old_passed").eqNullSafe(F.struct(F.col("new_score"), F.col("new_passed")))
+        return store.correct_scores(decided.where(changed | F.col("conflict")), new_run_id())
 
 
 def run_apply_score_corrections(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,6 +24,8 @@ from scorebook.sources.tables import Mart, read_mart
 
 OVERVIEW_COLUMNS = ["module_code", "module_name", "topic_area", "assessment_name",
                     "assessment_date", "learner_code", "learner_name", "score", "passed"]
+OVERVIEW_SCHEMA = ("module_code string, module_name string, topic_area string, assessment_name string, assessment_date date,"
+                   " learner_code string, learner_name string, score decimal(5,2), passed boolean")
 
 
 def results_by_assessment(results: DataFrame) -> DataFrame:
@@ -47,15 +49,19 @@ def module_sums(mart: Mart) -> DataFrame:
             .agg(*merge_kpi_sums()))
 
 
-def results_overview(mart: Mart) -> DataFrame:
-    """Every result with module, assessment and learner context, in date, module, learner order."""
+def overview_rows(mart: Mart) -> DataFrame:
+    """Every result with module, assessment and learner context, in no order."""
     results = mart.assessment_results.select("assessment_id", "learner_id", "score", "passed")
     assessments = mart.assessments.select("assessment_id", "module_id", "assessment_name", "assessment_date")
     modules = mart.learning_modules.select("module_id", "module_code", "module_name", "topic_area")
     learners = mart.learners.select("learner_id", "learner_code", "learner_name")
     return (join_path(results, [(assessments, "assessment_id"), (modules, "module_id"), (learners, "learner_id")])
-            .select(*OVERVIEW_COLUMNS)
-            .orderBy("assessment_date", "module_code", "learner_code", "assessment_name"))
+            .select(*OVERVIEW_COLUMNS))
+
+
+def results_overview(mart: Mart) -> DataFrame:
+    """Every result with module, assessment and learner context, in date, module, learner order."""
+    return overview_rows(mart).orderBy("assessment_date", "module_code", "learner_code", "assessment_name")
 
 
 def module_kpis(mart: Mart) -> DataFrame:

@@ -6,7 +6,7 @@ faults are visible before any load runs. Clean rows pass on unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.rules import not_iso_date, out_of_decimal_5_2, too_long
@@ -59,15 +59,16 @@ def validate_staged_assessments(staged: DataFrame) -> Validated:
     ])
 
 
-def validate_staged_results(staged: DataFrame) -> Validated:
-    df = staged.withColumn("_repeated", repeated_in_batch(["assessment_name", "learner_code"]))
+def validate_staged_results(staged: DataFrame, rows: Column | None = None) -> Validated:
+    """Check staged results; ``rows`` says how many staged rows each row stands for, one if left out."""
+    df = staged.withColumn("_repeated", repeated_in_batch(["assessment_name", "learner_code"], rows=rows))
     return validate_rows(df, RESULT_COLUMNS, [
         ("missing_assessment_name", F.col("assessment_name").isNull()),
         ("missing_learner_code", F.col("learner_code").isNull()),
         ("missing_score", F.col("score").isNull()),
         ("score_out_of_range", out_of_decimal_5_2("score")),
         ("repeated_pair", F.col("_repeated")),
-    ])
+    ], rows=rows)
 
 
 def save_quarantine(validated: Validated, folder: str, run_id: str | None = None) -> DataFrame:

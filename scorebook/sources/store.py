@@ -49,6 +49,7 @@ from pyspark.sql import types as T
 
 from scorebook.sources.files import SharedFiles
 from scorebook.sources.specs import MART_ORDER, MART_SPECS
+from scorebook.sources.tables import Mart
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -245,6 +246,11 @@ class MartStore:
             return self.spark.sql(self._definition(name))
         return self.read_folders(self.table_paths(name, version), MART_SPECS[name].schema)
 
+    def mart(self) -> Mart:
+        """The four mart tables, all of one version."""
+        store = self.at(self.latest()) if self._number is None else self
+        return Mart(**{name: store.table(name) for name in MART_ORDER})
+
     def own_rows(self, name: str, schema: T.StructType) -> DataFrame:
         """Rows that runs of this store wrote for ``name``, without the base."""
         return self.read_folders(self.version().folders.get(name, []), schema)
@@ -264,18 +270,34 @@ class MartStore:
             top = self.read_folders([f"{self.base}/{name}.parquet"], spec.schema).agg(F.max(spec.id_column)).first()[0]
         return int(top or 0)
 
-    def correct_scores(self, corrections: DataFrame, conflicts: DataFrame | None, run_id: str) -> DataFrame:
-        """Record corrections of stored results and ambiguous ones; returns the run's corrections read back."""
+    def results_as_stored(self) -> DataFrame:
+        """Results with their current score and flag, and in ``first_score`` and ``first_passed`` those first stored."""
+        stored = self.read_folders(self.table_paths("assessment_results"), MART_SPECS["assessment_results"].schema)
+        stored = stored.withColumnsRenamed({"score": "first_score", "passed": "first_passed"})
+        latest = (self.own_rows("score_corrections", CORRECTION_SCHEMA).groupBy("result_id")
+                  .agg(F.max_by(F.struct("new_score", "new_passed"), "run_id").alias("_latest")))
+        current = F.coalesce("_latest", F.struct(F.col("first_score").alias("new_score"), F.col("first_passed").alias("new_passed")))
+        return (stored.join(latest, "result_id", "left")
+                .withColumns({"score": current["new_score"], "passed": current["new_passed"]}).drop("_latest"))
+
+    def correct_scores(self, decided: DataFrame, run_id: str) -> DataFrame:
+        """Record corrections of stored results, and ambiguous deliveries apart; returns the run's corrections.
+
+        ``decided`` has both, with ``conflict`` telling the ambiguous ones; it is worked out once.
+        """
+        names = [column.split()[0] for column in CORRECTION_SCHEMA.split(", ")]
+        ambiguous = ["result_id", "assessment_id", "learner_id", "batch_id", "lowest", "highest"]
         with self.writing():
-            names = [column.split()[0] for column in CORRECTION_SCHEMA.split(", ")]
-            add = {"score_corrections": self.write("score_corrections", corrections.withColumn("run_id", F.lit(run_id)).select(*names), run_id)}
-            found = self.read_folders(list(add.values()), CORRECTION_SCHEMA)
-            if conflicts is not None:
-                add["score_conflicts"] = self.write("score_conflicts", conflicts.withColumn("run_id", F.lit(run_id)), run_id)
-                add = {name: folder for name, folder in add.items() if not self.spark.read.parquet(folder).isEmpty()}
+            rows = self.spark.read.parquet(self.write("judged_corrections", decided.withColumn("run_id", F.lit(run_id)), run_id))
+            changed = ~F.struct("old_score", "old_passed").eqNullSafe(F.struct("new_score", "new_passed"))
+            conflicts = rows.where("conflict").select(*ambiguous)
+            if known := self.version().folders.get("score_conflicts"):
+                conflicts = conflicts.subtract(self.spark.read.parquet(*known).select(*ambiguous))
+            parts = {"score_corrections": rows.where(changed).select(*names), "score_conflicts": conflicts.withColumn("run_id", F.lit(run_id))}
+            add = {name: self.write(name, part, run_id) for name, part in parts.items() if not part.isEmpty()}
             if add:
                 self.commit(add)
-        return found.drop("run_id")
+        return self.read_folders([add[n] for n in ("score_corrections",) if n in add], CORRECTION_SCHEMA).drop("run_id")
 
     # Loads
 

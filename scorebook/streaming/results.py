@@ -1,61 +1,75 @@
 """Streams over staged result deliveries.
 
-A delivery is a whole batch: its rows lie in any number of files in a folder
-of their own, and a note with the batch id and that folder is written once all
-of them are there (:func:`deliver`). The streams follow the notes, a few per
-trigger, and read each delivery's files together, so a batch is never split.
-The checkpoint records which notes were processed, and a restart resumes after
-the last completed micro-batch.
-
-* :func:`start_result_load` applies each micro-batch with the batch load's
+Rows arrive in folders of their own, and a note names each folder once all its
+rows are there. A note with a batch id says that the batch is complete
+(:func:`deliver`); one without is a piece, with rows of any batches
+(:func:`deliver_piece`), and a batch that came in pieces is closed by a marker
+(:func:`close_batch`). The streams follow the notes, a few per trigger. The
+checkpoint records which notes were processed, and a restart resumes after the
+last completed micro-batch.
+
+* :func:`start_result_load` applies complete batches with the batch load's
   rules (:func:`scorebook.plans.loads.load_results`). The load's ledger makes
   a re-executed micro-batch a no-op, so batches are applied exactly once.
-* :func:`start_module_kpis` adds up per-assessment sums of the inserted rows,
-  one snapshot per micro-batch; :func:`current_module_kpis` combines the latest
-  with the results stored before streaming began.
-* :func:`start_result_validation` quarantines each micro-batch's faulty rows,
-  recorded per micro-batch so a replay neither loses nor repeats a row.
+* :func:`start_corrected_load` also takes up corrected scores, and keeps the
+  KPIs of modules and learners.
+* :func:`start_module_kpis` keeps KPI sums by what each version of the mart
+  changed (:mod:`scorebook.streaming.kpis`).
+* :func:`start_result_validation` keeps what has arrived of each batch, and
+  quarantines its faulty rows when it is complete.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from scorebook.functions.measures import kpi_sums, mean_score, merge_kpi_sums, pass_rate
+from scorebook.plans.corrections import apply_score_corrections
 from scorebook.plans.loads import load_results
 from scorebook.plans.validation import RESULT_COLUMNS, validate_staged_results
 from scorebook.sources.specs import STAGED_SCHEMAS
-from scorebook.sources.store import PLAN_INDEX_SCHEMA, MartStore, new_run_id
+from scorebook.sources.store import MartStore, new_run_id
+from scorebook.streaming.kpis import module_kpis, update_kpis
 
-PLAN_ROW_SCHEMA = T.StructType([
-    T.StructField("result_id", T.LongType()),
-    T.StructField("assessment_id", T.LongType()),
-    T.StructField("learner_id", T.LongType()),
-    T.StructField("score", T.DecimalType(5, 2)),
-    T.StructField("passed", T.BooleanType()),
-    T.StructField("batch_id", T.LongType()),
-])
+DELIVERY_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("path", T.StringType())])
 
-QUARANTINE_INDEX_SCHEMA = T.StructType([T.StructField("epoch_id", T.LongType()),
-                                        T.StructField("path", T.StringType())])
+_VALUES = [f for f in STAGED_SCHEMAS["staged_results"].fields if f.name in RESULT_COLUMNS]
+_BATCH = T.StructField("batch_id", T.LongType())
+ARRIVED_SCHEMA = T.StructType([_BATCH, *_VALUES, T.StructField("rows", T.LongType())])
+QUARANTINE_SCHEMA = T.StructType([_BATCH, *_VALUES, T.StructField("reason", T.StringType()), T.StructField("row_count", T.LongType()),
+                                  T.StructField("run_id", T.StringType())])
+JUDGED_SCHEMA = T.StructType([_BATCH, T.StructField("run_id", T.StringType())])
 
 
-DELIVERY_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("path", T.StringType())])
+def _note(spark: SparkSession, landing: str, batch_id: int | None, path: str | None) -> None:
+    spark.createDataFrame([(batch_id, path)], DELIVERY_SCHEMA).coalesce(1).write.mode("append").parquet(f"{landing}/deliveries")
 
 
 def deliver(rows: DataFrame, landing: str, batch_id: int) -> None:
     """Write a batch's rows in parallel, then the note that it is complete."""
     path = f"{landing}/batches/{batch_id}-{new_run_id()}"
     rows.write.mode("errorifexists").parquet(path)
-    rows.sparkSession.createDataFrame([(batch_id, path)], DELIVERY_SCHEMA).coalesce(1) \
-        .write.mode("append").parquet(f"{landing}/deliveries")
+    _note(rows.sparkSession, landing, batch_id, path)
+
+
+def deliver_piece(rows: DataFrame, landing: str) -> None:
+    """Write rows of any batches, more of which may follow, then a note of the piece."""
+    path = f"{landing}/pieces/{new_run_id()}"
+    rows.write.mode("errorifexists").parquet(path)
+    _note(rows.sparkSession, landing, None, path)
+
+
+def close_batch(spark: SparkSession, landing: str, batch_id: int) -> None:
+    """Mark a batch that came in pieces as complete."""
+    _note(spark, landing, batch_id, None)
 
 
 def deliveries(spark: SparkSession, landing: str, notes_per_trigger: int = 4) -> DataFrame:
-    """Notes of complete deliveries as a stream, a bounded number per micro-batch.
+    """Notes as a stream, a bounded number per micro-batch.
 
     A micro-batch may cover several whole batches; the loads apply them in
     increasing batch_id, exactly as if they had arrived one by one.
@@ -65,151 +79,112 @@ def deliveries(spark: SparkSession, landing: str, notes_per_trigger: int = 4) ->
 
 
 def delivered_rows(notes: DataFrame) -> DataFrame:
-    """All staged rows of the deliveries in a micro-batch of notes."""
+    """All staged rows that a micro-batch of notes names."""
     spark, schema = notes.sparkSession, STAGED_SCHEMAS["staged_results"]
-    paths = [r.path for r in notes.collect()]
+    paths = [r.path for r in notes.where("path is not null").collect()]
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
-def _trigger(writer, available_now: bool):
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+def _start(notes: DataFrame, work: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = notes.writeStream.foreachBatch(work).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
 def start_result_load(store: MartStore, landing: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
-    """Apply result deliveries as they arrive, with the batch load's rules."""
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        load_results(store, delivered_rows(batch))
+    """Apply complete result deliveries as they arrive, with the batch load's rules."""
+    def apply(notes: DataFrame, epoch_id: int) -> None:
+        load_results(store, delivered_rows(notes.where("batch_id is not null")))
 
-    writer = (deliveries(store.spark, landing).writeStream
-              .foreachBatch(apply).option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now).start()
+    return _start(deliveries(store.spark, landing), apply, checkpoint, available_now)
+
+
+def start_corrected_load(store: MartStore, landing: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Apply complete deliveries in increasing batch_id: insert new results, take up corrected scores, keep the KPIs.
+
+    Each of the three steps leaves alone what it has done before, so a
+    micro-batch that is run again counts nothing twice.
+    """
+    def apply(notes: DataFrame, epoch_id: int) -> None:
+        rows = delivered_rows(notes.where("batch_id is not null"))
+        load_results(store, rows)
+        apply_score_corrections(store, rows)
+        update_kpis(store)
+
+    return _start(deliveries(store.spark, landing), apply, checkpoint, available_now)
 
 
 def inserted_results(store: MartStore) -> DataFrame:
-    """Every result inserted through the store's loads, with its batch (recorded plans only)."""
-    spark = store.spark
-    done = store.ledger().where(F.col("table_name") == "assessment_results").select("run_id").distinct()
-    runs = sorted(r[0] for r in done.collect())
-    if not runs:
-        return spark.createDataFrame([], PLAN_ROW_SCHEMA)
-    return _plan_rows(store, runs)
+    """Every result inserted through the store's loads, with its batch."""
+    return store.own_rows("assessment_results", "result_id long, assessment_id long, learner_id long, score decimal(5,2), passed boolean, batch_id long")
 
 
 def start_module_kpis(store: MartStore, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Per-assessment sums of inserted results, kept current as loads record their plans.
-
-    The stream follows the index of plans, so rows of a load that stopped
-    before recording its plan never count. Each micro-batch adds its plans'
-    sums to the snapshot before it and writes the new one (one row per
-    assessment) under ``<store>/kpi_state``, indexed by epoch; a repeated
-    epoch starts from the same snapshot again.
-    """
-    spark = store.spark
-    _snapshot_base_sums(store)
-
-    def save(plans: DataFrame, epoch_id: int) -> None:
-        runs = [r.run_id for r in plans.where(F.col("table_name") == "assessment_results").collect()]
-        if not runs:
-            return
-        sums = _plan_rows(store, runs).groupBy("assessment_id").agg(*kpi_sums())
-        before = _latest_sums(store, epoch_id)
-        if before is not None:
-            sums = before.unionByName(sums).groupBy("assessment_id").agg(*merge_kpi_sums())
-        location = store.path("kpi_state", f"epoch-{epoch_id:012d}-{new_run_id()}")
-        sums.write.mode("errorifexists").parquet(location)
-        spark.createDataFrame([(epoch_id, location)], QUARANTINE_INDEX_SCHEMA) \
-            .write.mode("append").parquet(store.path("kpi_state_index"))
-
-    writer = (spark.readStream.schema(PLAN_INDEX_SCHEMA).parquet(store.path("load_plan_index"))
-              .writeStream.foreachBatch(save).option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now).start()
-
-
-def _plan_rows(store: MartStore, runs: list[str]) -> DataFrame:
-    paths = [store.plan_path("assessment_results", run, "rows") for run in runs]
-    return store.spark.read.schema(PLAN_ROW_SCHEMA).parquet(*paths)
-
-
-def _latest_sums(store: MartStore, before_epoch: int | None = None) -> DataFrame | None:
-    """The last snapshot of the streamed sums, or the last before an epoch."""
-    if not store._exists(store.path("kpi_state_index")):
-        return None
-    index = store.spark.read.schema(QUARANTINE_INDEX_SCHEMA).parquet(store.path("kpi_state_index"))
-    if before_epoch is not None:
-        index = index.where(F.col("epoch_id") < before_epoch)
-    latest = index.orderBy(F.desc("epoch_id"), F.desc("path")).first()
-    return store.spark.read.parquet(latest["path"]) if latest else None
-
-
-def _snapshot_base_sums(store: MartStore) -> None:
-    """Per-assessment sums of the stored results that no recorded plan inserted, saved once.
-
-    The stream covers every recorded plan's rows, so the base leaves them out
-    whenever it is taken; no result is counted twice.
-    """
-    location = store.path("kpi_base")
-    if store._exists(location):
-        return
-    stored = store.table("assessment_results")
-    runs = [r.run_id for r in store.plan_index().where(F.col("table_name") == "assessment_results").distinct().collect()]
-    if runs:
-        stored = stored.join(_plan_rows(store, runs).select("result_id"), "result_id", "left_anti")
-    stored.groupBy("assessment_id").agg(*kpi_sums()).write.mode("errorifexists").parquet(location)
+    """Keep the KPI sums current with every new version of the mart, whatever job wrote it."""
+    update_kpis(store)
+    versions = store.spark.readStream.schema("number long").json(store.path("versions"))
+    return _start(versions, lambda _, epoch_id: update_kpis(store), checkpoint, available_now)
 
 
 def current_module_kpis(store: MartStore) -> DataFrame:
-    """Module KPIs over the results stored before streaming plus every result streamed in since."""
-    spark = store.spark
-    base = spark.read.parquet(store.path("kpi_base"))
-    streamed = _latest_sums(store)
-    sums = base if streamed is None else base.unionByName(streamed)
-    assessments = store.table("assessments").select("assessment_id", "module_id")
-    modules = store.table("learning_modules").select("module_id", "module_code", "module_name")
-    return (sums.join(assessments, "assessment_id").join(modules, "module_id")
-            .groupBy("module_code", "module_name").agg(*merge_kpi_sums())
-            .select("module_code", "module_name", "result_count", mean_score().alias("average_score"),
-                    "passed_count", pass_rate().alias("pass_rate_percent"))
-            .orderBy(F.desc("pass_rate_percent"), F.desc("average_score"), "module_code"))
+    """Module KPIs from the sums kept so far."""
+    return module_kpis(store)
 
 
 def start_result_validation(spark: SparkSession, landing: str, output: str, checkpoint: str,
                             available_now: bool = True) -> StreamingQuery:
-    """Quarantine faulty staged result rows of each arriving batch, with reasons.
-
-    Checks within a batch (repeated pairs) see the whole batch, since a batch
-    never spans micro-batches. A micro-batch's quarantine is written to its own folder and then indexed
-    by epoch; a re-executed epoch that is already indexed is skipped.
+    """Quarantine faulty staged results of each batch, however its rows arrive.
+
+    ``output`` keeps, per batch, how often each staged row has arrived. When a
+    batch is complete, its rows are judged together, so a pair whose two rows
+    came weeks apart is found. Should more rows follow, the batch is judged
+    again and the later judgement counts. What a micro-batch keeps and what it
+    finds appear in one step, with the mark that it is done: a micro-batch that
+    is run again changes nothing. :func:`finish_validation` judges batches that
+    no marker has closed.
     """
-    index_path = f"{output.rstrip('/')}/index"
-
-    def check(batch: DataFrame, epoch_id: int) -> None:
-        jvm = spark.sparkContext._jvm
-        index = jvm.org.apache.hadoop.fs.Path(index_path)
-        fs = index.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if fs.exists(index):
-            done = spark.read.schema(QUARANTINE_INDEX_SCHEMA).parquet(index_path)
-            if not done.where(F.col("epoch_id") == epoch_id).isEmpty():
-                return
-        location = f"{output.rstrip('/')}/epoch-{epoch_id:012d}-{new_run_id()}"
-        validate_staged_results(delivered_rows(batch)).quarantine.write.mode("errorifexists").parquet(location)
-        spark.createDataFrame([(epoch_id, location)], QUARANTINE_INDEX_SCHEMA) \
-            .write.mode("append").parquet(index_path)
+    done = f"micro-batch of {checkpoint}"
 
-    writer = (deliveries(spark, landing).writeStream
-              .foreachBatch(check).option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now).start()
+    def check(notes: DataFrame, epoch_id: int) -> None:
+        store = MartStore(spark, output)
+        with store.writing():
+            if store.version().marks.get(done, -1) >= epoch_id:
+                return
+            counted = delivered_rows(notes).groupBy("batch_id", *RESULT_COLUMNS).agg(F.count("*").alias("rows"))
+            # Sorted by batch, so that judging one reads only its own row groups.
+            arrived = store.write("arrived", counted.sortWithinPartitions("batch_id"), new_run_id())
+            touched = spark.read.parquet(arrived).select("batch_id").distinct()
+            again = touched.join(store.own_rows("judged", JUDGED_SCHEMA), "batch_id", "left_semi")
+            complete = notes.where("batch_id is not null").select("batch_id").union(again).distinct()
+            _judge(store, [r.batch_id for r in complete.collect()], {"arrived": arrived}, {done: epoch_id})
+
+    return _start(deliveries(spark, landing), check, checkpoint, available_now)
+
+
+def _judge(store: MartStore, batches: list[int], add: dict[str, str], marks: dict[str, int]) -> None:
+    """Judge batches by all that has arrived of them, and record it together with ``add`` and ``marks``."""
+    if batches:
+        run_id = new_run_id()
+        folders = [*store.version().folders.get("arrived", []), *([add["arrived"]] if "arrived" in add else [])]
+        rows = store.read_folders(folders, ARRIVED_SCHEMA).where(F.col("batch_id").isin(batches))
+        faulty = validate_staged_results(rows, F.col("rows")).quarantine.withColumn("run_id", F.lit(run_id))
+        judged = store.spark.createDataFrame([(b, run_id) for b in batches], JUDGED_SCHEMA)
+        add = add | {"quarantine": store.write("quarantine", faulty, run_id), "judged": store.write("judged", judged.coalesce(1), run_id)}
+    if add or marks:
+        store.commit(add, marks=marks)
+
+
+def finish_validation(spark: SparkSession, output: str) -> None:
+    """Judge the batches that are still open: the stream has ended, so they are complete."""
+    store = MartStore(spark, output)
+    with store.writing():
+        open_ = store.own_rows("arrived", ARRIVED_SCHEMA).join(store.own_rows("judged", JUDGED_SCHEMA), "batch_id", "left_anti")
+        _judge(store, [r.batch_id for r in open_.select("batch_id").distinct().collect()], {}, {})
 
 
 def quarantined_results(spark: SparkSession, output: str) -> DataFrame:
-    """All quarantined rows written by the validation stream (indexed micro-batches only)."""
-    index = spark.read.schema(QUARANTINE_INDEX_SCHEMA).parquet(f"{output.rstrip('/')}/index")
-    paths = [r["path"] for r in index.dropDuplicates(["epoch_id"]).collect()]
-    schema = T.StructType([T.StructField("batch_id", T.LongType()),
-                           *[f for f in STAGED_SCHEMAS["staged_results"].fields if f.name in RESULT_COLUMNS],
-                           T.StructField("reason", T.StringType()),
-                           T.StructField("row_count", T.LongType())])
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return (spark.read.schema(schema).parquet(*paths)
+    """Quarantined rows of every judged batch, by its latest judgement."""
+    store = MartStore(spark, output)
+    latest = store.own_rows("judged", JUDGED_SCHEMA).groupBy("batch_id").agg(F.max("run_id").alias("run_id"))
+    return (store.own_rows("quarantine", QUARANTINE_SCHEMA).join(latest, ["batch_id", "run_id"], "left_semi")
             .select("batch_id", *RESULT_COLUMNS, "reason", "row_count"))

@@ -2,9 +2,10 @@
 
 from pyspark.sql import functions as F
 
-from scorebook.plans import loads, reports
+from scorebook.plans import corrections, loads, reports
 from scorebook.plans.validation import validate_staged_results
 from scorebook.sources.tables import Mart, read_staged
+from scorebook.streaming import kpis
 from scorebook.streaming import results as streams
 
 KEY = ["assessment_id", "learner_id", "score", "passed", "batch_id"]
@@ -43,6 +44,45 @@ def test_late_rows_and_late_parents_are_taken_up(spark, tiny):
     loads.refresh_mart(store, staged)
     assert first < store.table("assessment_results").count() - spark.read.parquet(f"{tiny}/assessment_results.parquet").count()
     assert store.row_counts() == whole.row_counts()
-    plans = store.plan_index().count()
+    version = store.latest()
     loads.refresh_mart(store, staged)
-    assert store.row_counts() == whole.row_counts() and store.plan_index().count() == plans
+    assert store.row_counts() == whole.row_counts() and store.latest() == version
+
+
+def test_batches_in_pieces_are_judged_whole(spark, tiny, tmp_path):
+    """Made-up pieces: rows of all batches dealt out at random, with markers early, late or missing, and a restart."""
+    staged = read_staged(spark, tiny).staged_results
+    want = validate_staged_results(staged).quarantine
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    batches = sorted(r.batch_id for r in staged.select("batch_id").distinct().collect())
+    dealt = staged.withColumn("_piece", F.pmod(F.xxhash64("learner_code", "received_at", "score"), F.lit(5))).checkpoint()
+    for piece in range(5):
+        streams.deliver_piece(dealt.where(F.col("_piece") == piece).drop("_piece"), landing)
+        for batch in batches[piece::6]:
+            streams.close_batch(spark, landing, batch)
+        if piece in (1, 4):
+            streams.start_result_validation(spark, landing, out, str(tmp_path / "progress")).awaitTermination()
+    streams.finish_validation(spark, out)
+    found = streams.quarantined_results(spark, out)
+    assert rows(found, found.columns) == rows(want, found.columns)
+    assert found.where("reason = 'repeated_pair'").count() > 0
+
+
+def test_kpis_follow_corrections(spark, tiny, tmp_path):
+    staged = read_staged(spark, tiny).staged_results
+    whole = loads.open_scratch_store(spark, tiny)
+    loads.load_results(whole, staged)
+    assert not corrections.apply_score_corrections(whole, staged).isEmpty()
+    store, landing = loads.open_scratch_store(spark, tiny), str(tmp_path / "landing")
+    batches = sorted(r.batch_id for r in staged.select("batch_id").distinct().collect())
+    for part in (batches[:6], batches[6:]):
+        for batch in part:
+            streams.deliver(staged.where(F.col("batch_id") == batch), landing, batch)
+        streams.start_corrected_load(store, landing, str(tmp_path / "load")).awaitTermination()
+    found = kpis.module_and_learner_kpis(store)
+    modules = found.where("level = 'module'").drop("level").toDF(*reports.module_kpis(whole.mart()).columns)
+    assert rows(modules, modules.columns) == rows(reports.module_kpis(whole.mart()), modules.columns)
+    learners = found.where("level = 'learner'").select("code", "name", "result_count", "average_score", "passed_count")
+    want = reports.learner_performance(whole.mart()).drop("failed_assessments").select(
+        "learner_code", "learner_name", "assessments_taken", "average_score", "passed_assessments")
+    assert rows(learners.toDF(*want.columns), want.columns) == rows(want, want.columns)
