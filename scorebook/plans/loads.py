@@ -17,10 +17,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from scorebook.functions.measures import pass_flag
 from scorebook.functions.rules import iso_date, to_decimal_5_2, too_long
@@ -40,7 +42,7 @@ class LoadInput:
     ``rows`` carry the key, ``batch_id``, the row-level fault flag ``_row_bad``
     and the mart values. Those with ``_resolved`` false matched no parent; of
     the rows that one staged row fans out to, one has ``_counted``. With
-    ``has_parents`` the row as staged is in ``_staged``.
+    ``has_parents`` an unresolved row is in ``_staged`` as it was staged.
     """
 
     table: str
@@ -108,9 +110,9 @@ def learners_input(staged: DataFrame, ignore_case: bool = False) -> LoadInput:
     return LoadInput("learners", rows, ["learner_code"], ["learner_code", "learner_name"], True)
 
 
-def _as_staged(staged: DataFrame) -> Column:
-    """The row as delivered, to judge it again if it matches no parent yet."""
-    return F.struct(*[c for c in staged.columns if c != "_retried"]).alias("_staged")
+def _if_unresolved(staged: DataFrame, resolved: Column) -> Column:
+    """The row as delivered, to judge it again, if it matches no parent yet."""
+    return F.when(~resolved, F.struct(*[c for c in staged.columns if c != "_retried"])).alias("_staged")
 
 
 def assessments_input(staged: DataFrame, modules: DataFrame) -> LoadInput:
@@ -125,7 +127,7 @@ def assessments_input(staged: DataFrame, modules: DataFrame) -> LoadInput:
         to_decimal_5_2("max_score").alias("max_score"),
         to_decimal_5_2("pass_score").alias("pass_score"),
         "batch_id", "received_at", "_retried", bad.alias("_row_bad"), F.col("module_id").isNotNull().alias("_resolved"),
-        F.coalesce("_first", F.lit(True)).alias("_counted"), _as_staged(staged))
+        F.coalesce("_first", F.lit(True)).alias("_counted"), _if_unresolved(staged, F.col("module_id").isNotNull()))
     return LoadInput("assessments", rows, ["assessment_name"],
                      ["module_id", "assessment_name", "assessment_date", "max_score", "pass_score"], False, has_parents=True)
 
@@ -137,7 +139,7 @@ def results_input(staged: DataFrame, assessments: DataFrame, learners: DataFrame
         to_decimal_5_2("score").alias("_stored_score"),
         pass_flag("score", "pass_score").alias("passed"),
         "batch_id", "received_at", "_retried", bad.alias("_row_bad"), "_resolved", "_counted",
-        _as_staged(staged)).withColumnRenamed("_stored_score", "score")
+        _if_unresolved(staged, F.col("_resolved"))).withColumnRenamed("_stored_score", "score")
     return LoadInput("assessment_results", rows, ["assessment_id", "learner_id"],
                      ["assessment_id", "learner_id", "score", "passed"], True, has_parents=True)
 
@@ -157,23 +159,22 @@ def plan_load(store: MartStore, item: LoadInput, run_id: str) -> LoadPlan:
     batches = sorted(per_batch)
     replay = replay_marked(marked.where("_resolved"), item.key, batches, item.repeat_is_bad)
 
-    inserted = replay.rows.where("_inserted").select(*item.values, "batch_id")
-    start = store.id_high_water(item.table)
-    numbered = assign_dense_ids(inserted, spec.id_column, ["batch_id", *item.values], start)
-    dispositions = (replay.rows.groupBy("batch_id")
-                    .agg(F.count_if(F.col("_status") == "known").alias("known_rows"),
-                         F.count_if(F.col("_status") == "new").alias("new_rows"),
-                         F.count_if("_inserted").alias("inserted_rows"),
-                         F.count_if(F.col("_inserted") & F.col("_retried")).alias("retried_rows")))
-    accepted = set(replay.accepted)
-    outcome = store.spark.createDataFrame(
-        [(item.table, b, b in accepted, *per_batch[b], run_id) for b in batches],
-        "table_name string, batch_id bigint, accepted boolean, staged_rows bigint, seen_until timestamp, unresolved_rows bigint, run_id string")
-    outcome = outcome.join(dispositions, "batch_id", "left").na.fill(0, ["known_rows", "new_rows", "inserted_rows", "retried_rows"])
-
-    folders = {"load_log": store.write("load_log", outcome.select(*LEDGER_SCHEMA.names).coalesce(1), run_id)}
-    added = store.spark.read.schema(LEDGER_SCHEMA).parquet(folders["load_log"]).agg(F.sum("inserted_rows")).first()[0] or 0
+    # How each batch's rows went: again one row per delivery.
+    went = replay.rows.groupBy("batch_id").agg(
+        F.count_if(F.col("_status") == "known"), F.count_if(F.col("_status") == "new"), F.count_if("_inserted"),
+        F.count_if(F.col("_inserted") & F.col("_retried"))).collect()
+    dispositions = {r[0]: r[1:] for r in went}
+    accepted, start = set(replay.accepted), store.id_high_water(item.table)
+    outcome = []
+    for b in batches:
+        (staged, until, unresolved), (known, new, inserted, retried) = per_batch[b], dispositions.get(b, (0, 0, 0, 0))
+        outcome.append((item.table, b, b in accepted, staged, unresolved, known, new, inserted, run_id, retried, until))
+    log = pa.Table.from_pylist([dict(zip(LEDGER_SCHEMA.names, row)) for row in outcome], to_arrow_schema(LEDGER_SCHEMA))
+    folders = {"load_log": store.write("load_log", store.spark.createDataFrame(log, LEDGER_SCHEMA).coalesce(1), run_id)}
+    added = sum(row[7] for row in outcome)
     if added:
+        rows = replay.rows.where("_inserted").select(*item.values, "batch_id")
+        numbered = assign_dense_ids(rows, spec.id_column, ["batch_id", *item.values], start)
         folders[item.table] = store.write(item.table, numbered.select(spec.id_column, *item.values, "batch_id"), run_id)
     if item.has_parents:
         left = item.unresolved(marked).where(F.col("batch_id").isin(replay.accepted))
