@@ -90,15 +90,15 @@ def add_gaps(sums: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 
 
 def pair_gaps(priced: DataFrame) -> DataFrame:
-    """Sum the gaps of all pairs of groups; ``priced`` has ``lang``, ``total`` and the term's ``prices`` in every group.
+    """Sum the gaps of all pairs of groups; ``priced`` has ``lang``, ``term``, ``total`` and the term's ``prices`` in every group.
 
     Terms come in order of frequency, since those of like frequency share
-    levels. More than TILE groups meet tile by tile, so that a task holds the
+    levels; many rare terms have the same, so the term itself parts them. More than TILE groups meet tile by tile, so that a task holds the
     sums of one pair of tiles.
     """
     tiles = F.sequence(F.lit(0), F.floor((F.size("prices") - 1) / TILE).cast("int"))
     tiled = (priced.withColumn("i", F.explode(tiles)).withColumn("j", F.explode(F.filter(tiles, lambda j: j >= F.col("i"))))
-             .select("lang", "i", "j", "total", *[F.slice("prices", F.col(k) * TILE + 1, F.lit(TILE)).alias(name)
+             .select("lang", "i", "j", "total", F.xxhash64("term").alias("mark"), *[F.slice("prices", F.col(k) * TILE + 1, F.lit(TILE)).alias(name)
                                                   for k, name in (("i", "left"), ("j", "right"))]))
     keys = ["lang", "i", "j"]
 
@@ -125,7 +125,7 @@ def pair_gaps(priced: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * sums.size, pa.string()), "place": pa.array(first, pa.int32()),
                                                   "other": pa.array(second, pa.int32()), "value": pa.array(sums.ravel())})
 
-    return (tiled.repartitionByRange("lang", "i", "j", "total").sortWithinPartitions(*keys, "total")
+    return (tiled.repartitionByRange("lang", "i", "j", "total", "mark").sortWithinPartitions(*keys, "total")
             .mapInArrow(multiply, "lang string, place int, other int, value long")
             .groupBy("lang", "place", "other").agg(F.sum("value").alias("value")))
 
@@ -158,7 +158,7 @@ def compare_sources(documents: DataFrame, least: int = 10, ranks: int = 10) -> D
 
     members = groups.groupBy("lang").agg(F.first("terms").alias("terms"), F.sort_array(F.collect_list(F.struct("source", "size"))).alias("members"))
     counts = F.map_from_entries("uses")
-    priced = kept.join(members, "lang").withColumn("counts", counts).select("lang", "total", F.transform(
+    priced = kept.join(members, "lang").withColumn("counts", counts).select("lang", "term", "total", F.transform(
         "members", lambda m: price(F.coalesce(F.get(F.transform(F.array(m), lambda x: F.try_element_at("counts", x["source"])), F.lit(0)), F.lit(0)),
                                    m["size"], F.col("terms"))).alias("prices"))
     placed = members.select("lang", F.posexplode("members").alias("place", "member")).select("lang", "place", F.col("member.source").alias("source"))

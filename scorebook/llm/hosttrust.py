@@ -25,8 +25,11 @@ class Rule:
 RULES = (Rule("allow", "org"), Rule("block", "example.org", "/es/"), Rule("block", "example.org", "/en/1"),
          Rule("allow", "com", "/fr/"), Rule("block", "com", "/de/"))
 
-#: Share of a host's score that moves on along its links, and how often it moves.
-DAMPING, STEPS = 0.6, 8
+#: Share of a host's score that moves on along its links, and the largest change of a score that may be left out.
+DAMPING, TOLERANCE = 0.6, 1e-6
+
+#: Steps between two looks at how far the scores have come.
+_STRIDE = 4
 
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?(?:https?:)?//([^/?#"'\s>]+)"""
@@ -63,24 +66,28 @@ def host_links(pages: DataFrame) -> DataFrame:
 def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """Personalised PageRank of ``trust`` along the links and of ``distrust`` against them.
 
-    ``seeds`` has ``host``, ``trust`` and ``distrust``. Each step is one join
-    with the links and one sum per host; a host that everyone links to is
-    summed before the shuffle.
+    ``seeds`` has ``host``, ``trust`` and ``distrust``, each up to 1. Steps go
+    on until no host is newly reached and what still moves is below TOLERANCE
+    of the seeds. Each step is one join with the links and one sum per host; a
+    host that everyone links to is summed before the shuffle.
     """
     against = links.groupBy("target").agg(F.sum("share").alias("total")).join(links, "target")
     edges = (links.select("source", "target", "share", F.lit(0.0).alias("back"))
              .unionByName(against.select(F.col("target").alias("source"), F.col("source").alias("target"), F.lit(0.0).alias("share"),
                                          (F.col("share") / F.col("total")).alias("back"))).checkpoint())
     base = seeds.select("host", (F.col("trust") * (1 - DAMPING)).alias("trust"), (F.col("distrust") * (1 - DAMPING)).alias("distrust"))
-    scores = base
-    for step in range(STEPS):
-        moved = (scores.withColumnRenamed("host", "source").join(edges, "source")
-                 .select(F.col("target").alias("host"), (F.col("trust") * F.col("share") * DAMPING).alias("trust"),
-                         (F.col("distrust") * F.col("back") * DAMPING).alias("distrust")))
-        scores = base.unionByName(moved).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
-        if step % 4 == 3:
-            scores = scores.checkpoint()
-    return scores
+    scores, steps, reached = base, 0, None
+    while True:
+        for _ in range(_STRIDE):
+            moved = (scores.withColumnRenamed("host", "source").join(edges, "source")
+                     .select(F.col("target").alias("host"), (F.col("trust") * F.col("share") * DAMPING).alias("trust"),
+                             (F.col("distrust") * F.col("back") * DAMPING).alias("distrust")))
+            scores = base.unionByName(moved).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
+        scores, steps = scores.checkpoint(), steps + _STRIDE
+        # Hosts once reached stay so: equal numbers are equal hosts.
+        before, reached = reached, scores.agg(F.count_if(F.col("trust") > 0), F.count_if(F.col("distrust") > 0)).first()
+        if reached == before and DAMPING ** steps < TOLERANCE:
+            return scores
 
 
 def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:

@@ -14,8 +14,11 @@ from scorebook.session import ensure_checkpoint_dir
 #: Words in a k-mer and in the inner substrings that decide whether it is chosen.
 KMER, INNER = 7, 2
 
-#: Texts of fewer characters are cut into characters instead of words.
-SHORT = 250
+#: Empty units before and after a text, so that its first and last words stand in as many k-mers as there are units.
+PAD = 3
+
+#: Words end at ASCII white space; beyond its first 24 characters a word goes on as single characters.
+BREAK = r"[\x20\x09-\x0D]+|(?<=[^\x20\x09-\x0D]{24})(?=[^\x20\x09-\x0D])"
 
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -28,8 +31,11 @@ def anchors(text: str) -> Column:
 
     A k-mer is chosen if the least hash of its inner substrings stands at its
     first or last place. That depends on the k-mer alone, so an edit changes
-    no anchor beyond the k-mers it touches. A text of fewer than KMER units
-    has one anchor, its whole text; a null or empty one has none.
+    no anchor beyond the k-mers it touches. Units are words, and the single
+    characters of what is beyond a word's usual length, so a text without
+    spaces has anchors too. Texts of any length are cut alike. A text without
+    a chosen k-mer has one anchor, its whole text; a null or empty one has
+    none.
     """
     inner = KMER - INNER + 1
 
@@ -48,9 +54,9 @@ def anchors(text: str) -> Column:
         return F.when(F.size(found) > 0, found).otherwise(F.array(F.hash(F.array_join(units.cast("array<string>"), " "))))
 
     value = F.coalesce(text, F.lit(""))
-    parts = F.split(value, F.when(F.length(value) < SHORT, "").otherwise(r"[\x20\x09-\x0D]+"))
+    edge = F.array_repeat(F.lit(0).cast("long"), PAD)
     return F.when(value == "", F.array().cast("array<int>")).otherwise(
-        _bind(F.transform(parts, lambda x: F.xxhash64(x)), of_units))
+        _bind(F.concat(edge, F.transform(F.split(value, BREAK), lambda x: F.xxhash64(x)), edge), of_units))
 
 
 def fingerprint(found: str) -> Column:
