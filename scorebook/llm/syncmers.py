@@ -17,8 +17,8 @@ KMER, INNER = 7, 2
 #: Empty units before and after a text, so that its first and last words stand in as many k-mers as there are units.
 PAD = 3
 
-#: Words end at ASCII white space; beyond its first 24 characters a word goes on as single characters.
-BREAK = r"[\x20\x09-\x0D]+|(?<=[^\x20\x09-\x0D]{24})(?=[^\x20\x09-\x0D])"
+#: Characters of a word that are one unit; what is beyond them goes on as single characters.
+WORD = 24
 
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -26,6 +26,17 @@ def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def _units(text: Column) -> Column:
+    """Words between ASCII white space, long ones cut; few texts have any, so the others are passed on as they are."""
+    def cut(words: Column) -> Column:
+        rest = lambda word: F.split(F.substring(word, F.lit(WORD + 1), F.length(word) - WORD), "")
+        parts = F.transform(words, lambda w: F.when(F.length(w) <= WORD, F.array(w)).otherwise(
+            F.concat(F.array(F.substring(w, 1, WORD)), rest(w))))
+        return F.when(F.exists(words, lambda w: F.octet_length(w) > WORD), F.flatten(parts)).otherwise(words)
+
+    return _bind(F.split(text, r"[\x20\x09-\x0D]+"), cut)
+
+
 def anchors(text: str) -> Column:
     """Hashes of the text's closed syncmers, in text order, each once.
 
@@ -56,7 +67,7 @@ def anchors(text: str) -> Column:
     value = F.coalesce(text, F.lit(""))
     edge = F.array_repeat(F.lit(0).cast("long"), PAD)
     return F.when(value == "", F.array().cast("array<int>")).otherwise(
-        _bind(F.concat(edge, F.transform(F.split(value, BREAK), lambda x: F.xxhash64(x)), edge), of_units))
+        _bind(F.concat(edge, F.transform(_units(value), lambda x: F.xxhash64(x)), edge), of_units))
 
 
 def fingerprint(found: str) -> Column:

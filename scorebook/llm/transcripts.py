@@ -9,6 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ROLES = ("user", "assistant", "system")
@@ -27,25 +28,28 @@ def read_line(line: str, after_blank: bool) -> tuple[int, str]:
     """What the model sees of a line, and the line without its speaker marker.
 
     The symbol says whose marker it is (an unknown name, or none, are cases of
-    their own), whether a blank line stands before, whether it asks, and how
-    long it is. Only known speakers' markers are cut off.
+    their own), if nobody's known whether a blank line stands before, whether it
+    asks, and how long it is. Only known speakers' markers are cut off.
     """
     found = _MARKER.match(line)
     name = next(filter(None, found.groups()), "").lower() if found else ""
     speaker = _SPEAKERS.get(name, 3 if name else 4)
     length = 0 if len(line) < 40 else 1 if len(line) < 200 else 2
-    symbol = ((speaker * 2 + after_blank) * 2 + line.rstrip().endswith("?")) * 3 + length
+    symbol = ((speaker * 2 + (after_blank and speaker > 2)) * 2 + line.rstrip().endswith("?")) * 3 + length
     return symbol, line[found.end():] if speaker < 3 else line
 
 
 def _observe(transcript: str) -> tuple[list[int], list[str]]:
-    symbols, texts, blank = [], [], False
+    """Symbols and texts of the lines that are not blank; a text begins with the line breaks of the blank lines before it."""
+    symbols, texts, blanks = [], [], 0
     for line in transcript.split("\n"):
         if line.strip():
-            symbol, text = read_line(line, blank)
+            symbol, text = read_line(line, blanks > 0)
             symbols.append(symbol)
-            texts.append(text)
-        blank = not line.strip()
+            texts.append("\n" * blanks + text)
+            blanks = 0
+        else:
+            blanks += 1
     return symbols, texts
 
 
@@ -71,13 +75,17 @@ class RoleModel:
 
 
 def fit_roles(transcripts: list[str], roles: list[list[int]], smoothing: float = 0.1) -> RoleModel:
-    """Fit by counting. ``roles`` has a state for each line that is not blank: the role, plus 3 on later lines of a turn."""
+    """Fit by counting. ``roles`` has a state for each line that is not blank: the role, plus 3 on later lines of a turn.
+
+    A transcript with another number of such lines is left out.
+    """
     start, move, emit = np.full(_STATES, smoothing), np.full((_STATES, _STATES), smoothing), np.full((_STATES, _SYMBOLS), smoothing)
     for transcript, states in zip(transcripts, roles):
-        if states:
+        symbols = _observe(transcript)[0]
+        if states and len(states) == len(symbols):
             start[states[0]] += 1
             np.add.at(move, (states[:-1], states[1:]), 1)
-            np.add.at(emit, (states, _observe(transcript)[0]), 1)
+            np.add.at(emit, (states, symbols), 1)
     start[len(ROLES):] = 1e-12
     for role in range(len(ROLES)):  # a later line continues the turn before it
         for state in range(_STATES):
@@ -86,6 +94,17 @@ def fit_roles(transcripts: list[str], roles: list[list[int]], smoothing: float =
         return RoleModel(*(np.log(x / x.sum(axis=-1, keepdims=True)) for x in (start, move, emit)))
 
 
+def fit_on_sample(labelled: DataFrame, sample: int = 5_000) -> RoleModel:
+    """Fit to about ``sample`` rows with ``transcript`` and ``states``, drawn by a hash of the transcript.
+
+    Only drawn rows leave their tasks. All rows are drawn if there are fewer.
+    """
+    share = sample / max(labelled.count(), sample)
+    drawn = labelled.where(F.pmod(F.xxhash64("transcript"), F.lit(1_000_000)) < int(share * 1_000_000)).select("transcript", "states")
+    rows = drawn.limit(2 * sample).collect()
+    return fit_roles([r.transcript for r in rows], [r.states for r in rows])
+
+
 def parse(transcript: str, model: RoleModel) -> list[dict[str, str]]:
     """Turns of a transcript with role and text; without any text, none."""
     symbols, texts = _observe(transcript)

@@ -1,3 +1,6 @@
+from itertools import product
+
+import numpy as np
 from pyspark.sql import functions as F
 
 from scorebook.llm import sitetree, transcripts
@@ -48,3 +51,29 @@ def test_roles_are_recovered_where_markers_are_missing(spark):
     frame = spark.createDataFrame([(1, None), (2, ""), (2, "AI: hi")], "conv_id long, transcript string")
     found = [r.chat for r in transcripts.format_chats(frame, model).orderBy("chat").collect()]
     assert found == ["", "", "<|assistant|>\nhi<|end|>\n"]
+
+
+def test_paragraphs_and_code_stay_in_their_turn(spark):
+    """The chats are made up for this test: answers have blank lines inside, and some turns lack a marker without one."""
+    chats, states = [], []
+    for k in range(90):
+        marked = "" if k % 6 == 0 else "Assistant: "
+        chats.append(f"User: How do I do {k}?\n{marked}Here it is:\n\ndef f():\n    return {k}\n\n\nThat is all.\nUser: Thanks")
+        states.append([0, 1, 4, 4, 4, 0])
+    model = transcripts.fit_on_sample(spark.createDataFrame(list(zip(chats, states)), "transcript string, states array<int>"))
+    turns = transcripts.parse("Human: Write f.\nAI: Here it is:\n\ndef f(): ...\n\n\nDone.\n\nHuman: Thanks", model)
+    assert turns == [{"role": "user", "text": "Write f."}, {"role": "assistant", "text": "Here it is:\n\ndef f(): ...\n\n\nDone."},
+                     {"role": "user", "text": "Thanks"}]
+
+
+def test_the_likeliest_path_equals_trying_all():
+    random = np.random.default_rng(4)
+    model = transcripts.RoleModel(*(np.log(random.dirichlet(np.ones(n), shape)) for n, shape in ((6, None), (6, 6), (60, 6))))
+    for length in (1, 2, 5):
+        symbols = random.integers(0, 60, length).tolist()
+
+        def weight(path):
+            moves = sum(model.move[a, b] for a, b in zip(path, path[1:]))
+            return model.start[path[0]] + moves + sum(model.emit[state, symbol] for state, symbol in zip(path, symbols))
+
+        assert model.states(symbols) == list(max(product(range(6), repeat=length), key=weight))
