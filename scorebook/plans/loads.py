@@ -30,7 +30,7 @@ from scorebook.operators.integrity import any_of
 from scorebook.operators.keys import assign_dense_ids, match_results
 from scorebook.operators.replay import mark_stored, replay_marked
 from scorebook.sources.specs import MART_SPECS
-from scorebook.session import scratch_root
+from scorebook.session import ensure_checkpoint_dir, scratch_root
 from scorebook.sources.store import LEDGER_SCHEMA, MartStore, new_run_id
 from scorebook.sources.tables import Staged, read_staged, read_table
 
@@ -43,6 +43,8 @@ class LoadInput:
     and the mart values. Those with ``_resolved`` false matched no parent; of
     the rows that one staged row fans out to, one has ``_counted``. With
     ``has_parents`` an unresolved row is in ``_staged`` as it was staged.
+    ``touched`` has the values of the first key column that the rows may have,
+    if they can be told beforehand.
     """
 
     table: str
@@ -52,6 +54,7 @@ class LoadInput:
     repeat_is_bad: bool
     has_parents: bool = False
     stored_key: Column | None = None
+    touched: DataFrame | None = None
 
     def unresolved(self, rows: DataFrame | None = None) -> DataFrame | None:
         """Staged rows that matched no parent, as staged."""
@@ -141,14 +144,34 @@ def results_input(staged: DataFrame, assessments: DataFrame, learners: DataFrame
         "batch_id", "received_at", "_retried", bad.alias("_row_bad"), "_resolved", "_counted",
         _if_unresolved(staged, F.col("_resolved"))).withColumnRenamed("_stored_score", "score")
     return LoadInput("assessment_results", rows, ["assessment_id", "learner_id"],
-                     ["assessment_id", "learner_id", "score", "passed"], True, has_parents=True)
+                     ["assessment_id", "learner_id", "score", "passed"], True, has_parents=True,
+                     touched=assessments.join(staged.select("assessment_name"), "assessment_name", "left_semi").select("assessment_id"))
+
+
+#: Key values up to which stored rows are looked through where they are read, before any of their keys travel.
+TOUCHED_KEYS = 1_000_000
+
+
+def keys_to_compare(item: LoadInput, stored: DataFrame) -> DataFrame:
+    """Stored keys that the load's rows could have.
+
+    A delivery names few assessments, so most stored results drop out in the
+    scan. A load of more than TOUCHED_KEYS compares all stored keys.
+    """
+    if item.stored_key is not None:
+        return stored.select(item.stored_key)
+    if item.touched is not None:
+        touched = item.touched.checkpoint()
+        if touched.count() <= TOUCHED_KEYS:
+            stored = stored.join(F.broadcast(touched), item.key[0], "left_semi")
+    return stored.select(*item.key)
 
 
 def plan_load(store: MartStore, item: LoadInput, run_id: str) -> LoadPlan:
     """Decide a load over the rows of ``item`` and write what it would add; nothing counts yet."""
     spec = MART_SPECS[item.table]
-    target = store.table(item.table)
-    stored_keys = target.select(item.stored_key) if item.stored_key is not None else target.select(*item.key)
+    ensure_checkpoint_dir(store.spark)
+    stored_keys = keys_to_compare(item, store.table(item.table))
     # Parents are resolved and stored keys looked up once; all that follows reads these rows
     # (spilling to disk if needed).
     marked = mark_stored(item.rows, item.key, stored_keys).persist(StorageLevel.MEMORY_AND_DISK)

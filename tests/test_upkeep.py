@@ -185,3 +185,15 @@ def test_catching_up_inserts_what_the_first_refresh_missed(spark, tiny):
         assert r.first_inserted == counts[1][name] - counts[0][name]
         assert r.late_inserted + r.retried_inserted == counts[2][name] - counts[1][name]
     assert found["assessment_results"].late_inserted > 0 and found["learners"].unresolved_rows == 0
+
+
+@pytest.mark.parametrize("most", [loads.TOUCHED_KEYS, 0])
+def test_a_delivery_compares_only_results_of_its_assessments(spark, tiny, monkeypatch, most):
+    monkeypatch.setattr(loads, "TOUCHED_KEYS", most)
+    store, staged = loads.open_scratch_store(spark, tiny), read_table(spark, tiny, "staged_results")
+    one = staged.where(F.col("assessment_name") == staged.where("batch_id > 3 and assessment_name is not null").first().assessment_name)
+    item = loads.results_input(store.due_rows("assessment_results", one), store.table("assessments"), store.table("learners"))
+    results = store.table("assessment_results")
+    compared = loads.keys_to_compare(item, results)
+    named = store.table("assessments").join(one, "assessment_name", "left_semi").select("assessment_id")
+    assert compared.count() == (results.join(named, "assessment_id", "left_semi") if most else results).count()
