@@ -197,6 +197,37 @@ def sample_results_for_review(mart: Mart, seed: int = 42, per_module: int = 20)
             .select("module_code", "result_id", "assessment_name", "learner_code", "score", "passed"))
 
 
+def prerequisite_pass_rates(mart: Mart) -> DataFrame:
+    """For each ordered pair of modules, how learners did in the second after passing or failing the first.
+
+    A result counts once for every other module in which its learner has a
+    result of an earlier date: as after a pass if any of those is passed.
+
+    What came before is told from two dates for each learner and module, the
+    first result and the first pass. So a result meets each module at most
+    once, and the pairs are summed before they are shuffled.
+    """
+    taken = (mart.assessment_results.select("assessment_id", "learner_id", "passed")
+             .join(mart.assessments.select("assessment_id", "module_id", "assessment_date"), "assessment_id"))
+    days = taken.groupBy("learner_id", "module_id", "assessment_date").agg(F.count("*").alias("results"), F.count_if("passed").alias("passes"))
+    started = days.groupBy("learner_id", F.col("module_id").alias("earlier_id")).agg(
+        F.min("assessment_date").alias("first_result"), F.min(F.when(F.col("passes") > 0, F.col("assessment_date"))).alias("first_pass"))
+    before = days.join(started, "learner_id").where("earlier_id != module_id and first_result < assessment_date")
+    passed_before = F.coalesce(F.col("first_pass") < F.col("assessment_date"), F.lit(False))
+    sums = before.groupBy("earlier_id", "module_id").agg(*[
+        F.sum(F.when(cond, F.col(c)).otherwise(0)).alias(f"{name}_after_{when}")
+        for when, cond in (("pass", passed_before), ("fail", ~passed_before)) for name, c in (("results", "results"), ("passed", "passes"))])
+    modules = mart.learning_modules.select("module_id", "module_code")
+    earlier = modules.select(F.col("module_id").alias("earlier_id"), F.col("module_code").alias("earlier_module_code"))
+    outcome = [c for when in ("pass", "fail") for c in (
+        f"results_after_{when}", f"passed_after_{when}", percent(f"passed_after_{when}", f"results_after_{when}").alias(f"rate_after_{when}"))]
+    return sums.join(modules, "module_id").join(earlier, "earlier_id").select("earlier_module_code", "module_code", *outcome)
+
+
+def run_prerequisite_pass_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return prerequisite_pass_rates(read_mart(spark, folder))
+
+
 def run_learner_rank_in_assessment(spark: SparkSession, folder: str) -> DataFrame:
     return learner_rank_in_assessment(read_mart(spark, folder))
 

@@ -7,7 +7,7 @@ from scorebook.sources.tables import read_mart
 from tests.oracle import assert_same_rows, duck
 
 EXACT = ["learner_rank_in_assessment", "top_learners_by_module", "learner_cumulative_progress",
-         "rolling_module_pass_rate", "score_band_histogram", "module_score_median"]
+         "rolling_module_pass_rate", "score_band_histogram", "module_score_median", "prerequisite_pass_rates"]
 
 
 @pytest.mark.parametrize("name", EXACT)
