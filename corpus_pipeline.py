@@ -20,27 +20,30 @@ def _recounted(documents: DataFrame) -> DataFrame:
 
 
 def quality(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality classifier scores below one half."""
+    """Drop documents that the quality classifier scores below one half; null and empty texts are scored like any other."""
     return keep_good(documents, spark.read.parquet(f"{folder}/labels.parquet"))
 
 
 def near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies: that of the smallest doc_id, of equal ids by content, null last.
+
+    Documents without words are copies of each other.
+    """
     return keep_one_per_group(documents, distance=4, shingle=4)
 
 
 def repeated_passages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Leave passages of 50 words or more in one document only."""
+    """Leave passages of 50 words or more in one document only; a document that was nothing else goes, a null or empty one stays."""
     return _recounted(remove_repeats(documents))
 
 
 def benchmark_passages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Cut out passages of benchmark items."""
+    """Cut out passages of benchmark items; a document that was nothing else goes, a null or empty one stays."""
     return _recounted(remove_contamination(documents, spark.read.parquet(f"{folder}/benchmark.parquet")))
 
 
 def mix(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Documents that the mix takes; ``copies`` says how often."""
+    """Documents that the mix takes; ``copies`` says how often. Equal rows have equal copies."""
     mixed = mix_sources(documents.withColumn("size", count_words()))
     return mixed.where("copies > 0").select(*documents.columns, "copies")
 
