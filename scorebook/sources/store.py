@@ -195,6 +195,15 @@ class MartStore:
                     self.register(name, self._definition(name))
         return new.number
 
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Insert rows that have their ids into a mart table in one step; columns are taken by name."""
+        spec = MART_SPECS[name]
+        with self.writing():
+            folder = self.write(name, rows.select(*spec.columns), new_run_id())
+            top = self.read_folders([folder], spec.schema).agg(F.max(spec.id_column)).first()[0]
+            if top is not None:
+                self.commit({name: folder}, top_ids={name: max(int(top), self.id_high_water(name))})
+
     # Tables
 
     def provision(self) -> None:
@@ -338,7 +347,8 @@ class MartStore:
                 small = [f for f, files in sizes.items() if sum(files) < file_bytes or sum(files) < len(files) * file_bytes / 4]
                 few = -(-sum(sum(sizes[f]) for f in small) // file_bytes) or 1
                 if sum(len(sizes[f]) for f in small) > few:
-                    rows = self.spark.read.parquet(*small)
+                    # Appended rows have no batch_id, loaded ones do.
+                    rows = self.spark.read.option("mergeSchema", "true").parquet(*small)
                     merged = self.write(name, rows.coalesce(few) if few == 1 else rows.repartition(few), new_run_id())
                     self.commit(replace={name: [*(f for f in folders if f not in small), merged]})
 

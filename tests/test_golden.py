@@ -52,9 +52,9 @@ def seeded(spark, tmp_path_factory):
                                                                 for a, m, d, top, mark, _ in ASSESSMENTS]))
     results = staged("staged_results", [(a, name, Decimal(score)) for a, *_, scores in ASSESSMENTS for name, score in scores.items()])
     loads.load_results(store, results)
-    plans = store.plan_index().count()
+    version = store.latest()
     assert loads.load_results(store, results).inserted.count() == 0
-    assert store.plan_index().count() == plans and store.pending_plans("assessment_results") == []
+    assert store.latest() == version
     return Mart(**{n: store.table(n) for n in ("learning_modules", "learners", "assessments", "assessment_results")})
 
 

@@ -96,6 +96,7 @@ def test_merging_files_keeps_every_row_and_version(spark, tiny):
     for day in (*days, 1e12):
         loads.load_results(store, staged.staged_results.where(F.unix_seconds("received_at") <= day))
     loads.refresh_mart(store, staged)
+    store.append("learners", spark.createDataFrame([(10 ** 9, "X-1", "Added by hand")], "learner_id long, learner_code string, learner_name string"))
     before, version = {name: rows(table) for name, table in store.mart().tables().items()}, store.latest()
     report = {r.table_name: r for r in upkeep.compact_mart(store).collect()}
     assert {name: rows(table) for name, table in store.mart().tables().items()} == before
@@ -107,6 +108,7 @@ def test_merging_files_keeps_every_row_and_version(spark, tiny):
     store.compact()
     loads.refresh_mart(store, staged)
     assert store.latest() == merged
+    assert store.own_rows("learners", "batch_id long").where("batch_id is null").count() == 1
     assert store.remove_superseded(grace_seconds=0) and store.superseded() == []
     assert {name: rows(table) for name, table in store.mart().tables().items()} == before
 
