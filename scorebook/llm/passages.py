@@ -1,8 +1,18 @@
-"""Find passages that repeat across documents and keep one of each, by pairs of min-hashes of their windows."""
+"""Find passages that repeat across documents and keep one of each, by compact windows.
+
+A min-hash of a passage is the least hash of its shingles. All passages of a
+text that have the same one form a compact window: the shingle at its
+``centre`` is the least from ``left`` to ``right``, so each passage between
+these that holds the centre has its hash. The windows are the nodes of the
+Cartesian tree over the text's hashes. Joining the intervals of two trees
+gives the passages that share two min-hashes; documents that have one in
+common are compared shingle by shingle.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +32,16 @@ SHINGLE, PASSAGE = 5, 50
 #: Least Jaccard similarity of two passages' shingles.
 SIMILARITY = 0.8
 
-#: Keys of a window. Each is made of two min-hashes, so that one common phrase alone makes no key.
+#: Signatures of a passage. Each is made of two min-hashes, so that one common phrase alone makes none.
 KEYS = 4
 
-#: Leading bits of a signature that choose one of a filter's 64-bit words.
-FILTER_BITS = 20
+#: Most leading bits of a signature that choose one of a filter's 64-bit words, which bounds the filter to 32 MB.
+FILTER_BITS = 22
+
+#: Low bits of a hash that give way to its scrambled place, so that equal shingles have an order and places can be told from hashes.
+_PLACE_BITS = 20
+_PLACE = np.uint64((1 << _PLACE_BITS) - 1)
+_SCRAMBLE, _RESTORE = np.uint64(0x9E375), np.uint64(pow(0x9E375, -1, 1 << _PLACE_BITS))
 
 _ROW = ROW_KEY[0]
 
@@ -45,18 +60,69 @@ def window_minima(values: np.ndarray, starts: np.ndarray, width: int) -> np.ndar
     return np.minimum(behind[starts], ahead[starts + width - 1])
 
 
-def _signature_filter(signatures: DataFrame) -> np.ndarray:
-    """A bit for each signature, of a size that does not grow; signatures may share a bit."""
-    bit = F.expr(f"shiftleft(1L, int(shiftrightunsigned(signature, {64 - 6 - FILTER_BITS}) & 63L))")
-    words = (signatures.groupBy(F.expr(f"shiftrightunsigned(signature, {64 - FILTER_BITS})").alias("word")).agg(F.bit_or(bit).alias("bits"))
-             .toArrow())
-    out = np.zeros(1 << FILTER_BITS, dtype=np.int64)
+class CompactWindows(NamedTuple):
+    """Min-hashes and, for each, its place and the first and last place of the passages that have it."""
+
+    least: np.ndarray
+    centre: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+
+
+def _smaller_before(values: np.ndarray) -> np.ndarray:
+    """Place of the nearest value before each that is not larger; -1 if there is none."""
+    before, bounded = np.arange(-1, len(values) - 1), np.append(values, np.uint64(0))
+    larger = np.arange(len(values))
+    while len(larger := larger[bounded[before[larger]] > values[larger]]):
+        before[larger] = before[before[larger]]
+    return before
+
+
+def compact_windows(hashes: np.ndarray, first: np.ndarray, width: int) -> CompactWindows:
+    """Nodes of each row's Cartesian tree that span ``width`` shingles or more.
+
+    Such a node is the least of some run of ``width``, and so are the nodes
+    above it: the tree is built from those alone, about 2 in ``width`` places.
+    """
+    starts = whole_windows(first, width)
+    ranked = hashes & ~_PLACE | np.arange(len(hashes), dtype=np.uint64) * _SCRAMBLE & _PLACE
+    centre = starts + ((window_minima(ranked, starts, width) * _RESTORE - starts.astype(np.uint64)) & _PLACE).astype(np.int64)
+    centre = centre[np.append(True, centre[1:] != centre[:-1])[:len(centre)]]
+    values, row = ranked[centre], np.searchsorted(first, centre, side="right") - 1
+    before, after = _smaller_before(values), len(centre) - 1 - _smaller_before(values[::-1])[::-1]
+    left = np.maximum(np.append(centre, -1)[before] + 1, first[row])
+    right = np.minimum(np.append(centre, len(hashes))[after], first[row + 1]) - 1
+    return CompactWindows(values >> np.uint64(_PLACE_BITS), centre, left, right)
+
+
+def join_windows(one: CompactWindows, two: CompactWindows, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of windows, as places in ``one`` and ``two``, that a passage of ``width`` shingles has in common."""
+    low, high = np.searchsorted(two.centre, one.centre - width, side="right"), np.searchsorted(two.centre, one.centre + width)
+    count = high - low
+    a = np.repeat(np.arange(len(low)), count)
+    b = np.arange(len(a)) + np.repeat(low - np.cumsum(count) + count, count)
+    left, right = np.maximum(one.left[a], two.left[b]), np.minimum(one.right[a], two.right[b])
+    near, far = np.minimum(one.centre[a], two.centre[b]), np.maximum(one.centre[a], two.centre[b])
+    shared = (left <= near) & (far <= right) & (right - left + 1 >= width)
+    return a[shared], b[shared]
+
+
+def _signature_filter(signatures: DataFrame) -> tuple[np.ndarray, int]:
+    """A bit for each signature, and the number of leading bits that choose its word; signatures may share a bit.
+
+    The filter has 8 bits or more for each signature, up to its greatest size.
+    Beyond that it lets more rows through, which the join drops.
+    """
+    size = min(max(signatures.count() // 8, 1).bit_length(), FILTER_BITS)
+    bit = F.expr(f"shiftleft(1L, int(shiftrightunsigned(signature, {64 - 6 - size}) & 63L))")
+    words = signatures.groupBy(F.expr(f"shiftrightunsigned(signature, {64 - size})").alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    out = np.zeros(1 << size, dtype=np.int64)
     out[np.asarray(words.column("word"))] = np.asarray(words.column("bits"))
-    return out.view(np.uint64)
+    return out.view(np.uint64), size
 
 
 def _signatures(documents: DataFrame, width: int, wanted: Broadcast | None = None) -> DataFrame:
-    """Rows (signature, document) for the keys of all windows of ``width`` shingles; neighbours with equal keys share a row.
+    """Rows (signature, document) for the pairs of min-hashes that passages of ``width`` shingles have.
 
     With a filter ``wanted``, signatures without a bit there are left out.
     """
@@ -64,17 +130,16 @@ def _signatures(documents: DataFrame, width: int, wanted: Broadcast | None = Non
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in blocks(b, "text")):
             hashes, first = shingle_hashes(words_of(part.column("text"), NOT_SPACE), SHINGLE)
-            keys, starts = np.asarray(part.column(_ROW)), whole_windows(first, width)
-            if not len(starts):
-                continue
-            owner = np.repeat(np.arange(len(keys)), np.diff(first))[starts]
+            keys = np.asarray(part.column(_ROW))
             for k in range(KEYS):
-                one, two = (window_minima(mix(hashes, 2 * k + j), starts, width) for j in range(2))
-                new = np.append(True, (one[1:] != one[:-1]) | (two[1:] != two[:-1]) | (owner[1:] != owner[:-1]))
-                signature, row = mix(one[new] + mix(two[new]), k), keys[owner[new]]
+                one, two = (compact_windows(mix(hashes, 2 * k + j), first, width) for j in range(2))
+                a, b = join_windows(one, two, width)
+                signature = mix(one.least[a] + mix(two.least[b]), k)
+                row = keys[np.searchsorted(first, one.centre[a], side="right") - 1]
                 if wanted is not None:
-                    bit = (signature >> np.uint64(64 - 6 - FILTER_BITS)) & np.uint64(63)
-                    there = (wanted.value[signature >> np.uint64(64 - FILTER_BITS)] >> bit & np.uint64(1)).astype(bool)
+                    bits, size = wanted.value
+                    bit = (signature >> np.uint64(64 - 6 - size)) & np.uint64(63)
+                    there = (bits[signature >> np.uint64(64 - size)] >> bit & np.uint64(1)).astype(bool)
                     signature, row = signature[there], row[there]
                 yield pa.RecordBatch.from_arrays([pa.array(signature.view(np.int64)), pa.array(row)], ["signature", "row"])
 
@@ -118,7 +183,7 @@ def repeated_spans(mine: pa.Array, other: pa.Array, width: int) -> tuple[np.ndar
 
 
 def _pairs(keyed: DataFrame, width: int) -> DataFrame:
-    """Documents (``row``) that share a window's key with an earlier one (``kept_row``).
+    """Documents (``row``) that share a signature with an earlier one (``kept_row``).
 
     Every document is paired with the earliest one of each signature it has,
     so a signature of n documents makes n - 1 pairs. Most signatures are of
