@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scorebook.llm.decontamination import without_words
+from scorebook.llm.pinned import pinned
 from scorebook.llm.rowkeys import ROW_KEY, with_row_key
 from scorebook.llm.wordarrays import NOT_SPACE, blocks, mix, shingle_hashes, words_of
 from scorebook.session import ensure_checkpoint_dir
@@ -86,8 +87,9 @@ def compact_windows(hashes: np.ndarray, first: np.ndarray, width: int) -> Compac
     """
     starts = whole_windows(first, width)
     ranked = hashes & ~_PLACE | np.arange(len(hashes), dtype=np.uint64) * _SCRAMBLE & _PLACE
-    centre = starts + ((window_minima(ranked, starts, width) * _RESTORE - starts.astype(np.uint64)) & _PLACE).astype(np.int64)
-    centre = centre[np.append(True, centre[1:] != centre[:-1])[:len(centre)]]
+    least = window_minima(ranked, starts, width)
+    new = np.flatnonzero(np.append(True, least[1:] != least[:-1])[:len(least)])
+    centre = starts[new] + ((least[new] * _RESTORE - starts[new].astype(np.uint64)) & _PLACE).astype(np.int64)
     values, row = ranked[centre], np.searchsorted(first, centre, side="right") - 1
     before, after = _smaller_before(values), len(centre) - 1 - _smaller_before(values[::-1])[::-1]
     left = np.maximum(np.append(centre, -1)[before] + 1, first[row])
@@ -110,10 +112,10 @@ def join_windows(one: CompactWindows, two: CompactWindows, width: int) -> tuple[
 def _signature_filter(signatures: DataFrame) -> tuple[np.ndarray, int]:
     """A bit for each signature, and the number of leading bits that choose its word; signatures may share a bit.
 
-    The filter has 8 bits or more for each signature, up to its greatest size.
+    The filter has 16 bits or more for each signature, up to its greatest size.
     Beyond that it lets more rows through, which the join drops.
     """
-    size = min(max(signatures.count() // 8, 1).bit_length(), FILTER_BITS)
+    size = min(max(signatures.count() // 4, 1).bit_length(), FILTER_BITS)
     bit = F.expr(f"shiftleft(1L, int(shiftrightunsigned(signature, {64 - 6 - size}) & 63L))")
     words = signatures.groupBy(F.expr(f"shiftrightunsigned(signature, {64 - size})").alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
     out = np.zeros(1 << size, dtype=np.int64)
@@ -189,10 +191,10 @@ def _pairs(keyed: DataFrame, width: int) -> DataFrame:
     so a signature of n documents makes n - 1 pairs. Most signatures are of
     one document, and a filter spares them the way to the join.
     """
-    first = (_signatures(keyed, width).groupBy("signature").agg(F.min("row").alias("kept_row"), F.max("row").alias("_last"))
-             .where("kept_row < _last").select("signature", "kept_row").checkpoint())
+    first = pinned(_signatures(keyed, width).groupBy("signature").agg(F.min("row").alias("kept_row"), F.max("row").alias("_last"))
+                   .where("kept_row < _last").select("signature", "kept_row"))
     windows = _signatures(keyed, width, keyed.sparkSession.sparkContext.broadcast(_signature_filter(first)))
-    return windows.join(first, "signature").where("row != kept_row").select("row", "kept_row").distinct().checkpoint()
+    return pinned(windows.join(first, "signature").where("row != kept_row").select("row", "kept_row").distinct())
 
 
 def _cut(part: pa.RecordBatch, spans: list[tuple[int, int]]) -> pa.RecordBatch | None:
