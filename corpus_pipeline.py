@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorebook.llm.callers import columns_aside
 from scorebook.llm.decontamination import remove_contamination
 from scorebook.llm.mixing import count_words, mix_sources
 from scorebook.llm.passages import remove_repeats
@@ -42,10 +43,14 @@ def benchmark_passages(spark: SparkSession, documents: DataFrame, folder: str) -
     return _recounted(remove_contamination(documents, spark.read.parquet(f"{folder}/benchmark.parquet")))
 
 
+@columns_aside("text", "source")
+def _mixed(documents: DataFrame) -> DataFrame:
+    return mix_sources(documents.withColumn("size", count_words())).where("copies > 0").select(*documents.columns, "copies")
+
+
 def mix(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Documents that the mix takes; ``copies`` says how often. Equal rows have equal copies."""
-    mixed = mix_sources(documents.withColumn("size", count_words()))
-    return mixed.where("copies > 0").select(*documents.columns, "copies")
+    return _mixed(documents)
 
 
 STAGES = [

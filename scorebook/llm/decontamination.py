@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scorebook.llm.callers import columns_aside
 from scorebook.llm.wordarrays import ALPHANUMERIC, Words, blocks, shingle_hashes, words_of
 from scorebook.session import ensure_checkpoint_dir
 
@@ -101,6 +102,7 @@ def _scan(documents: DataFrame, windows: WindowSet, clean: bool, last: bool) ->
     return documents.mapInArrow(scan, schema)
 
 
+@columns_aside("text")
 def mark_contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10, clean: bool = False) -> DataFrame:
     """Find every occurrence of a benchmark window in the documents.
 
@@ -126,6 +128,7 @@ def mark_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     return documents
 
 
+@columns_aside("text")
 def remove_contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """Cut benchmark passages out of the texts; a document that was nothing else goes. Other texts stay as they are."""
     clean = mark_contamination(documents, benchmark, window, clean=True)

@@ -9,6 +9,8 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorebook.llm.callers import columns_aside
+
 _WARRANTY_MIT = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO
 THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT
 HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT
@@ -93,6 +95,7 @@ def licence_digests(spark: SparkSession) -> DataFrame:
             .select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "license").dropDuplicates(["digest"]))
 
 
+@columns_aside("text")
 def find_licences(documents: DataFrame, known: DataFrame) -> DataFrame:
     """Licences of documents: all columns but ``text``, with ``license``, ``scope`` and ``line``.
 

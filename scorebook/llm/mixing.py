@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorebook.llm.callers import columns_aside
 from scorebook.llm.rowkeys import ROW_KEY, with_row_key
 from scorebook.operators.keys import assign_dense_ids
 from scorebook.session import ensure_checkpoint_dir
@@ -128,6 +129,7 @@ def _decide(units: DataFrame, seed: int) -> DataFrame:
             return decided
 
 
+@columns_aside("source", "size")
 def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
                 seed: int = 17) -> DataFrame:
     """Decide how often the mix takes each document.

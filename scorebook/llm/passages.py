@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scorebook.llm.callers import columns_aside
 from scorebook.llm.decontamination import without_words
 from scorebook.llm.pinned import pinned
 from scorebook.llm.rowkeys import ROW_KEY, with_row_key
@@ -207,6 +208,7 @@ def _cut(part: pa.RecordBatch, spans: list[tuple[int, int]]) -> pa.RecordBatch |
     return part.set_column(part.schema.get_field_index("text"), "text", pa.array([text], part.column("text").type)) if text else None
 
 
+@columns_aside("text")
 def remove_repeats(documents: DataFrame, passage: int = PASSAGE, report: bool = False) -> DataFrame:
     """Cut passages of ``passage`` words or more out of all documents but one; a document that was nothing else goes.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scorebook.llm.boosting import Trees, fit
+from scorebook.llm.callers import columns_aside
 from scorebook.llm.wordarrays import NOT_SPACE, blocks, mix, words_of
 
 #: Labelled documents that the trees are fitted to, at most.
@@ -86,6 +87,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -
     return fit(values, rows["label"].to_numpy(dtype=np.float64))
 
 
+@columns_aside("text")
 def with_quality(documents: DataFrame, model: Trees, keep_text: bool = False) -> DataFrame:
     """Add ``score``, the probability of good quality, to documents; any text gets one, an empty one too.
 
@@ -103,6 +105,7 @@ def with_quality(documents: DataFrame, model: Trees, keep_text: bool = False) ->
     return documents.mapInArrow(convert, schema)
 
 
+@columns_aside("doc_id", "text")
 def keep_good(documents: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
     """Documents that score ``least`` or more, with the columns they came with."""
     return with_quality(documents, fit_quality(documents, labels), keep_text=True).where(F.col("score") >= least).drop("score")

@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorebook.llm.callers import columns_aside
 from scorebook.llm.components import connected_components
 from scorebook.llm.rowkeys import ROW_KEY, first_rows, with_row_key
 from scorebook.llm.wordarrays import NOT_SPACE, blocks, words_of
@@ -173,6 +174,7 @@ def fingerprint_links(prints: DataFrame, distance: int) -> DataFrame:
     return dealt.repartition("bucket", "p", "q").sortWithinPartitions("bucket", "p", "q").mapInArrow(compare, "a long, b long")
 
 
+@columns_aside("doc_id", "text")
 def near_duplicate_groups(documents: DataFrame, distance: int, shingle: int) -> DataFrame:
     """Give each document its ``fingerprint`` and ``component_id``, the smallest doc_id reachable over links.
 
@@ -191,6 +193,7 @@ def near_duplicate_groups(documents: DataFrame, distance: int, shingle: int) ->
     return marked.join(grouped.join(least, "_root").select("fingerprint", "component_id"), "fingerprint")
 
 
+@columns_aside("doc_id", "text")
 def keep_one_per_group(documents: DataFrame, distance: int, shingle: int) -> DataFrame:
     """Keep of each near-duplicate group the row of the smallest doc_id (ties: by content; nulls last)."""
     keyed = with_row_key(documents)

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorebook.llm.callers import columns_aside
 from scorebook.llm.hosttrust import with_host
 from scorebook.llm.wordarrays import blocks
 
@@ -178,6 +179,7 @@ def unimportant_branches(pages: DataFrame) -> DataFrame:
             .groupBy("host").agg(F.collect_set("branch").alias("branches")))
 
 
+@columns_aside("url", "html")
 def extract_text(pages: DataFrame) -> DataFrame:
     """Replace ``html`` by ``text``, the page's main text; other columns stay.
 
