@@ -25,35 +25,39 @@ def _joined(words: Words, first: int, size: int) -> bytes:
 
 
 class WindowSet:
-    """Windows of ``window`` words of benchmark items; a shorter item is one window."""
+    """Windows of ``window`` words of benchmark items; a shorter item is one window.
+
+    For each length it has the windows' hashes in order, with their items and
+    first words beside them: about 20 bytes a window, and the items' words, to
+    tell windows of equal hashes apart.
+    """
 
     def __init__(self, items: list[str], texts: pa.Array, window: int):
-        words = words_of(texts, ALPHANUMERIC)
-        self.lengths = sorted({min(window, int(n)) for n in words.counts if n})
-        self.owners: dict[bytes, set[int]] = {}
-        self.items = items
-        hashes, first = shingle_hashes(words, window)
-        for row in range(len(items)):
-            for at in range(first[row + 1] - first[row]):
-                size = min(window, int(words.counts[row]))
-                self.owners.setdefault(_joined(words, words.first[row] + at, size), set()).add(row)
-        texts = pa.array([k.decode() for k in self.owners], pa.string())
-        keys = words_of(texts, ALPHANUMERIC)
-        self.known = {n: np.zeros(_SLOTS, dtype=bool) for n in self.lengths}
-        for n in self.lengths:
-            found, start = shingle_hashes(keys, n)
-            rows = np.flatnonzero(keys.counts == n)
-            self.known[n][found[start[:-1][rows]] & np.uint64(_SLOTS - 1)] = True
+        self.items, self.words = items, words_of(texts, ALPHANUMERIC)
+        sizes = np.minimum(self.words.counts, window)
+        self.windows, self.seen = {}, {}
+        for size in np.unique(sizes[sizes > 0]).tolist():
+            hashes, first = shingle_hashes(self.words, size)
+            item = np.repeat(np.arange(len(items)), np.diff(first))
+            at = np.flatnonzero(sizes[item] == size)
+            at = at[np.argsort(hashes[at], kind="stable")]
+            self.windows[size] = hashes[at], item[at].astype(np.int32), self.words.first[item[at]] + at - first[item[at]]
+            self.seen[size] = np.zeros(min(1 << (16 * len(at)).bit_length(), _SLOTS), dtype=bool)
+            self.seen[size][hashes[at] & np.uint64(len(self.seen[size]) - 1)] = True
 
     def find(self, words: Words) -> Iterator[tuple[int, int, int, set[int]]]:
         """Row, first word in it, number of words and items of each window that occurs."""
-        for size in self.lengths:
+        for size, (known, item, begins) in self.windows.items():
             hashes, first = shingle_hashes(words, size)
-            for at in np.flatnonzero(self.known[size][hashes & np.uint64(_SLOTS - 1)]).tolist():
+            places = np.flatnonzero(self.seen[size][hashes & np.uint64(len(self.seen[size]) - 1)])
+            low, high = (np.searchsorted(known, hashes[places], side=side) for side in ("left", "right"))
+            for at, a, b in zip(*(x[low < high].tolist() for x in (places, low, high))):
                 row = int(np.searchsorted(first, at, side="right")) - 1
                 word = int(words.first[row] + at - first[row])
-                if words.first[row + 1] - word >= size and (items := self.owners.get(_joined(words, word, size))):
-                    yield row, word - int(words.first[row]), size, items
+                if words.first[row + 1] - word >= size:
+                    text = _joined(words, word, size)
+                    if items := {int(item[k]) for k in range(a, b) if _joined(self.words, begins[k], size) == text}:
+                        yield row, word - int(words.first[row]), size, items
 
 
 def without_words(text: str, words: Words, row: int, hit: np.ndarray) -> str:
