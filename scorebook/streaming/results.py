@@ -4,9 +4,10 @@ Rows arrive in folders of their own, and a note names each folder once all its
 rows are there. A note with a batch id says that the batch is complete
 (:func:`deliver`); one without is a piece, with rows of any batches
 (:func:`deliver_piece`), and a batch that came in pieces is closed by a marker
-(:func:`close_batch`). The streams follow the notes, a few per trigger. The
-checkpoint records which notes were processed, and a restart resumes after the
-last completed micro-batch.
+(:func:`close_batch`). Many batches can be delivered in one write
+(:func:`deliver_batches`). The streams follow the notes
+and take up all that wait together. The checkpoint records which notes were
+processed, and a restart resumes after the last completed micro-batch.
 
 * :func:`start_result_load` applies complete batches with the batch load's
   rules (:func:`scorebook.plans.loads.load_results`). The load's ledger makes
@@ -23,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -31,6 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from scorebook.plans.corrections import apply_score_corrections
 from scorebook.plans.loads import load_results
 from scorebook.plans.validation import RESULT_COLUMNS, validate_staged_results
+from scorebook.sources.files import SharedFiles
 from scorebook.sources.specs import STAGED_SCHEMAS
 from scorebook.sources.store import MartStore, new_run_id
 from scorebook.streaming.kpis import module_kpis, update_kpis
@@ -45,37 +47,54 @@ QUARANTINE_SCHEMA = T.StructType([_BATCH, *_VALUES, T.StructField("reason", T.St
 JUDGED_SCHEMA = T.StructType([_BATCH, T.StructField("run_id", T.StringType())])
 
 
-def _note(spark: SparkSession, landing: str, batch_id: int | None, path: str | None) -> None:
-    spark.createDataFrame([(batch_id, path)], DELIVERY_SCHEMA).coalesce(1).write.mode("append").parquet(f"{landing}/deliveries")
+def _note(spark: SparkSession, landing: str, notes: list[tuple[int | None, str | None]]) -> None:
+    """Add notes in one file, so that a stream takes them up together."""
+    spark.createDataFrame(notes, DELIVERY_SCHEMA).coalesce(1).write.mode("append").parquet(f"{landing}/deliveries")
 
 
 def deliver(rows: DataFrame, landing: str, batch_id: int) -> None:
     """Write a batch's rows in parallel, then the note that it is complete."""
     path = f"{landing}/batches/{batch_id}-{new_run_id()}"
     rows.write.mode("errorifexists").parquet(path)
-    _note(rows.sparkSession, landing, batch_id, path)
+    _note(rows.sparkSession, landing, [(batch_id, path)])
 
 
 def deliver_piece(rows: DataFrame, landing: str) -> None:
     """Write rows of any batches, more of which may follow, then a note of the piece."""
     path = f"{landing}/pieces/{new_run_id()}"
     rows.write.mode("errorifexists").parquet(path)
-    _note(rows.sparkSession, landing, None, path)
+    _note(rows.sparkSession, landing, [(None, path)])
 
 
 def close_batch(spark: SparkSession, landing: str, batch_id: int) -> None:
     """Mark a batch that came in pieces as complete."""
-    _note(spark, landing, batch_id, None)
+    _note(spark, landing, [(batch_id, None)])
 
 
-def deliveries(spark: SparkSession, landing: str, notes_per_trigger: int = 4) -> DataFrame:
-    """Notes as a stream, a bounded number per micro-batch.
+def _write_apart(rows: DataFrame, path: str, by: Column) -> dict[int, str]:
+    """Write the rows of each value of ``by`` to a folder of their own, all in one job; the folders by value."""
+    rows = rows.withColumn("delivery", by.cast("long")).where("delivery is not null")
+    rows.hint("rebalance", "delivery").write.mode("errorifexists").partitionBy("delivery").parquet(path)
+    names = SharedFiles(rows.sparkSession).names(path)
+    return {int(n.removeprefix("delivery=")): f"{path}/{n}" for n in names}
 
-    A micro-batch may cover several whole batches; the loads apply them in
-    increasing batch_id, exactly as if they had arrived one by one.
+
+def deliver_batches(rows: DataFrame, landing: str) -> None:
+    """Deliver many complete batches: one write with a folder for each batch, then their notes."""
+    written = _write_apart(rows, f"{landing}/batches/{new_run_id()}", F.col("batch_id"))
+    if written:
+        _note(rows.sparkSession, landing, sorted(written.items()))
+
+
+def deliveries(spark: SparkSession, landing: str) -> DataFrame:
+    """Notes as a stream, all that wait in one micro-batch.
+
+    The loads apply the batches of a micro-batch in increasing batch_id,
+    exactly as if they had arrived one by one, and in one pass over their rows.
+    So a stream that has fallen behind catches up at the price of a batch load,
+    however many deliveries wait.
     """
-    return (spark.readStream.schema(DELIVERY_SCHEMA).option("maxFilesPerTrigger", notes_per_trigger)
-            .parquet(f"{landing}/deliveries"))
+    return spark.readStream.schema(DELIVERY_SCHEMA).parquet(f"{landing}/deliveries")
 
 
 def delivered_rows(notes: DataFrame) -> DataFrame:

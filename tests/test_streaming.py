@@ -86,3 +86,12 @@ def test_kpis_follow_corrections(spark, tiny, tmp_path):
     want = reports.learner_performance(whole.mart()).drop("failed_assessments").select(
         "learner_code", "learner_name", "assessments_taken", "average_score", "passed_assessments")
     assert rows(learners.toDF(*want.columns), want.columns) == rows(want, want.columns)
+
+
+def test_waiting_deliveries_are_taken_up_together(spark, tiny, tmp_path):
+    staged = read_staged(spark, tiny).staged_results
+    store, landing = loads.open_scratch_store(spark, tiny), str(tmp_path / "landing")
+    for batch in sorted(r.batch_id for r in staged.select("batch_id").distinct().collect())[:6]:
+        streams.deliver(staged.where(F.col("batch_id") == batch), landing, batch)
+    streams.start_result_load(store, landing, str(tmp_path / "load")).awaitTermination()
+    assert store.latest() == 1 and store.ledger().count() == 6
