@@ -4,8 +4,8 @@ Rows arrive in folders of their own, and a note names each folder once all its
 rows are there. A note with a batch id says that the batch is complete
 (:func:`deliver`); one without is a piece, with rows of any batches
 (:func:`deliver_piece`), and a batch that came in pieces is closed by a marker
-(:func:`close_batch`). Many batches can be delivered in one write
-(:func:`deliver_batches`). The streams follow the notes
+(:func:`close_batch`). Many batches or pieces can be delivered in one write
+(:func:`deliver_batches`, :func:`deliver_pieces`). The streams follow the notes
 and take up all that wait together. The checkpoint records which notes were
 processed, and a restart resumes after the last completed micro-batch.
 
@@ -86,6 +86,14 @@ def deliver_batches(rows: DataFrame, landing: str) -> None:
         _note(rows.sparkSession, landing, sorted(written.items()))
 
 
+def deliver_pieces(rows: DataFrame, landing: str, piece: Column, closed: list[int] | None = None) -> None:
+    """Deliver many pieces, told apart by the number ``piece``, in one write; then their notes and the markers of ``closed`` batches."""
+    written = _write_apart(rows, f"{landing}/pieces/{new_run_id()}", piece)
+    notes = [(None, path) for _, path in sorted(written.items())] + [(batch, None) for batch in closed or []]
+    if notes:
+        _note(rows.sparkSession, landing, notes)
+
+
 def deliveries(spark: SparkSession, landing: str) -> DataFrame:
     """Notes as a stream, all that wait in one micro-batch.
 

@@ -95,3 +95,17 @@ def test_waiting_deliveries_are_taken_up_together(spark, tiny, tmp_path):
         streams.deliver(staged.where(F.col("batch_id") == batch), landing, batch)
     streams.start_result_load(store, landing, str(tmp_path / "load")).awaitTermination()
     assert store.latest() == 1 and store.ledger().count() == 6
+
+
+def test_deliveries_written_at_once_equal_single_ones(spark, tiny, tmp_path):
+    staged = read_staged(spark, tiny).staged_results
+    landing = str(tmp_path / "landing")
+    streams.deliver_batches(staged.where("batch_id <= 5"), landing)
+    streams.deliver_pieces(staged.where("batch_id > 5"), landing, F.dayofmonth("received_at"), [6, 7])
+    notes = spark.read.schema(streams.DELIVERY_SCHEMA).parquet(f"{landing}/deliveries")
+    assert rows(streams.delivered_rows(notes), staged.columns) == rows(staged, staged.columns)
+    named = [(r.batch_id, r.path is None) for r in notes.where("batch_id is not null").collect()]
+    assert sorted(named) == [(b, False) for b in range(1, 6)] + [(6, True), (7, True)]
+    for batch, path in notes.where("batch_id is not null and path is not null").collect():
+        part = spark.read.parquet(path)
+        assert {r.batch_id for r in part.select("batch_id").distinct().collect()} == {batch}
