@@ -3,8 +3,8 @@
 Difficulty calibration fits a Rasch model, P(pass) = sigmoid(ability -
 difficulty), by alternating Newton steps with a ridge penalty: each round is
 two aggregations of the results joined to the current parameters (per learner,
-then per assessment), and the parameters are checkpointed every round so the
-lineage does not grow. The penalty keeps learners or assessments with only
+then per assessment), each with one narrow shuffle of the results. The
+parameters are checkpointed every round so the lineage does not grow. The penalty keeps learners or assessments with only
 passes or only failures finite.
 
 Pass prediction trains a logistic regression (Spark MLlib) on features known
@@ -45,36 +45,44 @@ class Calibration:
 
 def calibrate(results: DataFrame, max_rounds: int = 30, tolerance: float = 1e-3, ridge: float = 0.5) -> Calibration:
     """Rasch difficulties and abilities from pass flags by alternating penalised Newton steps."""
-    ensure_checkpoint_dir(results.sparkSession)
-    outcomes = (results.select("assessment_id", "learner_id", F.col("passed").cast("double").alias("y"))
-                .where(F.col("y").isNotNull()).checkpoint(eager=True))
-    # Warm start: logits of smoothed pass rates, which the Newton rounds then refine.
-    difficulty = (outcomes.groupBy("assessment_id")
-                  .agg(_logit_of_rate(-1.0).alias("difficulty")).checkpoint(eager=True))
-    ability = (outcomes.groupBy("learner_id")
-               .agg(_logit_of_rate(1.0).alias("ability")).checkpoint(eager=True))
+    spark = results.sparkSession
+    ensure_checkpoint_dir(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Results are kept twice, by learner and by assessment, so that parameters travel to them. Between the two
+    # sides a result then sends one number and the key it goes to.
+    by_learner = (results.select("assessment_id", "learner_id", F.col("passed").cast("int").alias("y"))
+                  .where(F.col("y").isNotNull()).repartition(parts, "learner_id").persist())
+    pairs = by_learner.where("assessment_id is not null and learner_id is not null").select("assessment_id", "learner_id")
+    by_assessment = pairs.repartition(parts, "assessment_id").persist()
+
+    def start(key: str, other: str, sign: float, name: str) -> DataFrame:
+        """Logits of smoothed pass rates, which the Newton rounds then refine, and the passes of complete pairs."""
+        passes = F.sum(F.when(F.col(other).isNotNull(), F.col("y"))).alias("passes")
+        return by_learner.groupBy(key).agg(_logit_of_rate(sign).alias(name), passes).checkpoint(eager=True)
+
+    difficulty = start("assessment_id", "learner_id", -1.0, "difficulty")
+    ability = start("learner_id", "assessment_id", 1.0, "ability")
+    p = _sigmoid(F.col("ability") - F.col("difficulty"))
+
+    def step(sent: DataFrame, own: DataFrame, key: str, name: str, sign: int) -> DataFrame:
+        """One Newton step of the parameter ``name``, by what the other side sent to ``key``."""
+        sums = (sent.join(own.hint("shuffle_hash"), key).groupBy(key)
+                .agg(F.sum(p).alias("p"), F.sum(p * (1 - p)).alias("h"), F.first(name).alias("old"), F.first("passes").alias("passes")))
+        gradient = sign * (F.col("passes") - F.col("p")) - ridge * F.col("old")
+        return sums.select(key, "passes", "old", (F.col("old") + gradient / (F.col("h") + ridge)).alias(name)).checkpoint(eager=True)
+
     change, rounds = float("inf"), 0
     for rounds in range(1, max_rounds + 1):
-        joined = outcomes.join(difficulty, "assessment_id").join(ability, "learner_id")
-        p = _sigmoid(F.col("ability") - F.col("difficulty"))
-        ability = (joined.groupBy("learner_id")
-                   .agg(F.sum(F.col("y") - p).alias("g"), F.sum(p * (1 - p)).alias("h"),
-                        F.first("ability").alias("a"))
-                   .select("learner_id", (F.col("a") + (F.col("g") - ridge * F.col("a"))
-                                          / (F.col("h") + ridge)).alias("ability"))
-                   .checkpoint(eager=True))
-        joined = outcomes.join(difficulty, "assessment_id").join(ability, "learner_id")
-        p = _sigmoid(F.col("ability") - F.col("difficulty"))
-        updated = (joined.groupBy("assessment_id")
-                   .agg(F.sum(p - F.col("y")).alias("g"), F.sum(p * (1 - p)).alias("h"),
-                        F.first("difficulty").alias("d"))
-                   .select("assessment_id", "d", (F.col("d") + (F.col("g") - ridge * F.col("d"))
-                                                  / (F.col("h") + ridge)).alias("difficulty"))
-                   .checkpoint(eager=True))
-        change = updated.agg(F.max(F.abs(F.col("difficulty") - F.col("d")))).first()[0] or 0.0
-        difficulty = updated.select("assessment_id", "difficulty")
+        sent = by_assessment.join(difficulty.select("assessment_id", "difficulty").hint("shuffle_hash"), "assessment_id")
+        ability = step(sent.select("learner_id", "difficulty"), ability.drop("old"), "learner_id", "ability", 1)
+        sent = pairs.join(ability.select("learner_id", "ability").hint("shuffle_hash"), "learner_id")
+        difficulty = step(sent.select("assessment_id", "ability"), difficulty.drop("old"), "assessment_id", "difficulty", -1)
+        change = difficulty.agg(F.max(F.abs(F.col("difficulty") - F.col("old")))).first()[0] or 0.0
         if change < tolerance:
             break
+    by_assessment.unpersist()
+    by_learner.unpersist()
+    difficulty, ability = difficulty.select("assessment_id", "difficulty"), ability.select("learner_id", "ability")
     return Calibration(difficulty, ability, rounds, float(change), change < tolerance)
 
 
