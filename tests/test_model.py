@@ -1,4 +1,7 @@
+import math
+
 import numpy as np
+import pytest
 
 from scorebook.plans import model
 from scorebook.sources.tables import read_mart
@@ -65,3 +68,26 @@ def test_abilities_follow_pass_counts(spark, tiny):
     best = max(out, key=lambda r: r.ability)
     worst = min(out, key=lambda r: r.ability)
     assert best.passed_count / best.result_count >= worst.passed_count / worst.result_count
+
+
+def test_calibration_equals_plain_newton_steps(spark):
+    """Made-up results, some without a learner or an assessment: those count for the start only."""
+    made = [(a if (a + u) % 11 else None, u if (a * u) % 13 != 5 else None, (a * 7 + u * 5) % 9 > a % 4) for a in range(1, 7) for u in range(1, 31)]
+    fit = model.calibrate(spark.createDataFrame(made, "assessment_id long, learner_id long, passed boolean"), max_rounds=3, tolerance=0.0)
+
+    def start(side, sign):
+        groups = {k: [r[2] for r in made if r[side] == k] for k in {r[side] for r in made}}
+        return {k: sign * math.log((sum(y) + 0.5) / (len(y) - sum(y) + 0.5)) for k, y in groups.items()}
+
+    hard, able = start(0, -1), start(1, 1)
+    pairs = [r for r in made if r[0] is not None and r[1] is not None]
+    for _ in range(3):
+        for side, own, sign in ((1, able, 1), (0, hard, -1)):
+            new = {}
+            for k in {r[side] for r in pairs}:
+                p = [(r[2], 1 / (1 + math.exp(hard[r[0]] - able[r[1]]))) for r in pairs if r[side] == k]
+                new[k] = own[k] + (sign * sum(y - q for y, q in p) - 0.5 * own[k]) / (sum(q * (1 - q) for _, q in p) + 0.5)
+            own.clear()
+            own.update(new)
+    assert {r.assessment_id: r.difficulty for r in fit.difficulties.collect()} == pytest.approx(hard)
+    assert {r.learner_id: r.ability for r in fit.abilities.collect()} == pytest.approx(able)
