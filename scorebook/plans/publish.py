@@ -116,16 +116,28 @@ def export_counts(spark: SparkSession, folder: str) -> dict[str, int]:
     return {r.assessment_month: r["count"] for r in read_export(spark, folder).groupBy("assessment_month").count().collect()}
 
 
-def run_update_results_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the mart before its last result delivery, load that delivery, and update the export."""
+def _export_without(spark: SparkSession, folder: str, batch: int | None) -> tuple[MartStore, str, int]:
+    """Load all result deliveries but one and export the mart, then load that one; the store, the export and its version."""
     staged = read_table(spark, folder, "staged_results")
-    last = open_scratch_store(spark, folder)
-    batch = load_results(last, staged).inserted.agg(F.max("batch_id")).first()[0]
     store, target = open_scratch_store(spark, folder), f"{scratch_root(spark)}/export-{new_run_id()}"
     load_results(store, staged.where(F.col("batch_id") != batch) if batch is not None else staged)
     export_results_overview(store.mart(), target)
     since = store.latest()
     load_results(store, staged)
+    return store, target, since
+
+
+def run_update_results_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the mart before the last result delivery that brings new results, load that delivery, and update the export.
+
+    That is nearly always the newest delivery. Only if it turns out to bring
+    nothing, the loads start again without the one that was last to do so.
+    """
+    newest = read_table(spark, folder, "staged_results").agg(F.max("batch_id")).first()[0]
+    store, target, since = _export_without(spark, folder, newest)
+    last = store.own_rows("assessment_results", "batch_id long").agg(F.max("batch_id")).first()[0]
+    if last is not None and last != newest:
+        store, target, since = _export_without(spark, folder, last)
     return update_results_export(store, target, since)
 
 

@@ -1,4 +1,8 @@
-from scorebook.plans import publish, reference_sql
+import shutil
+
+from pyspark.sql import functions as F
+
+from scorebook.plans import loads, publish, reference_sql
 from scorebook.sources.tables import read_mart, read_staged
 from tests.oracle import assert_same_rows, duck
 
@@ -78,3 +82,17 @@ def test_transcripts_hold_every_result_in_date_order(spark, tiny, tmp_path):
         ORDER BY learner_id, assessment_date, assessment_name, assessment_id, result_id""").fetchall()
     documents.sort(key=lambda d: d.learner_id)
     assert [(d.learner_id, *r) for d in documents for r in d.results] == want
+
+
+def test_export_update_loads_each_delivery_once_and_skips_one_without_results(spark, tiny, tmp_path, monkeypatch):
+    """A made-up newest delivery repeats the one before, so it brings nothing and that one stays the last."""
+    calls = []
+    monkeypatch.setattr(publish, "load_results", lambda *given: calls.append(given) or loads.load_results(*given))
+    want = sorted(publish.run_update_results_export(spark, tiny).collect())
+    assert len(calls) == 2 and any(r.rewritten for r in want)
+    shutil.copytree(tiny, tmp_path / "tables", ignore=shutil.ignore_patterns("staged_results.parquet"))
+    staged = spark.read.parquet(f"{tiny}/staged_results.parquet")
+    newest = staged.agg(F.max("batch_id")).first()[0]
+    again = staged.where(F.col("batch_id") == newest).withColumn("batch_id", F.col("batch_id") + 1)
+    staged.unionByName(again).write.parquet(str(tmp_path / "tables" / "staged_results.parquet"))
+    assert sorted(publish.run_update_results_export(spark, str(tmp_path / "tables")).collect())[0].assessment_month == want[0].assessment_month
