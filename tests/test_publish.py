@@ -86,13 +86,18 @@ def test_transcripts_hold_every_result_in_date_order(spark, tiny, tmp_path):
 
 def test_export_update_loads_each_delivery_once_and_skips_one_without_results(spark, tiny, tmp_path, monkeypatch):
     """A made-up newest delivery repeats the one before, so it brings nothing and that one stays the last."""
-    calls = []
+    calls, staged = [], read_staged(spark, tiny).staged_results
+    last = loads.load_results(loads.open_scratch_store(spark, tiny), staged).inserted.agg(F.max("batch_id")).first()[0]
+    useful = staged.where(F.col("batch_id") <= last)
+    again = useful.where(F.col("batch_id") == last).withColumn("batch_id", F.lit(last + 1))
     monkeypatch.setattr(publish, "load_results", lambda *given: calls.append(given) or loads.load_results(*given))
-    want = sorted(publish.run_update_results_export(spark, tiny).collect())
+
+    def updated(name, rows):
+        shutil.copytree(tiny, tmp_path / name, ignore=shutil.ignore_patterns("staged_results.parquet"))
+        rows.write.parquet(str(tmp_path / name / "staged_results.parquet"))
+        return publish.run_update_results_export(spark, str(tmp_path / name)).collect()
+
+    want = updated("useful", useful)
     assert len(calls) == 2 and any(r.rewritten for r in want)
-    shutil.copytree(tiny, tmp_path / "tables", ignore=shutil.ignore_patterns("staged_results.parquet"))
-    staged = spark.read.parquet(f"{tiny}/staged_results.parquet")
-    newest = staged.agg(F.max("batch_id")).first()[0]
-    again = staged.where(F.col("batch_id") == newest).withColumn("batch_id", F.col("batch_id") + 1)
-    staged.unionByName(again).write.parquet(str(tmp_path / "tables" / "staged_results.parquet"))
-    assert sorted(publish.run_update_results_export(spark, str(tmp_path / "tables")).collect())[0].assessment_month == want[0].assessment_month
+    found = updated("repeated", useful.unionByName(again))
+    assert sum(r.rows_after for r in found) == sum(r.rows_after for r in want) and len(calls) == 6
