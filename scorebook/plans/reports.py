@@ -55,7 +55,8 @@ def overview_rows(mart: Mart) -> DataFrame:
     assessments = mart.assessments.select("assessment_id", "module_id", "assessment_name", "assessment_date")
     modules = mart.learning_modules.select("module_id", "module_code", "module_name", "topic_area")
     learners = mart.learners.select("learner_id", "learner_code", "learner_name")
-    return (join_path(results, [(assessments, "assessment_id"), (modules, "module_id"), (learners, "learner_id")])
+    # Learners first: the results are still narrow when they move to them, the largest of the three.
+    return (join_path(results, [(learners, "learner_id"), (assessments, "assessment_id"), (modules, "module_id")])
             .select(*OVERVIEW_COLUMNS))
 
 
