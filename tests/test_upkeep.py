@@ -199,3 +199,10 @@ def test_a_delivery_compares_only_results_of_its_assessments(spark, tiny, monkey
     compared = loads.keys_to_compare(item, results)
     named = store.table("assessments").join(one, "assessment_name", "left_semi").select("assessment_id")
     assert compared.count() == (results.join(named, "assessment_id", "left_semi") if most else results).count()
+
+
+def test_a_small_mart_is_compared_without_reading_the_delivery_first(spark, tiny):
+    store, staged = loads.open_scratch_store(spark, tiny), read_table(spark, tiny, "staged_results")
+    item = loads.results_input(store.due_rows("assessment_results", staged), store.table("assessments"), store.table("learners"))
+    item.touched = item.touched.where(F.raise_error(F.lit("the delivery was read")).isNull())
+    assert loads.keys_to_compare(item, store.table("assessment_results")).columns == item.key
