@@ -206,3 +206,14 @@ def test_a_small_mart_is_compared_without_reading_the_delivery_first(spark, tiny
     item = loads.results_input(store.due_rows("assessment_results", staged), store.table("assessments"), store.table("learners"))
     item.touched = item.touched.where(F.raise_error(F.lit("the delivery was read")).isNull())
     assert loads.keys_to_compare(item, store.table("assessment_results")).columns == item.key
+
+
+def test_punctual_rows_are_found_where_they_are_read(spark, tiny):
+    staged = read_table(spark, tiny, "staged_results")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = loads.punctual_rows(staged, 24)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
