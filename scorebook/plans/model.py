@@ -3,8 +3,9 @@
 Difficulty calibration fits a Rasch model, P(pass) = sigmoid(ability -
 difficulty), by alternating Newton steps with a ridge penalty: each round is
 two aggregations of the results joined to the current parameters (per learner,
-then per assessment), each with one narrow shuffle of the results. The
-parameters are checkpointed every round so the lineage does not grow. The penalty keeps learners or assessments with only
+then per assessment). Results stay with their learners, so only the second one
+shuffles them, as narrow rows. The parameters are checkpointed every round so
+the lineage does not grow. The penalty keeps learners or assessments with only
 passes or only failures finite.
 
 Pass prediction trains a logistic regression (Spark MLlib) on features known
@@ -34,6 +35,15 @@ def _logit_of_rate(sign: float) -> Column:
     return F.lit(sign) * F.log(rate / (1.0 - rate))
 
 
+#: Assessments up to which the fit copies their difficulties to all results.
+COPIED_DIFFICULTIES = 4_000_000
+
+
+def with_difficulties(results: DataFrame, difficulty: DataFrame, copied: bool) -> DataFrame:
+    """Results with the difficulty of their assessment; copied difficulties leave the results where they are."""
+    return results.join(difficulty.select("assessment_id", "difficulty").hint("broadcast" if copied else "shuffle_hash"), "assessment_id")
+
+
 @dataclass
 class Calibration:
     difficulties: DataFrame   # assessment_id, difficulty
@@ -48,12 +58,12 @@ def calibrate(results: DataFrame, max_rounds: int = 30, tolerance: float = 1e-3,
     spark = results.sparkSession
     ensure_checkpoint_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Results are kept twice, by learner and by assessment, so that parameters travel to them. Between the two
-    # sides a result then sends one number and the key it goes to.
+    # Results are kept by learner. As long as difficulties are few enough to be copied to all of them, a result sends
+    # one number a round, its learner's ability, to its assessment. Beyond that, results are kept by assessment too
+    # and also send the difficulty to the learner.
     by_learner = (results.select("assessment_id", "learner_id", F.col("passed").cast("int").alias("y"))
                   .where(F.col("y").isNotNull()).repartition(parts, "learner_id").persist())
     pairs = by_learner.where("assessment_id is not null and learner_id is not null").select("assessment_id", "learner_id")
-    by_assessment = pairs.repartition(parts, "assessment_id").persist()
 
     def start(key: str, other: str, sign: float, name: str) -> DataFrame:
         """Logits of smoothed pass rates, which the Newton rounds then refine, and the passes of complete pairs."""
@@ -62,21 +72,28 @@ def calibrate(results: DataFrame, max_rounds: int = 30, tolerance: float = 1e-3,
 
     difficulty = start("assessment_id", "learner_id", -1.0, "difficulty")
     ability = start("learner_id", "assessment_id", 1.0, "ability")
+    copied = difficulty.count() <= COPIED_DIFFICULTIES
+    by_assessment = pairs if copied else pairs.repartition(parts, "assessment_id").persist()
     p = _sigmoid(F.col("ability") - F.col("difficulty"))
 
     def step(sent: DataFrame, own: DataFrame, key: str, name: str, sign: int) -> DataFrame:
-        """One Newton step of the parameter ``name``, by what the other side sent to ``key``."""
+        """One Newton step of the parameter ``name``, by what the other side sent to ``key``; kept where it was worked out."""
         sums = (sent.join(own.hint("shuffle_hash"), key).groupBy(key)
                 .agg(F.sum(p).alias("p"), F.sum(p * (1 - p)).alias("h"), F.first(name).alias("old"), F.first("passes").alias("passes")))
         gradient = sign * (F.col("passes") - F.col("p")) - ridge * F.col("old")
-        return sums.select(key, "passes", "old", (F.col("old") + gradient / (F.col("h") + ridge)).alias(name)).checkpoint(eager=True)
+        return sums.select(key, "passes", "old", (F.col("old") + gradient / (F.col("h") + ridge)).alias(name)).persist()
 
     change, rounds = float("inf"), 0
     for rounds in range(1, max_rounds + 1):
-        sent = by_assessment.join(difficulty.select("assessment_id", "difficulty").hint("shuffle_hash"), "assessment_id")
-        ability = step(sent.select("learner_id", "difficulty"), ability.drop("old"), "learner_id", "ability", 1)
-        sent = pairs.join(ability.select("learner_id", "ability").hint("shuffle_hash"), "learner_id")
-        difficulty = step(sent.select("assessment_id", "ability"), difficulty.drop("old"), "assessment_id", "difficulty", -1)
+        sent = with_difficulties(by_assessment, difficulty, copied)
+        able = step(sent.select("learner_id", "difficulty"), ability.drop("old"), "learner_id", "ability", 1)
+        ability = able.checkpoint(eager=True)
+        # Abilities lie beside their learners' results until those are sent.
+        sent = pairs.join(able.select("learner_id", "ability").hint("shuffle_hash"), "learner_id")
+        stepped = step(sent.select("assessment_id", "ability"), difficulty.drop("old"), "assessment_id", "difficulty", -1)
+        difficulty = stepped.checkpoint(eager=True)
+        able.unpersist()
+        stepped.unpersist()
         change = difficulty.agg(F.max(F.abs(F.col("difficulty") - F.col("old")))).first()[0] or 0.0
         if change < tolerance:
             break

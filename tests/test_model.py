@@ -91,3 +91,29 @@ def test_calibration_equals_plain_newton_steps(spark):
             own.update(new)
     assert {r.assessment_id: r.difficulty for r in fit.difficulties.collect()} == pytest.approx(hard)
     assert {r.learner_id: r.ability for r in fit.abilities.collect()} == pytest.approx(able)
+
+
+def test_calibration_is_the_same_with_difficulties_copied_or_sent(spark, tiny, monkeypatch):
+    results = read_mart(spark, tiny).assessment_results
+    copied = model.calibrate(results, max_rounds=3, tolerance=0.0)
+    monkeypatch.setattr(model, "COPIED_DIFFICULTIES", 0)
+    sent = model.calibrate(results, max_rounds=3, tolerance=0.0)
+    for side, key, name in (("difficulties", "assessment_id", "difficulty"), ("abilities", "learner_id", "ability")):
+        one, other = ({r[key]: r[name] for r in getattr(fit, side).collect()} for fit in (copied, sent))
+        assert one == pytest.approx(other)
+
+
+def test_results_stay_with_their_learners_for_copied_difficulties(spark, capsys):
+    """Made-up results, kept by learner: only the difficulties travel before abilities are summed up."""
+    results = spark.range(1000).selectExpr("id % 7 as assessment_id", "id % 90 as learner_id").repartition(4, "learner_id").persist()
+    assert results.count() == 1000
+    difficulty = spark.range(7).selectExpr("id as assessment_id", "id / 7 as difficulty")
+    moved = {}
+    for copied in (True, False):
+        sums = model.with_difficulties(results, difficulty, copied).groupBy("learner_id").sum("difficulty")
+        capsys.readouterr()
+        sums.explain()
+        moved[copied] = capsys.readouterr().out.split("InMemoryRelation")[0].count("Exchange hashpartitioning")
+        assert sums.count() == 90
+    results.unpersist()
+    assert moved[True] == 0 < moved[False]
