@@ -27,3 +27,14 @@ def test_setwise_replay_equals_sequential_replay(spark, rows, stored, repeat_is_
                                       repeat_is_bad=repeat_is_bad)
     assert got.rejected == want_rejected
     assert inserted == sorted((r["code"], r["batch_id"]) for r in want_rows)
+
+
+def test_conditions_stay_short_with_many_deliveries(spark):
+    def plan_length(deliveries):
+        df = spark.range(1, deliveries + 1).selectExpr("cast(id as string) AS code", "id AS batch_id", "id = 3 AS _row_bad")
+        got = replay_batches(df, ["code"], df.select("code").limit(0), list(range(1, deliveries + 1)), True)
+        assert got.rejected == [3] and got.rows.where("_inserted").count() == deliveries - 1
+        got.release()
+        return len(got.rows._jdf.queryExecution().analyzed().toString())
+
+    assert plan_length(500) < plan_length(10) + 200
